@@ -1,0 +1,59 @@
+"""Small file operations on any store that Spark can reach (local, HDFS, object stores)."""
+
+from pyspark.sql import SparkSession
+
+
+def _resolve(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    store, location = _resolve(spark, path)
+    return store.exists(location)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finished writing the dataset in this folder."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under ``folder`` that match a glob pattern, sorted."""
+    store, location = _resolve(spark, f"{literal(folder)}/{pattern}")
+    return sorted(status.getPath().toString() for status in store.globStatus(location) or ())
+
+
+def literal(path: str) -> str:
+    """Escape a path for Spark's readers, which take every path as a glob pattern."""
+    return "".join(f"\\{letter}" if letter in "\\*?[]{}" else letter for letter in path)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small UTF-8 file."""
+    store, location = _resolve(spark, path)
+    stream = store.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small UTF-8 file, in place of an earlier one."""
+    store, location = _resolve(spark, path)
+    stream = store.create(location, True)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder that did not exist, to be removed when the application ends."""
+    store, location = _resolve(spark, path)
+    if store.exists(location):
+        raise FileExistsError(path)
+    store.mkdirs(location)
+    store.deleteOnExit(location)

@@ -1,0 +1,39 @@
+"""Working storage in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quietshelf.errors import QuietshelfError
+from quietshelf.sources import filesystem
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not context.master.startswith("local"):
+        raise QuietshelfError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="quietshelf-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """The path of an unused folder on shared storage."""
+    return f"{_shared_folder(spark)}/quietshelf-{label}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute rows once into a working table and return that table.
+
+    This cuts the lineage, so a lost executor costs one step and not the whole job. Unlike a cache,
+    the table also has a measured size, from which Spark decides whether it may be broadcast.
+    It lasts until the application ends.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, label)
+    filesystem.make_temporary_folder(spark, folder)
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(filesystem.literal(folder))
