@@ -57,7 +57,7 @@ def _candidate_pairs(fans: DataFrame, books: DataFrame, k: int) -> DataFrame:
     )
     gems = fans.where("is_gem").select(F.col("isbn").alias("gem_isbn"), "user_id", "is_keen")
     return (
-        tiled_join(gems, favorites.withColumnRenamed("isbn", "favorite_isbn"), "user_id")
+        tiled_join(gems, favorites.withColumnRenamed("isbn", "favorite_isbn"), ["user_id"])
         .groupBy("gem_isbn", "favorite_isbn")
         .agg(F.count_if(~F.col("is_keen")).alias("ordinary_fans"))
     )

@@ -45,16 +45,18 @@ def screen_records(raw: DataFrame) -> DataFrame:
     An export without ratings cannot fail the rating test, and one without counts has unknown
     counts, not zeros.
     """
-    rating = null_outside(to_number(F.col("average_rating")), *rules.CATALOG_RATING_RANGE)
+    rating = null_outside(F.col("goodreads_rating"), *rules.CATALOG_RATING_RANGE)
     reviews = F.when(~_lacks(raw, "ratings_count"), to_count(F.col("ratings_count")))
     bad_rating = F.isnull("goodreads_rating") & ~_lacks(raw, "average_rating")
     return (
         key_records(raw)
+        .withColumn("goodreads_rating", to_number(F.col("average_rating")))
         .withColumn("goodreads_rating", computed_once(rating))
+        .withColumn("page_count", to_number(F.col("num_pages")))
         .withColumns(
             {
                 "goodreads_review_count": reviews,
-                "page_count": null_outside(to_number(F.col("num_pages")), *rules.PAGE_RANGE),
+                "page_count": null_outside(F.col("page_count"), *rules.PAGE_RANGE),
                 "language": F.col("language_code"),
                 "reason": F.when(F.isnull("book_key"), NO_KEY).when(bad_rating, BAD_RATING),
             }

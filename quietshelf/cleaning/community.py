@@ -47,10 +47,10 @@ def clean_community_books(raw: DataFrame) -> DataFrame:
 
 def clean_users(raw: DataFrame) -> DataFrame:
     """Every reader record, with a plausible age, an age group, a country and a UK flag."""
-    age = null_outside(to_number(F.col("age")), *rules.AGE_RANGE)
     return (
         add_absent_columns(raw, schemas.SOURCES["readers"])
-        .withColumn("age", age)
+        .withColumn("age", to_number(F.col("age")))
+        .withColumn("age", null_outside(F.col("age"), *rules.AGE_RANGE))
         .withColumns({"age_group": age_group(F.col("age")), "country": country(F.col("location"))})
         .withColumn("is_uk", is_uk_user(F.col("country")))
     )

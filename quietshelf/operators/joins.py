@@ -39,7 +39,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def tiled_join(
-    left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS
+    left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:
     """Inner many-to-many join whose work per task is bounded, however crowded a key is.
 
@@ -49,22 +49,22 @@ def tiled_join(
     """
 
     def bands(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(key).agg(F.ceil(F.count("*") / tile_rows).alias(name))
+        return rows.groupBy(keys).agg(F.ceil(F.count("*") / tile_rows).alias(name))
 
     def band_count(side: str) -> Column:
         return F.coalesce(F.col(f"{side}_bands"), F.lit(1))
 
     crowded = materialize(
         bands(left, "left_bands")
-        .join(bands(right, "right_bands"), key)
+        .join(bands(right, "right_bands"), keys)
         .where(F.greatest("left_bands", "right_bands") > 1),
         "crowded-keys",
     )
-    tile = [key, "left_band", "right_band"]
+    tile = [*keys, "left_band", "right_band"]
 
     def tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         placed = (
-            rows.join(crowded, key, "left")
+            rows.join(crowded, keys, "left")
             .withColumn(f"{own}_band", F.pmod(F.xxhash64(*rows.columns), band_count(own)))
             .withColumn(f"{other}_band", F.explode(F.sequence(F.lit(0), band_count(other) - 1)))
         )
