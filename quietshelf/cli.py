@@ -98,8 +98,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return the exit status."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in sorted(available_queries().items()):
-            print(f"{name:28} {inspect.getdoc(query).splitlines()[0]}")
+        queries = sorted(available_queries().items())
+        print("\n".join(f"{name:28} {inspect.getdoc(query)}" for name, query in queries))
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

@@ -67,8 +67,8 @@ def publish_and_score(workspace: Workspace) -> dict[str, int]:
         for name, source in outputs.TABLE_SOURCES.items()
     }
     publish_tables(workspace, cleaned)
-    spark = workspace.spark
-    saved = save_master(workspace, spark.table("books"), spark.table("community_ratings"))
+    books = workspace.load(outputs.TABLES["books"])
+    saved = save_master(workspace, books, workspace.load(outputs.TABLES["community_ratings"]))
 
     master = workspace.load(outputs.MASTER)
     master.createOrReplaceTempView("master")

@@ -1,6 +1,8 @@
 """Read the rating feed as a stream, and run jobs on it that count each event exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,6 +15,27 @@ from quietshelf.sources.keyed_table import KeyedTable
 from quietshelf.sources.scratch import new_folder
 from quietshelf.sources.tables import table_path
 
+# The state outgrows the heap, so it goes to RocksDB unless the session has chosen otherwise.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Apply the state settings while a query starts; it keeps its own copy of them."""
+    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
 
 def read_feed(spark: SparkSession, data_dir: str, batch_bytes: int = 16 << 30) -> DataFrame:
     """The ``rating_feed`` table as a stream of its files, about ``batch_bytes`` at a time."""
@@ -49,7 +72,8 @@ class FeedJob(ABC):
         """Start consuming the feed, with the arguments of ``DataStreamWriter.trigger``."""
         writer = self._writer(feed.dropDuplicates(["event_id"]))
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
-        return writer.trigger(**trigger).start()
+        with _state_on_disk(self.spark):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:
         """Consume everything that has arrived, stop, and return the result."""
