@@ -6,9 +6,9 @@ apart without changing the result:
 
 * Ordinary fans are counted pair by pair.
 * Each book lists its keen fans, and a pair gets the size of the overlap added.
-* A pair with keen fans alone can only win if the favorite is among the smallest that have exactly
-  those keen fans, as the others share no more fans and have a larger union. Keen readers
-  propose just these pairs.
+* A pair that shares keen fans alone is proposed by the least keen of them. Among the favorites that
+  agree on that reader and on all keener ones, only the smallest can win this way: each shares at
+  least as many fans with the gem, in a smaller union. So a keen reader proposes just those.
 """
 
 from pyspark.sql import DataFrame
@@ -28,7 +28,7 @@ KEEN_READERS = 256
 
 
 def _fans(master: DataFrame, ratings: DataFrame, keen_pairs: int) -> DataFrame:
-    """One row per fan of a gem or a favorite, with ``is_gem`` and the fan's ``is_keen``."""
+    """One row per fan of a gem or a favorite, with ``is_gem`` and, if keen, the fan's ``pairs``."""
     books = master.where(is_hidden_gem() | (F.col("book_category") == rules.POPULAR_FAVORITE))
     likes = (
         require_key(ratings, "user_id")
@@ -40,19 +40,36 @@ def _fans(master: DataFrame, ratings: DataFrame, keen_pairs: int) -> DataFrame:
 
     pair_count = F.count_if("is_gem").cast("double") * F.count_if(~F.col("is_gem"))
     busy = fans.groupBy("user_id").agg(pair_count.alias("pairs")).where(F.col("pairs") >= keen_pairs)
-    keen = top_k(busy, [F.desc("pairs"), "user_id"], KEEN_READERS)
-    keen = materialize(keen.select("user_id", F.lit(True).alias("is_keen")), "keen-readers")
-    return fans.join(F.broadcast(keen), "user_id", "left").fillna({"is_keen": False})
+    keen = materialize(top_k(busy, [F.desc("pairs"), "user_id"], KEEN_READERS), "keen-readers")
+    marked = fans.join(F.broadcast(keen), "user_id", "left")
+    return marked.withColumn("is_keen", F.isnotnull("pairs"))
+
+
+def _fan_counts(fans: DataFrame) -> DataFrame:
+    """Per book: its number of ``fans``, and its ``keen_fans`` from the keenest down."""
+    by_keenness = F.sort_array(F.collect_list(F.struct("pairs", "user_id")), asc=False)
+    keen = fans.where("is_keen").groupBy("isbn").agg(by_keenness["user_id"].alias("keen_fans"))
+    books = (
+        fans.groupBy("isbn")
+        .agg(F.bool_or("is_gem").alias("is_gem"), F.count("*").alias("fans"))
+        .join(keen, "isbn", "left")
+        .withColumn("keen_fans", F.coalesce("keen_fans", F.array()))
+    )
+    return materialize(books, "fan-counts")
 
 
 def _candidate_pairs(fans: DataFrame, books: DataFrame, k: int) -> DataFrame:
     """The pairs that can be among a gem's best ``k``, with their ordinary shared fans."""
-    keenly_liked = books.where(~F.col("is_gem") & (F.size("keen_fans") > 0))
-    shortlist = top_k_per_group(keenly_liked, ["keen_fans"], ["fans", "isbn"], k, "place")
+    keenly_liked = (
+        books.where(~F.col("is_gem"))
+        .select("*", F.posexplode("keen_fans").alias("position", "user_id"))
+        .withColumn("as_keen", F.slice("keen_fans", 1, F.col("position") + 1))
+    )
+    shortlist = top_k_per_group(keenly_liked, ["as_keen"], ["fans", "isbn"], k, "place")
     favorites = stack(
         [
             fans.where(~F.col("is_gem") & ~F.col("is_keen")).select("isbn", "user_id"),
-            shortlist.select("isbn", F.explode("keen_fans").alias("user_id")),
+            shortlist.select("isbn", "user_id"),
         ]
     )
     gems = fans.where("is_gem").select(F.col("isbn").alias("gem_isbn"), "user_id", "is_keen")
@@ -75,16 +92,7 @@ def companion_favorites(
     ``overlap`` is the fans of both over the fans of either. ``keen_pairs`` only affects speed.
     """
     fans = _fans(master, ratings, keen_pairs)
-    keen_fans = fans.where("is_keen").groupBy("isbn").agg(F.collect_list("user_id").alias("ids"))
-    books = materialize(
-        fans.groupBy("isbn")
-        .agg(F.bool_or("is_gem").alias("is_gem"), F.count("*").alias("fans"))
-        .join(keen_fans, "isbn", "left")
-        .withColumn("keen_fans", F.sort_array(F.coalesce("ids", F.array())))
-        .drop("ids"),
-        "fan-counts",
-    )
-
+    books = _fan_counts(fans)
     pairs = _candidate_pairs(fans, books, k)
     for side, is_gem in (("favorite", False), ("gem", True)):
         details = books.where(F.col("is_gem") == is_gem).select("isbn", "fans", "keen_fans")

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quietshelf import schemas
-from quietshelf.analysis.ratings import rating_moments
-from quietshelf.functions.control import computed_once
+from quietshelf.analysis.ratings import edition_moments
 from quietshelf.functions.isbn import edition_key
 from quietshelf.functions.scores import book_category, engagement_score, rating_gap
 from quietshelf.operators.ranking import sort_by
@@ -67,8 +66,7 @@ def bridged_master(books: DataFrame, ratings: DataFrame) -> DataFrame:
     The catalog prefers the 13-character form while readers often log the 10-character one, so the
     exact match misses many ratings.
     """
-    by_edition = ratings.withColumn("isbn_clean", computed_once(edition_key(F.col("isbn_clean"))))
-    return master_dataset(books, rating_moments(by_edition), edition_key(F.col("book_key")))
+    return master_dataset(books, edition_moments(ratings), edition_key(F.col("book_key")))
 
 
 def category_changes(old: DataFrame, new: DataFrame) -> DataFrame:

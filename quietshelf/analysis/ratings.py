@@ -4,11 +4,13 @@ Each one combines rows before the shuffle, so a book or reader with a third of a
 one row per task and not a third of the table.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quietshelf import rules, schemas
 from quietshelf.cleaning.community import logged_books
+from quietshelf.functions.control import computed_once
+from quietshelf.functions.isbn import edition_key
 from quietshelf.functions.scores import rescale_rating
 from quietshelf.operators.joins import lookup
 from quietshelf.operators.shaping import min_support, require_key
@@ -57,6 +59,12 @@ def rating_moments(ratings: DataFrame, min_count: int = rules.MIN_BOOK_VOTES) ->
     return _reportable(statistics, min_count)
 
 
+def edition_moments(ratings: DataFrame, min_count: int = rules.MIN_BOOK_VOTES) -> DataFrame:
+    """``rating_moments`` with both ISBN forms of an edition pooled; ``isbn`` is the edition key."""
+    edition = computed_once(edition_key(F.col("isbn_clean")))
+    return rating_moments(ratings.withColumn("isbn_clean", edition), min_count)
+
+
 def vote_counts(ratings: DataFrame) -> DataFrame:
     """How often each ISBN got each rating: small, mergeable and enough for every statistic."""
     return ratings.groupBy(_book(), "book_rating").agg(F.count("*").alias("votes"))
@@ -65,15 +73,24 @@ def vote_counts(ratings: DataFrame) -> DataFrame:
 def summarize_votes(counts: DataFrame, min_count: int = rules.MIN_BOOK_VOTES) -> DataFrame:
     """Mean, count, deviation and exact median per ISBN from one or more ``vote_counts``."""
     rating, votes = F.col("book_rating"), F.col("votes")
-    count, total = F.sum(votes), F.sum(votes * rating)
-    # Whole numbers keep the difference of these two large terms exact.
-    wide = "decimal(38, 0)"
-    scatter = F.sum((votes * rating).cast(wide) * rating) * count - total.cast(wide) * total
-    statistics = counts.groupBy("isbn").agg(
-        (total / count).alias("bc_rating_avg"),
-        count.alias("bc_rating_count"),
-        F.sqrt(F.try_divide(scatter.cast("double") / count, count - 1)).alias("bc_rating_stddev"),
-        F.percentile(rating, 0.5, votes).alias("bc_rating_median"),
+    count, mean, seen = F.col("bc_rating_count"), F.col("bc_rating_avg"), F.col("seen")
+    # A book has one row per rating value here, however many votes it has.
+    upwards = Window.partitionBy("isbn").orderBy(rating)
+    so_far = upwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = upwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = counts.withColumns(
+        {
+            "seen": F.sum(votes).over(so_far),
+            "bc_rating_count": F.sum(votes).over(whole),
+            "bc_rating_avg": F.sum(votes * rating).over(whole) / F.sum(votes).over(whole),
+        }
+    )
+    variance = F.try_divide(F.sum(votes * F.pow(rating - mean, 2)), count - 1)
+    lower_middle = F.min(F.when(2 * seen >= count, rating.cast("double")))
+    upper_middle = F.min(F.when(2 * seen > count, rating.cast("double")))
+    statistics = ranked.groupBy("isbn", mean, count).agg(
+        F.sqrt(variance).alias("bc_rating_stddev"),
+        ((lower_middle + upper_middle) / 2).alias("bc_rating_median"),
     )
     return _reportable(statistics, min_count).select(schemas.COMMUNITY_RATINGS.names)
 

@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quietshelf import rules
-from quietshelf.functions.scores import is_hidden_gem
-from quietshelf.operators.ranking import top_k_per_group
+from quietshelf.analysis.ratings import edition_moments
+from quietshelf.functions.isbn import edition_key
+from quietshelf.functions.scores import is_hidden_gem, rescale_rating
+from quietshelf.operators.ranking import dedup_first, sort_by, top_k_per_group
+from quietshelf.rules import GEM_RULE, GemRule
+
+# Standard errors below a mean that the true value exceeds 95 times in 100.
+_ONE_SIDED_95 = 1.645
 
 
 def gem_threshold_sweep(
@@ -76,3 +82,43 @@ def gem_audiences(master: DataFrame, demographics: DataFrame) -> DataFrame:
             F.min_by("rating_count", preference).alias("group_votes"),
         )
     )
+
+
+def gem_confidence(master: DataFrame, rule: GemRule = GEM_RULE) -> DataFrame:
+    """Hidden gems by the rating that their votes can vouch for, the safest bet first.
+
+    Among thousands of books, some reach the limit on twenty votes by luck. ``is_certain`` marks
+    those whose lower confidence bound, ``rating_floor``, reaches it too.
+    """
+    error = rescale_rating(F.col("bc_rating_stddev")) / F.sqrt("bc_rating_count")
+    gems = (
+        master.where(is_hidden_gem(rule))
+        .withColumn("rating_floor", F.col("bc_rating") - _ONE_SIDED_95 * error)
+        .select("book_key", "title", "publisher", "bc_rating", "bc_rating_count", "rating_floor")
+        .withColumn("is_certain", F.col("rating_floor") >= rule.min_rating)
+    )
+    return sort_by(gems, "rating_floor", "book_key")
+
+
+def uncatalogued_favorites(
+    books: DataFrame, ratings: DataFrame, community_books: DataFrame, rule: GemRule = GEM_RULE
+) -> DataFrame:
+    """Well-rated editions that the catalog lacks in either ISBN form, best rated first.
+
+    No report on the master dataset can show them. The ISBN, title and author are those of the
+    community's first listing of the edition, and null without one.
+    """
+    liked = (
+        edition_moments(ratings, rule.min_votes)
+        .select("isbn", "bc_rating_normalized", "bc_rating_count")
+        .toDF("edition", "bc_rating", "bc_rating_count")
+        .where(F.col("bc_rating") >= rule.min_rating)
+    )
+    catalogued = books.select(edition_key(F.col("book_key")).alias("edition"))
+    listings = community_books.withColumn("edition", edition_key(F.col("isbn_clean")))
+    favorites = (
+        liked.join(catalogued, "edition", "anti")
+        .join(dedup_first(listings, ["edition"], ["source_order"]), "edition", "left")
+        .select(*liked.columns, "isbn_clean", "book_title", "book_author")
+    )
+    return sort_by(favorites, "bc_rating", "edition")

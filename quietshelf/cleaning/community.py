@@ -9,7 +9,7 @@ from quietshelf.functions.isbn import normalize_isbn
 from quietshelf.functions.numbers import null_outside, to_number
 from quietshelf.functions.readers import age_group, country, is_uk_user
 from quietshelf.functions.text import reread_as_utf8
-from quietshelf.operators.joins import lookup
+from quietshelf.operators.joins import left_join_all
 from quietshelf.operators.shaping import add_absent_columns, require_key
 
 
@@ -62,7 +62,7 @@ def enrich_ratings(ratings: DataFrame, users: DataFrame) -> DataFrame:
     A rating by an unknown reader stays, with nulls.
     """
     details = users.select("user_id", "age_group", "country", "is_uk")
-    return lookup(ratings, details, "user_id", "left")
+    return left_join_all(ratings, details, "user_id")
 
 
 def repair_encoding(raw_books: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from quietshelf.jobs.publish import run_sql
 from quietshelf.jobs.stages import STAGES, run_stages
 from quietshelf.jobs.workspace import Workspace
 from quietshelf.session import build_session
+from quietshelf.sources import filesystem
 from quietshelf.sources.sinks import write_csv, write_parquet
 
 log = logging.getLogger(__name__)
@@ -61,7 +62,7 @@ def _setting(text: str) -> tuple[str, str]:
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--save", metavar="PATH", help="write the result here, not to the screen")
+    shared.add_argument("--save", metavar="PATH", help="write the result to this new folder")
     shared.add_argument("--format", choices=_WRITERS, default="parquet", help="format for --save")
     shared.add_argument("--rows", type=int, default=20, help="rows to show on the screen")
     shared.add_argument(
@@ -105,7 +106,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quietshelf").setLevel(logging.INFO)
     try:
-        result = args.action(build_session(dict(args.conf)), args)
+        spark = build_session(dict(args.conf))
+        if args.save and filesystem.exists(spark, args.save):
+            raise QuietshelfError(f"{args.save} exists already; choose a new path for --save")
+        result = args.action(spark, args)
     except QuietshelfError as error:
         log.error("%s%s", error, f": {error.__cause__}" if error.__cause__ else "")
         return 1

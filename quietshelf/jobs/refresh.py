@@ -30,11 +30,13 @@ class CatalogStore:
 
     def merge(self, batch: DataFrame) -> None:
         """Apply a batch of catalog updates. Applying it again, or late, changes nothing."""
-        screened = updates.screen_updates(batch)
-        rejected = require_key(screened, "reason").select("update_id", "reason")
-        as_delivered = conform_columns(batch.join(rejected, "update_id"), self._rejected.schema)
-        refused = self._rejected.upsert(as_delivered)
-        written = self._books.upsert(updates.winning_updates(self._books.read(), screened))
+        screened = updates.screen_updates(batch.withColumn("delivered", F.struct("*")))
+        screened = materialize(screened, "updates")
+
+        rejected = require_key(screened, "reason").select("delivered.*", "reason").distinct()
+        refused = self._rejected.upsert(conform_columns(rejected, self._rejected.schema))
+        stored = self._books.read(among=screened.select("book_key").distinct())
+        written = self._books.upsert(updates.winning_updates(stored, screened))
         log.info("merged %d books and quarantined %d updates", written, refused)
 
     def books(self) -> DataFrame:
@@ -67,9 +69,8 @@ class RatingStore:
     def merge(self, events: DataFrame) -> None:
         """Count the events of a batch that were not counted before."""
         confirmed = self._votes.version()
-        counted = self._ledger.read(confirmed)
-        fresh = updates.distinct_feed_ratings(events).join(counted, "event_id", "anti")
-        fresh = materialize(fresh, "new-ratings")
+        ratings = materialize(updates.distinct_feed_ratings(events), "feed-ratings")
+        fresh = ratings.join(self._ledger.read(confirmed, among=ratings), "event_id", "anti")
         added = self._ledger.upsert(fresh, confirmed + 1)
         self._votes.add(vote_counts(fresh), confirmed + 1)
         log.info("merged %d new ratings", added)

@@ -8,6 +8,9 @@ from quietshelf.sources.scratch import materialize
 # Rows of each side in one tile of a many-to-many join: about a million pairs.
 TILE_ROWS = 1000
 
+# More bands than this would only add copies of the other side, not tasks to share the work.
+_MOST_BANDS = 100_000
+
 
 def _detach(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Leave the keys' values as they are, but hide that the rows are partitioned by them."""
@@ -41,7 +44,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:
-    """Inner many-to-many join whose work per task is bounded, however crowded a key is.
+    """Inner many-to-many join that spreads the pairs of a crowded key over all tasks.
 
     Adaptive execution judges skew by input bytes and so misses a key that is small going in and
     huge coming out. Here each side of a crowded key is cut into bands of about ``tile_rows`` rows,
@@ -49,7 +52,8 @@ def tiled_join(
     """
 
     def bands(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(keys).agg(F.ceil(F.count("*") / tile_rows).alias(name))
+        needed = F.ceil(F.count("*") / tile_rows)
+        return rows.groupBy(keys).agg(F.least(needed, F.lit(_MOST_BANDS)).alias(name))
 
     def band_count(side: str) -> Column:
         return F.coalesce(F.col(f"{side}_bands"), F.lit(1))
@@ -72,3 +76,25 @@ def tiled_join(
 
     pairs = tiles(left, "left", "right").join(tiles(right, "right", "left").hint("merge"), tile)
     return pairs.drop("left_band", "right_band")
+
+
+def left_join_all(
+    facts: DataFrame, table: DataFrame, key: str, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """Left join in which a key may be hot in the table too, not only among the facts.
+
+    Adaptive execution never splits the right side of a left join, so the keys that crowd the
+    table take a tiled join and all others a ``lookup``.
+    """
+    sizes = table.where(F.isnotnull(key)).groupBy(key).count()
+    crowded = materialize(sizes.where(F.col("count") > tile_rows).select(key), "crowded-keys")
+    if crowded.isEmpty():
+        return lookup(facts, table, key, "left")
+
+    def told_apart(rows: DataFrame, number: str) -> DataFrame:
+        copies = lookup(rows, crowded, key, "semi")
+        return materialize(copies.withColumn(number, F.monotonically_increasing_id()), "copies")
+
+    usual = [lookup(rows, crowded, key, "anti") for rows in (facts, table)]
+    tiled = tiled_join(told_apart(facts, "_fact"), told_apart(table, "_entry"), [key], tile_rows)
+    return lookup(*usual, key, "left").unionByName(tiled.drop("_fact", "_entry"))

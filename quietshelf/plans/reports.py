@@ -91,3 +91,14 @@ def gem_companion_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each hidden gem, the three popular favorites that share most of its fans."""
     data = Datasets(spark, data_dir)
     return companions.companion_favorites(data.master, data.ratings)
+
+
+def gem_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hidden gems ranked by the lowest rating that their votes make plausible."""
+    return sales.gem_confidence(Datasets(spark, data_dir).master)
+
+
+def uncatalogued_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Editions that the community rates highly and that the catalog does not hold at all."""
+    data = Datasets(spark, data_dir)
+    return sales.uncatalogued_favorites(data.books, data.ratings, data.community_books)

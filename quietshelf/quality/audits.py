@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quietshelf import rules
-from quietshelf.analysis.ratings import book_totals, rating_moments, with_reader_trait
+from quietshelf.analysis.ratings import book_totals, with_reader_trait
 from quietshelf.cleaning import catalog
 from quietshelf.cleaning.community import clean_users, with_clean_isbn
 from quietshelf.functions.control import computed_once
@@ -97,16 +97,20 @@ def constraint_report(
         "user_id_required": each_row(F.isnotnull("user_id")),
         "user_id_unique": unique("user_id"),
     }
+    book_checks = {
+        "book_support": each_row(F.isnotnull("reported_isbn")),
+        "community_isbn_unique": unique("reported_isbn"),
+    }
+    reported_isbn = F.when(votes >= rules.MIN_BOOK_VOTES, F.col("isbn"))
     suites = [
         (catalog.key_records(raw_catalog), record_checks),
         (catalog.clean_books(raw_catalog), {"title_required": each_row(F.isnotnull("title"))}),
         (raw_readers, reader_checks),
-        (book_totals(ratings), {"book_support": each_row(votes >= rules.MIN_BOOK_VOTES)}),
+        (book_totals(ratings).withColumn("reported_isbn", reported_isbn), book_checks),
         (
             book_totals(segments, "age_group"),
             {"segment_support": each_row(votes >= rules.MIN_GROUP_VOTES)},
         ),
-        (rating_moments(ratings), {"community_isbn_unique": unique("isbn")}),
     ]
     return stack(check_constraints(rows, checks) for rows, checks in suites)
 

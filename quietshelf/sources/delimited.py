@@ -6,6 +6,7 @@ so a file with a third of all lines is parsed by as many tasks as its size calls
 
 import logging
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from quietshelf.functions.numbers import to_whole_number
 from quietshelf.functions.text import strip
 from quietshelf.operators.joins import lookup
 from quietshelf.operators.ranking import running_total
-from quietshelf.operators.shaping import stack
+from quietshelf.operators.shaping import require_key, stack
 from quietshelf.sources import filesystem
 from quietshelf.sources.layouts import LAYOUTS, NULL_TOKENS, Layout
 from quietshelf.sources.scratch import materialize
@@ -29,10 +30,12 @@ log = logging.getLogger(__name__)
 
 def read_lines(spark: SparkSession, folder: str, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """A folder's files as a table of lines, numbered by file name and then position."""
+    # Spark reports the name as it stands in a URI, where a plus sign is no space.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     scans = [
         spark.read.text([filesystem.literal(path) for path in paths]).select(
             F.lit(layout.kind).alias("file_kind"),
-            F.col("_metadata.file_name").alias("file_name"),
+            file_name.alias("file_name"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.col("value").cast("binary").alias("line_bytes"),
         )
@@ -79,6 +82,7 @@ class Delivery:
         first_lines = self._lines.groupBy("file_kind", "file_name").agg(
             F.min(filled_line).alias("header_id"),
             F.min_by("line_bytes", filled_line).alias("header_bytes"),
+            F.greatest(F.count(filled_line) - 1, F.lit(0)).alias("data_lines"),
         )
         self._first_lines = materialize(first_lines, "headers")
 
@@ -107,6 +111,7 @@ class Delivery:
             .select(
                 "file_name",
                 "header_id",
+                "data_lines",
                 F.size("names").alias("width"),
                 F.transform(wanted, lambda name: F.array_position("names", name) - 1).alias("slots"),
                 absent.alias("absent_columns"),
@@ -147,38 +152,43 @@ class Delivery:
         """The records in the shape of their source table, ready for cleaning."""
         return self.records(layout).withColumnRenamed("line_id", "source_order")
 
+    @cached_property
+    def _irregular_lines(self) -> DataFrame:
+        """The few lines that the audit and the quarantine are about, found in one pass."""
+        lines = stack(self._data_lines(layout) for layout in self._layouts)
+        irregular = lines.where(F.col("refused") | (F.col("surplus") != 0))
+        return materialize(irregular.select(*self._lines.columns, "refused", "surplus"), "lines")
+
     def skipped_lines(self) -> DataFrame:
         """The lines that were not loaded, with their original bytes and the reason."""
         reason = F.when(F.col("refused"), "refused_file").when(F.col("surplus") > 0, "long_line")
-        lines = stack(self._data_lines(layout) for layout in self._layouts)
-        return lines.select(*self._lines.columns, reason.alias("reason")).where(F.isnotnull("reason"))
+        explained = self._irregular_lines.select(*self._lines.columns, reason.alias("reason"))
+        return require_key(explained, "reason")
 
     def audit(self) -> DataFrame:
         """Account for every file: lines loaded, skipped and padded, and absent columns."""
-        return stack(self._audit(layout) for layout in self._layouts)
-
-    def _audit(self, layout: Layout) -> DataFrame:
-        surplus = F.col("surplus")
-        counts = (
-            self._data_lines(layout)
-            .groupBy("file_name")
-            .agg(
-                F.count("*").alias("data_lines"),
-                F.count_if(~F.col("refused") & (surplus <= 0)).alias("loaded_lines"),
-                F.count_if(surplus > 0).alias("long_lines"),
-                F.count_if(surplus < 0).alias("short_lines"),
-            )
+        file = ["file_kind", "file_name"]
+        headers = stack(
+            self.headers(layout).withColumn("file_kind", F.lit(layout.kind))
+            for layout in self._layouts
+        )
+        misfits = self._irregular_lines.groupBy(file).agg(
+            F.count_if(F.col("surplus") > 0).alias("long_lines"),
+            F.count_if(F.col("surplus") < 0).alias("short_lines"),
         )
+        loaded = F.when(F.col("refused"), 0).otherwise(F.col("data_lines") - F.col("long_lines"))
         return (
-            self.headers(layout)
-            .join(counts, "file_name", "left")
+            headers.join(misfits, file, "left")
+            .fillna(0)
             .select(
-                F.lit(layout.kind).alias("file_kind"),
-                *counts.columns,
+                *file,
+                "data_lines",
+                loaded.alias("loaded_lines"),
+                "long_lines",
+                "short_lines",
                 F.array_join("absent_columns", ",").alias("absent_columns"),
                 "refused",
             )
-            .fillna(0)
         )
 
     def report_refused(self) -> int:

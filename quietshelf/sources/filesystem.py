@@ -57,3 +57,10 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     store.mkdirs(location)
     store.deleteOnExit(location)
+
+
+def release_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder early, provided that ``make_temporary_folder`` made it in this run."""
+    store, location = _resolve(spark, path)
+    if store.cancelDeleteOnExit(location):
+        store.delete(location, True)

@@ -8,7 +8,9 @@ from pyspark.sql.types import StructType
 
 from quietshelf import schemas
 from quietshelf.operators.ranking import dedup_first
+from quietshelf.operators.shaping import stack
 from quietshelf.sources import filesystem
+from quietshelf.sources.scratch import materialize
 from quietshelf.sources.sinks import write_parquet
 from quietshelf.sources.tables import empty_table
 
@@ -40,18 +42,27 @@ class KeyedTable:
         """The last complete version, or -1 if nothing was written yet."""
         return max(self._complete("snapshot") + self._complete("changes"), default=-1)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows as of a version, by default the last."""
+    def read(self, version: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The rows as of a version, by default the last; with ``among``, only those of its keys.
+
+        If Spark knows ``among`` to be small, the stored rows are sifted as they are read and are
+        never shuffled.
+        """
+
+        def scan(kind: str, versions: list[int], schema: StructType) -> DataFrame:
+            if not versions:
+                return empty_table(self.spark, schema)
+            folders = [filesystem.literal(self._folder(kind, number)) for number in versions]
+            rows = self.spark.read.schema(schema).parquet(*folders)
+            return rows if among is None else rows.join(among, self.keys, "semi")
+
         snapshot, later = self._parts(self.version() if version is None else version)
-        rows = self._scan("snapshot", snapshot, self.schema)
-        if not later:
-            return rows
         marked = schemas.declare(self.schema, _version=schemas.LONG, _kept=schemas.FLAG)
-        changes = self._scan("changes", later, marked)
-        untouched = rows.join(changes, self.keys, "anti").select(self.schema.names)
+        changes = scan("changes", later, marked)
+        untouched = scan("snapshot", snapshot, self.schema).join(changes, self.keys, "anti")
         if len(later) > 1:
             changes = dedup_first(changes, self.keys, [F.desc("_version")])
-        return untouched.union(changes.where("_kept").select(self.schema.names))
+        return stack([untouched, changes.where("_kept")]).select(self.schema.names)
 
     def start_from(self, rows: DataFrame) -> None:
         """Store the first contents as version 0, unless the table exists already."""
@@ -77,7 +88,9 @@ class KeyedTable:
     def add(self, increments: DataFrame, version: int) -> int:
         """Write a version in which the increments, one per key, are added to the counters."""
         counters = [name for name in self.schema.names if name not in self.keys]
-        before = self.read(version - 1).select(*self.keys, F.struct(counters).alias("_before"))
+        increments = materialize(increments, "increments")
+        stored = self.read(version - 1, among=increments)
+        before = stored.select(*self.keys, F.struct(counters).alias("_before"))
         sums = {name: F.col(name) + F.coalesce(f"_before.{name}", F.lit(0)) for name in counters}
         return self.upsert(increments.join(before, self.keys, "left").withColumns(sums), version)
 
@@ -93,9 +106,3 @@ class KeyedTable:
         snapshot = [number for number in self._complete("snapshot") if number <= version][-1:]
         since = max(snapshot, default=-1)
         return snapshot, [number for number in self._complete("changes") if since < number <= version]
-
-    def _scan(self, kind: str, versions: list[int], schema: StructType) -> DataFrame:
-        if not versions:
-            return empty_table(self.spark, schema)
-        folders = [filesystem.literal(self._folder(kind, version)) for version in versions]
-        return self.spark.read.schema(schema).parquet(*folders)

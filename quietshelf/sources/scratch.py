@@ -1,6 +1,9 @@
 """Working storage in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quietshelf.errors import QuietshelfError
 from quietshelf.sources import filesystem
 
+_short_lived: ContextVar[list[str]] = ContextVar("short_lived_folders")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -25,15 +30,29 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/quietshelf-{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
     """Compute rows once into a working table and return that table.
 
     This cuts the lineage, so a lost executor costs one step and not the whole job. Unlike a cache,
     the table also has a measured size, from which Spark decides whether it may be broadcast.
-    It lasts until the application ends.
+    It lasts until the application ends, and is opened in the session ``spark`` if one is given.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     folder = new_folder(spark, label)
     filesystem.make_temporary_folder(spark, folder)
+    _short_lived.get([]).append(folder)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(filesystem.literal(folder))
+
+
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the working tables made within a block, so that endless jobs do not pile them up."""
+    folders: list[str] = []
+    outer = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in folders:
+            filesystem.release_temporary_folder(spark, folder)

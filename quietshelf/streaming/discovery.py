@@ -72,7 +72,7 @@ class HiddenGems(UpsertJob):
         return book_totals(clean_ratings(events)).toDF("book_key", "new_votes", "new_sum")
 
     def _store(self, changes: DataFrame, version: int) -> None:
-        touched = self._standing(changes.join(self._baseline, "book_key"))
+        touched = self._standing(self._joinable(changes).join(self._baseline, "book_key"))
         # Votes only accumulate, so a book with too few has never been on the list.
         contenders = touched.where(F.col("bc_rating_count") >= self._rule.min_votes)
         self.table.upsert(contenders, version, keep=is_hidden_gem(self._rule))
@@ -102,6 +102,6 @@ class TrendingBooks(UpsertJob):
         )
 
     def _store(self, changes: DataFrame, version: int) -> None:
-        busy = changes.where(F.col("vote_count") >= self._rule.min_votes)
+        busy = self._joinable(changes.where(F.col("vote_count") >= self._rule.min_votes))
         well_rated = F.col("period_rating") >= self._rule.min_rating
         self.table.upsert(busy.join(self._watched, "book_key", "semi"), version, keep=well_rated)

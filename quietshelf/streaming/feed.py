@@ -12,7 +12,7 @@ from quietshelf import schemas
 from quietshelf.errors import MissingDataError
 from quietshelf.sources import filesystem
 from quietshelf.sources.keyed_table import KeyedTable
-from quietshelf.sources.scratch import new_folder
+from quietshelf.sources.scratch import materialize, new_folder, short_lived_tables
 from quietshelf.sources.tables import table_path
 
 # The state outgrows the heap, so it goes to RocksDB unless the session has chosen otherwise.
@@ -102,10 +102,19 @@ class UpsertJob(FeedJob):
         """Write one micro-batch of changes."""
         self.table.upsert(changes, version)
 
+    def _joinable(self, changes: DataFrame) -> DataFrame:
+        """A micro-batch as a table of known size in the job's own session.
+
+        A stateful stream's session runs without adaptive execution, so a join there could neither
+        split a hot key nor spare the large side its shuffle.
+        """
+        return materialize(changes, "micro-batch", self.spark)
+
     def _writer(self, events: DataFrame) -> DataStreamWriter:
         def store(changes: DataFrame, batch_id: int) -> None:
-            # Version 0 is left for what the table holds before the first event.
-            self._store(changes, batch_id + 1)
+            with short_lived_tables(self.spark):
+                # Version 0 is left for what the table holds before the first event.
+                self._store(changes, batch_id + 1)
 
         return self._changes(events).writeStream.outputMode("update").foreachBatch(store)
 

@@ -111,8 +111,7 @@ class DemographicRatings(UpsertJob):
         return ratings.select("user_id", "isbn_clean", "book_rating")
 
     def _store(self, changes: DataFrame, version: int) -> None:
-        # Joined per batch: inside a stateful stream, Spark cannot split a hot reader.
-        enriched = lookup(changes, self._age_groups, "user_id")
+        enriched = lookup(self._joinable(changes), self._age_groups, "user_id")
         self.table.add(book_totals(enriched, "age_group"), version)
 
     def result(self) -> DataFrame:

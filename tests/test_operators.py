@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quietshelf.cleaning.community import clean_ratings
 from quietshelf.operators import components
-from quietshelf.operators.joins import lookup, tiled_join
+from quietshelf.operators.joins import left_join_all, lookup, tiled_join
 from quietshelf.operators.ranking import dedup_first, running_total, top_k_per_group
 from quietshelf.plans import core
 from quietshelf.plans.datasets import Datasets
@@ -45,6 +45,14 @@ def test_tiled_join_spreads_a_crowded_key_and_loses_no_pair(spark):
     assert max(Counter(row[3] for row in rows).values()) < len(rows) / 4
 
 
+def test_left_join_keeps_every_pair_when_both_sides_repeat_a_key(spark):
+    facts = frame(spark, "key int, a int", [(1, 0)] * 50 + [(2, 1), (3, 2), (None, 3)])
+    table = frame(spark, "key int, b int", [(1, 0)] * 60 + [(2, 1), (2, 1)] + [(None, 2)] * 30)
+    joined = left_join_all(facts, table, "key", tile_rows=10)
+    assert_same_rows(tuples(joined), tuples(facts.join(table, "key", "left")))
+    assert joined.where("key = 1").select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_top_k_per_group_limits_before_the_shuffle(spark):
     best = top_k_per_group(hot_facts(spark), ["key"], ["x"], 2, "place")
     assert "row_number(), 2, Partial" in final_plan(best)

@@ -3,6 +3,7 @@
 import gzip
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -18,7 +19,7 @@ from quietshelf.plans import deliveries
 from quietshelf.sources.delimited import read_lines
 from quietshelf.sources.inputs import Inputs
 from quietshelf.sources.keyed_table import KeyedTable
-from quietshelf.sources.scratch import materialize, new_folder
+from quietshelf.sources.scratch import materialize, new_folder, short_lived_tables
 from quietshelf.sources.sinks import write_csv
 from tests.awkward import FILES, file_lines
 from tests.support import assert_same_rows, expected, frame, read_csv, tuples, write_source
@@ -109,9 +110,16 @@ def test_csv_keeps_awkward_text_and_replaces_earlier_output(spark, tmp_path):
     assert [part.read_text() for part in tmp_path.glob("out/part-*")] == ["text,number\n"]
 
 
-def test_working_tables_go_to_the_configured_shared_folder(spark, tmp_path):
-    shared = spark.conf.get("spark.checkpoint.dir", None) or new_folder(spark, "probe").rsplit("/", 1)[0]
-    assert all(shared.removeprefix("file:") in path for path in materialize(spark.range(3), "x").inputFiles())
+def test_working_tables_lie_in_the_shared_folder_for_as_long_as_needed(spark):
+    def file_of(table):
+        return Path(urlparse(table.inputFiles()[0]).path)
+
+    lasting = file_of(materialize(spark.range(3), "numbers"))
+    with short_lived_tables(spark):
+        passing = file_of(materialize(spark.range(3), "numbers"))
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert lasting.is_relative_to(urlparse(shared).path)
+    assert lasting.exists() and not passing.exists()
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
