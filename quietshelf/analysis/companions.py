@@ -39,7 +39,8 @@ def _fans(master: DataFrame, ratings: DataFrame, keen_pairs: int) -> DataFrame:
     fans = materialize(fans.distinct(), "fans")
 
     pair_count = F.count_if("is_gem").cast("double") * F.count_if(~F.col("is_gem"))
-    busy = fans.groupBy("user_id").agg(pair_count.alias("pairs")).where(F.col("pairs") >= keen_pairs)
+    readers = fans.groupBy("user_id").agg(pair_count.alias("pairs"))
+    busy = readers.where(F.col("pairs") >= keen_pairs)
     keen = materialize(top_k(busy, [F.desc("pairs"), "user_id"], KEEN_READERS), "keen-readers")
     marked = fans.join(F.broadcast(keen), "user_id", "left")
     return marked.withColumn("is_keen", F.isnotnull("pairs"))

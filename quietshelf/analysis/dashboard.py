@@ -134,4 +134,5 @@ def scatter_sample(extract: DataFrame, per_category: int = 200, seed: int = 0) -
     lottery = [F.xxhash64(F.lit(seed), "book_key"), "book_key"]
     drawn = top_k_per_group(points, ["book_category"], lottery, per_category, "draw")
     # One weight for each of the four categories.
-    return drawn.join(F.broadcast(weights), "book_category").select(*points.columns, "sample_weight")
+    weighted = drawn.join(F.broadcast(weights), "book_category")
+    return weighted.select(*points.columns, "sample_weight")

@@ -103,7 +103,8 @@ def uk_reader_gap(ratings: DataFrame, users: DataFrame, books: DataFrame) -> Dat
     copies = F.col("copies")
     sides = {"uk": F.col("is_uk"), "other": ~F.col("is_uk")}
     counts = {side: F.sum(F.when(test, copies)) for side, test in sides.items()}
-    sums = {side: F.sum(F.when(test, copies * F.col("book_rating"))) for side, test in sides.items()}
+    points = copies * F.col("book_rating")
+    sums = {side: F.sum(F.when(test, points)) for side, test in sides.items()}
     rated = (
         with_reader_trait(ratings, users, "is_uk")
         .groupBy(F.col("isbn_clean").alias("isbn"))

@@ -88,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = commands.add_parser("sql", parents=[shared], help="query the tables of a finished run")
     sql.add_argument("output", help="output folder of the run")
-    sql.add_argument("text", help="SQL on books, users, community_ratings, demographic_ratings, master")
+    sql.add_argument("text", help="SQL over the published tables and master")
     sql.set_defaults(action=_sql)
 
     commands.add_parser("list", help="list the queries")

@@ -38,7 +38,7 @@ def write_reports(workspace: Workspace) -> dict[str, int]:
     leading_gems = gems.select("title", "authors", "bc_rating", "goodreads_review_count")
     _write_briefing(
         workspace,
-        {"Summary": summary, "Leading UK publishers": publishers, "Leading hidden gems": leading_gems},
+        {"Summary": summary, "Leading UK publishers": publishers, "Leading gems": leading_gems},
     )
     return saved
 

@@ -1,6 +1,7 @@
 """Stored books and rating statistics that take in new data without starting over."""
 
 import logging
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,5 +91,5 @@ def arrival_batches(events: DataFrame, count: int) -> list[DataFrame]:
     starts = [F.timestamp_micros(F.lit(first + index * span)) for index in range(count + 1)]
     received = F.col("received_at")
     return [
-        events.where((received >= start) & (received < end)) for start, end in zip(starts, starts[1:])
+        events.where((received >= start) & (received < end)) for start, end in pairwise(starts)
     ]

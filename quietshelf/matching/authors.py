@@ -21,7 +21,7 @@ from quietshelf.functions.names import is_abbreviated, is_latin, name_key, short
 from quietshelf.functions.text import reread_as_utf8
 from quietshelf.matching.works import book_records
 from quietshelf.operators.components import cluster_by_keys
-from quietshelf.operators.joins import lookup
+from quietshelf.operators.joins import lookup, spread
 from quietshelf.operators.ranking import dedup_first
 from quietshelf.operators.shaping import require_key, stack
 from quietshelf.sources.scratch import materialize
@@ -76,7 +76,8 @@ def _same_book_variants(credits: DataFrame, names: DataFrame) -> DataFrame:
     books = require_key(credits.select("name", F.explode("books").alias("book")), "book")
     name, parent = F.col("name"), F.col("parent")
     # Unrelated books share titles, so only an edition can vouch for a name in another script.
-    other_script = F.col("lead.latin") & ~F.col("standing.latin") & ~F.col("book").startswith("title")
+    by_edition = ~F.col("book").startswith("title")
+    other_script = by_edition & F.col("lead.latin") & ~F.col("standing.latin")
     abbreviation = ~F.col("standing.full") & (short_form(name) == short_form(parent))
     misspelling = spelling.distance_within(name, parent, F.lit(_SAME_BOOK_EDITS)) >= 0
     return (
@@ -101,7 +102,8 @@ def _mistyped_variants(names: DataFrame) -> DataFrame:
     records = F.col("standing.records")
     in_one_list = F.col("standing.catalog_records").isin(0, records)
     long_names = names.where(F.col("standing.full") & (F.length("name") >= _TYPO_LENGTH))
-    patterns = long_names.withColumn("pattern", F.explode(spelling.one_edit_patterns(F.col("name"))))
+    pattern = F.explode(spelling.one_edit_patterns(F.col("name")))
+    patterns = spread(long_names, "name").withColumn("pattern", pattern)
     return (
         _with_lead(patterns, "pattern")
         .where(in_one_list & (F.col("lead.records") >= _TYPO_ODDS * records))

@@ -1 +1 @@
-"""Models of ratings and readers. Spark does all work on rows; only coefficients are solved locally."""
+"""Models of ratings and readers. Spark works on the rows; only coefficients are solved locally."""

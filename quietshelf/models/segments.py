@@ -39,6 +39,6 @@ def segment_readers(
         return readers.withColumn("segment", F.lit(0))
 
     points = readers.withColumn("point", _standard_point(readers))
-    k_means = KMeans(k=segments, seed=seed, maxIter=100, featuresCol="point", predictionCol="segment")
+    k_means = KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed)
     # Centres that move by less than a hundredth of a deviation reassign almost nobody.
-    return k_means.setTol(0.01).fit(points).transform(points).drop("point")
+    return k_means.setTol(0.01).setMaxIter(100).fit(points).transform(points).drop("point")

@@ -28,7 +28,8 @@ _MACROS = {
     "rounded": "round_even(@ * 100, 0) / 100",
     "field": "fields[list_position(header, @)]",
     "reread": (
-        r"CASE WHEN regexp_full_match(@, '[\x00-\xFF]*[\x80-\xFF][\x00-\xFF]*') THEN try(decode(unhex("
+        r"CASE WHEN regexp_full_match(@, '[\x00-\xFF]*[\x80-\xFF][\x00-\xFF]*')"
+        " THEN try(decode(unhex("
         "array_to_string([printf('%02x', unicode(c)) FOR c IN regexp_extract_all(@, '(?s).')], '')"
         "))) END"
     ),

@@ -61,7 +61,8 @@ def each_row(holds: Column) -> Check:
 
 def number_within(column: str, bounds: tuple[float, float]) -> Check:
     """Every value that is present must be a number within the bounds."""
-    return F.count(column), F.count(column) - F.count(null_outside(to_number(F.col(column)), *bounds))
+    plausible = null_outside(to_number(F.col(column)), *bounds)
+    return F.count(column), F.count(column) - F.count(plausible)
 
 
 def unique(column: str) -> Check:

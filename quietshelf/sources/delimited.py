@@ -47,7 +47,8 @@ def read_lines(spark: SparkSession, folder: str, layouts: Sequence[Layout] = LAY
         raise MissingDataError(f"{folder} holds no table and no delivered files for: {wanted}")
 
     # One task reads a block from start to end, so its lines get consecutive positions.
-    lines = materialize(stack(scans).withColumn("position", F.monotonically_increasing_id()), "lines")
+    positioned = stack(scans).withColumn("position", F.monotonically_increasing_id())
+    lines = materialize(positioned, "lines")
     block = ["file_kind", "file_name", "block_start"]
     blocks = (
         lines.groupBy(block)
@@ -102,6 +103,7 @@ class Delivery:
             F.startswith("header_bytes", F.lit(b"\xef\xbb\xbf")), F.substr("header_bytes", F.lit(4))
         ).otherwise(F.col("header_bytes"))
         wanted = F.lit(list(layout.columns))
+        slots = F.transform(wanted, lambda name: F.array_position("names", name) - 1)
         absent = F.sort_array(F.array_except(wanted, "names"))
         required = F.lit(list(layout.required)).cast("array<string>")
         return (
@@ -113,7 +115,7 @@ class Delivery:
                 "header_id",
                 "data_lines",
                 F.size("names").alias("width"),
-                F.transform(wanted, lambda name: F.array_position("names", name) - 1).alias("slots"),
+                slots.alias("slots"),
                 absent.alias("absent_columns"),
                 F.arrays_overlap(absent, required).alias("refused"),
             )
@@ -121,7 +123,8 @@ class Delivery:
 
     def _data_lines(self, layout: Layout) -> DataFrame:
         """The lines after each header, split, with their ``surplus`` of fields over the header."""
-        lines = self._lines.where((F.col("file_kind") == layout.kind) & (F.length("line_bytes") > 0))
+        is_filled = F.length("line_bytes") > 0
+        lines = self._lines.where((F.col("file_kind") == layout.kind) & is_filled)
         return (
             lookup(lines, self.headers(layout), "file_name")
             .where(F.col("line_id") > F.col("header_id"))

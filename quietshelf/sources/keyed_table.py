@@ -69,7 +69,9 @@ class KeyedTable:
         if self.version() < 0:
             write_parquet(rows.select(self.schema.names), self._folder("snapshot", 0))
 
-    def upsert(self, rows: DataFrame, version: int | None = None, keep: Column | None = None) -> int:
+    def upsert(
+        self, rows: DataFrame, version: int | None = None, keep: Column | None = None
+    ) -> int:
         """Write rows, one per key, as the next or the given version, and return their number.
 
         Rows for which ``keep`` is false remove their key from the table.
@@ -105,4 +107,5 @@ class KeyedTable:
         """The last snapshot up to a version, if there is one, and the changes since."""
         snapshot = [number for number in self._complete("snapshot") if number <= version][-1:]
         since = max(snapshot, default=-1)
-        return snapshot, [number for number in self._complete("changes") if since < number <= version]
+        later = [number for number in self._complete("changes") if since < number <= version]
+        return snapshot, later

@@ -1,6 +1,6 @@
 """Feed jobs that watch little-known books."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quietshelf.analysis.ratings import book_totals, mean_rating
@@ -58,8 +58,9 @@ class HiddenGems(UpsertJob):
     def _standing(self, books: DataFrame) -> DataFrame:
         """Rate books on their old votes to get ``was_gem``, and then on old and new together."""
 
-        def rated(votes, total):
-            return {"bc_rating": rescale_rating(F.try_divide(total, votes)), "bc_rating_count": votes}
+        def rated(votes: Column, total: Column) -> dict[str, Column]:
+            rating = rescale_rating(F.try_divide(total, votes))
+            return {"bc_rating": rating, "bc_rating_count": votes}
 
         old_votes, old_sum = F.col("old_votes"), F.col("old_sum")
         return (

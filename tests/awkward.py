@@ -101,7 +101,11 @@ FILES = {
     ],
     ("ratings", "ratings-b.csv"): [b"Book-Rating;ISBN", *[b"10;9780000000044"] * 10],
     ("ratings", "ratings-c.csv"): [b"User-ID;ISBN", b"1;0000000011", b"1;2;3"],
-    ("readers", "readers-a.csv"): [b"User-ID;Location;Age", b'1;"k\xf6ln, gro\xdfland";25.9', b"1;;"],
+    ("readers", "readers-a.csv"): [
+        b"User-ID;Location;Age",
+        b'1;"k\xf6ln, gro\xdfland";25.9',
+        b"1;;",
+    ],
     ("readers", "readers-b.csv"): [b"Nickname", b"bookworm"],
     ("readers", "readers-c.csv"): [b"User-ID;Age"],
 }
@@ -166,7 +170,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
     tags = ["Fantasy", " fantasy\t", "FANTASY", "poetry", f"Épopée{NO_BREAK}", " ", None]
     tables = {
         "catalog_books": [
-            {"source_order": order, **_catalog_record(dice)} for order in [*range(0, 390, 3), *extremes]
+            {"source_order": order, **_catalog_record(dice)}
+            for order in [*range(0, 390, 3), *extremes]
         ],
         "community_books": [
             (order, _some_isbn(dice), dice.choice(TITLES), dice.choice(AUTHORS), "0", None)

@@ -68,7 +68,9 @@ def assert_same_rows(actual: Iterable, wanted: Iterable, tolerance: float = 1e-9
         return one == other
 
     actual, wanted = sorted(actual, key=order), sorted(wanted, key=order)
-    different = [(a, b) for a, b in zip(actual, wanted) if len(a) != len(b) or not all(map(agree, a, b))]
+    different = [
+        (a, b) for a, b in zip(actual, wanted) if len(a) != len(b) or not all(map(agree, a, b))
+    ]
     assert not different, f"{len(different)} rows differ, first {different[0]}"
     assert len(actual) == len(wanted), f"{len(actual)} rows, expected {len(wanted)}"
 
@@ -82,7 +84,12 @@ def read_csv(folder: str | Path) -> list[dict[str, str]]:
     return rows
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan that a collected query ended up with."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def final_plan(rows: DataFrame) -> str:
-    """Run a query and return the physical plan that it ended up with."""
+    """Run a query and return its ``executed_plan``."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return executed_plan(rows)

@@ -60,7 +60,8 @@ def test_publisher_reach_is_within_five_percent(spark, samples):
 def test_most_rated_books_survive_more_isbns_than_the_sketch_holds(spark):
     # Half the rows are spread over a long tail of common books; the others are all different.
     book = F.when(F.col("id") % 2 == 0, F.floor(F.pow(20_000, F.rand(1)))).otherwise(-F.col("id"))
-    ratings = spark.range(1_000_000, numPartitions=4).select(book.cast("string").alias("isbn_clean"))
+    rows = spark.range(1_000_000, numPartitions=4)
+    ratings = rows.select(book.cast("string").alias("isbn_clean"))
     counts = dict(tuples(ratings.groupBy("isbn_clean").count().where("count >= 50")))
 
     found = tuples(most_rated_books(ratings))
@@ -72,7 +73,8 @@ def test_most_rated_books_survive_more_isbns_than_the_sketch_holds(spark):
 def test_scatter_sample_is_fair_weighted_and_repeatable(spark, samples):
     extract = Datasets(spark, str(samples / "sf0.1")).extract
     sample = scatter_sample(extract).toPandas()
-    for category, books in extract.where("has_community_rating").toPandas().groupby("book_category"):
+    rated = extract.where("has_community_rating").toPandas()
+    for category, books in rated.groupby("book_category"):
         drawn = sample[sample.book_category == category]
         assert drawn.book_key.nunique() == len(drawn) == min(200, len(books))
         assert drawn.sample_weight.sum() == pytest.approx(len(books))

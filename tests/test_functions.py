@@ -42,7 +42,10 @@ CASES = {
     ),
     isbn.preferred_isbn: (
         ["string", "string"],
-        {("9780306406157", "0306406152"): "9780306406157", ("9.78E+12", "0306406152"): "0306406152"},
+        {
+            ("9780306406157", "0306406152"): "9780306406157",
+            ("9.78E+12", "0306406152"): "0306406152",
+        },
     ),
     isbn.edition_key: (
         ["string"],
@@ -90,7 +93,10 @@ CASES = {
             None: "Unknown",
         },
     ),
-    uk_flag: (["string"], {"hachette uk": True, "Harper": True, "Random House": False, None: False}),
+    uk_flag: (
+        ["string"],
+        {"hachette uk": True, "Harper": True, "Random House": False, None: False},
+    ),
     books.publication_year: (
         ["string"],
         {"2/29/2000": 2000, "2/29/1900": None, "1/1/0001": 1, "1/1/0000": None, "1/1/2000\n": None},
@@ -111,7 +117,8 @@ CASES = {
     numbers.round_report: (["double"], {0.125: 0.12, 0.375: 0.38, 1.015: 1.01, None: None}),
     readers.age_group: (
         ["double"],
-        {10: "18-25", 25.9: "18-25", 26: "26-35", 36: "36-50", 51: "51-65", 66: "66+", None: "Unknown"},
+        {10: "18-25", 25.9: "18-25", 26: "26-35", 36: "36-50", 51: "51-65", 66: "66+"}
+        | {None: "Unknown"},
     ),
     readers.country: (
         ["string"],

@@ -154,7 +154,8 @@ def test_identities_agree_with_isbns_that_were_withheld(spark, samples):
     catalog, listed = data.raw("catalog_books"), data.raw("community_books")
     no_isbn = F.lit(None).cast("string")
     identities = resolve_authors(
-        catalog.withColumns({"isbn": no_isbn, "isbn13": no_isbn}), listed.withColumn("isbn", no_isbn)
+        catalog.withColumns({"isbn": no_isbn, "isbn13": no_isbn}),
+        listed.withColumn("isbn", no_isbn),
     )
     author = dict(tuples(identities.select("spelling", "author")))
 

@@ -98,7 +98,8 @@ def test_recommendations_are_complete_when_few_gems_are_left(spark, awkward_dir)
 def test_recommendations_beat_chance_and_popularity(spark, samples):
     lists, unread, training, held_out = checked_recommendations(spark, str(samples / "sf0.1"))
     fans = Counter(isbn for _, isbn, rating in training if rating >= 8)
-    targets = [(r, isbn) for r, isbn, rating in held_out if rating >= 8 and isbn in unread.get(r, ())]
+    liked = [(reader, isbn) for reader, isbn, rating in held_out if rating >= 8]
+    targets = [(reader, isbn) for reader, isbn in liked if isbn in unread.get(reader, ())]
 
     def most_popular(reader):
         return sorted(unread[reader], key=lambda isbn: (-fans[isbn], isbn))[:5]

@@ -19,7 +19,8 @@ from tests.support import assert_same_rows, final_plan, frame, tuples
 def hot_facts(spark, hot_key=0):
     """Rows of which a third share one key."""
     key = F.when(F.col("id") % 3 == 0, F.lit(hot_key)).otherwise(F.nullif("id", F.lit(-1)))
-    return spark.range(30_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("x"))
+    rows = spark.range(30_000, numPartitions=8)
+    return rows.select(key.alias("key"), F.xxhash64("id").alias("x"))
 
 
 @pytest.mark.parametrize("how, hot_key", [("inner", 0), ("left", None), ("anti", 0), ("semi", 0)])
@@ -30,16 +31,17 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(cluster_like, how,
     def regrouped(joined):
         return joined.groupBy("key").agg(*(F.max(name) for name in joined.columns[1:]))
 
-    plain, split = regrouped(facts.join(table, "key", how)), regrouped(lookup(facts, table, "key", how))
+    plain = regrouped(facts.join(table, "key", how))
+    split = regrouped(lookup(facts, table, "key", how))
     assert "skew=true" in final_plan(split)
     assert "skew=true" not in final_plan(plain)
     assert_same_rows(tuples(split), tuples(plain))
 
 
 def test_tiled_join_spreads_a_crowded_key_and_loses_no_pair(spark):
-    left = spark.range(400).select(F.greatest("id", F.lit(299)).alias("key"), F.col("id").alias("a"))
+    left = spark.range(400).select(F.greatest("id", F.lit(299)), "id").toDF("key", "a")
     right = left.withColumnRenamed("a", "b").where("b <> 350")
-    pairs = tiled_join(left, right, ["key"], tile_rows=20).withColumn("task", F.spark_partition_id())
+    pairs = tiled_join(left, right, ["key"], tile_rows=20).select("*", F.spark_partition_id())
     rows = tuples(pairs)
     assert_same_rows([row[:3] for row in rows], tuples(left.join(right, "key")))
     assert max(Counter(row[3] for row in rows).values()) < len(rows) / 4
@@ -66,7 +68,7 @@ def test_dedup_first_ignores_row_order(spark):
 
 def test_running_total_carries_a_group_across_slices(cluster_like):
     dice = random.Random(1)
-    groups = {key: [dice.randint(0, 9) for _ in range(900 if key == 7 else 12)] for key in range(40)}
+    groups = {key: dice.choices(range(10), k=900 if key == 7 else 12) for key in range(40)}
     rows = [(key, *entry) for key, weights in groups.items() for entry in enumerate(weights)]
     table = frame(cluster_like, "key int, position int, weight int", dice.sample(rows, len(rows)))
     totals = [total for weights in groups.values() for total in accumulate(weights)]

@@ -6,11 +6,11 @@ import pytest
 
 from quietshelf.cli import available_queries
 from quietshelf.plans import sql
-from tests.support import assert_same_rows, expected, tuples, write_tables
+from tests.support import assert_same_rows, executed_plan, expected, tuples, write_tables
 
 QUERIES = available_queries()
 
-# The order of summing can tip a half the other way in reports that round to two decimals.
+# The order of summing can tip a half the other way in reports with two decimals.
 ROUNDED = {"uk_publisher_performance", "publisher_performance"}
 
 # Operators that would not survive large data: all pairs, or rows through Python.
@@ -38,7 +38,7 @@ def outcomes(request, spark, folders):
 
     def run(tables, name):
         result = QUERIES[name](spark.newSession(), folders[tables])
-        return result.columns, tuples(result), result._jdf.queryExecution().executedPlan().toString()
+        return result.columns, tuples(result), executed_plan(result)
 
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
     cases = [(params["tables"], params["name"]) for params in selected]

@@ -102,7 +102,8 @@ def test_books_leave_the_stored_lists_when_their_rating_falls(spark, tmp_path):
     gems, trends = HiddenGems(data.books, data.ratings), TrendingBooks(data.books)
 
     def sizes_after(first_id, rating):
-        deliver(data_dir, str(rating), [(first_id + n, n, isbn, rating, START, START) for n in range(20)])
+        events = [(first_id + n, n, isbn, rating, START, START) for n in range(20)]
+        deliver(data_dir, str(rating), events)
         return [job.catch_up(read_feed(spark, data_dir)).count() for job in (gems, trends)]
 
     assert sizes_after(0, rating=9) == [1, 7]

@@ -84,7 +84,8 @@ def test_absent_optional_columns_get_their_defaults(spark, tmp_path):
     assert tuples(clean_books(inputs.read("catalog_books"))) == [
         ("0000000011", "0000000011", *[None] * 6, "Unknown", None, False)
     ]
-    assert tuples(clean_users(inputs.read("readers"))) == [(1, None, None, "Unknown", "Unknown", False)]
+    users = clean_users(inputs.read("readers"))
+    assert tuples(users) == [(1, None, None, "Unknown", "Unknown", False)]
 
 
 def test_missing_sources_and_required_columns_fail_clearly(spark, tmp_path):
@@ -101,7 +102,8 @@ def test_missing_sources_and_required_columns_fail_clearly(spark, tmp_path):
 
 
 def test_csv_keeps_awkward_text_and_replaces_earlier_output(spark, tmp_path):
-    texts = ["a,b", 'say "hi"', "one\ntwo", "one\r\ntwo", "cr\r", " padded\t", "007", "Море", "\\", "#1"]
+    texts = ["a,b", 'say "hi"', " padded\t", "007", "Море", "\\", "#1"]
+    texts += ["one\ntwo", "one\r\ntwo", "cr\r"]
     rows = frame(spark, "text string, number int", [(text, 1) for text in texts])
     assert write_csv(rows.orderBy("text"), str(tmp_path / "out")) == len(texts)
     assert [row["text"] for row in read_csv(tmp_path / "out")] == sorted(texts)

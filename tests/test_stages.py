@@ -52,7 +52,8 @@ def runs_by_stage(summary):
 def test_every_stored_output_holds_its_rows(spark, awkward_dir, finished_run, output):
     wanted = expected(awkward_dir, output.name)
     if output.schema is not None:
-        assert_same_rows(tuples(Workspace(spark, str(finished_run)).load(output)), wanted.fetchall())
+        stored = Workspace(spark, str(finished_run)).load(output)
+        assert_same_rows(tuples(stored), wanted.fetchall())
         return
     is_double = [kind == "DOUBLE" for kind in wanted.types]
     written = [
@@ -64,10 +65,12 @@ def test_every_stored_output_holds_its_rows(spark, awkward_dir, finished_run, ou
 
 
 def test_reports_are_ordered_and_labelled(finished_run):
-    ratings = [float(row["bc_rating"]) for row in read_csv(finished_run / outputs.GEM_REPORT.folder)]
+    gems = read_csv(finished_run / outputs.GEM_REPORT.folder)
+    ratings = [float(gem["bc_rating"]) for gem in gems]
     assert ratings == sorted(ratings, reverse=True)
     header = list(read_csv(finished_run / outputs.EXTRACT.folder)[0])
-    assert header[:2] == ["Book Key", "ISBN"] and {"Is UK Publisher", "Rating Std Dev"} < set(header)
+    assert header[:2] == ["Book Key", "ISBN"]
+    assert {"Is UK Publisher", "Rating Std Dev"} < set(header)
     briefing = (finished_run / outputs.BRIEFING_FILE).read_text(encoding="utf-8")
     assert briefing.count("## ") == 3 and "| PENGUIN |" in briefing
 
@@ -154,7 +157,8 @@ def test_exploring_goes_on_past_missing_and_unreadable_sources(spark, tmp_path,
 def test_without_user_ids_the_demographics_are_empty(spark, tmp_path, caplog):
     folder = write_tables(tmp_path, readers=[(1, "uk", "30")])
     ratings = [(1, "0000000011", 8)] * 10
-    write_source(tmp_path / "reader_ratings.parquet", "reader_ratings", ratings, without=["user_id"])
+    path = tmp_path / "reader_ratings.parquet"
+    write_source(path, "reader_ratings", ratings, without=["user_id"])
     counts = dict(tuples(stages.clean_community_data(spark, folder)))
     assert (counts["community_ratings"], counts["demographic_ratings"]) == (1, 0)
     assert "no user id" in caplog.text
@@ -176,7 +180,8 @@ def test_declared_tables_have_unique_ids_and_one_load_time(spark, awkward_dir, t
 def test_the_command_line_runs_from_text_files_to_sql(spark, tmp_path, capsys):
     raw, out = tmp_path / "raw", str(tmp_path / "out")
     raw.mkdir()
-    (raw / "books.csv").write_text("title,average_rating,isbn,ratings_count\nTide,3.5,0000000011,9\n")
+    catalog = "title,average_rating,isbn,ratings_count\nTide,3.5,0000000011,9\n"
+    (raw / "books.csv").write_text(catalog)
     (raw / "community_books.csv").write_text('"ISBN";"Book-Title"\n"0000000011";"Tide"\n')
     (raw / "ratings.csv").write_text("User-ID;ISBN;Book-Rating\n" + "1;0000000011;9\n" * 20)
     (raw / "readers.csv").write_bytes(b"User-ID;Location;Age\n1;k\xf6ln, germany;30\n")
