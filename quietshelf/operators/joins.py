@@ -33,7 +33,7 @@ def lookup(
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by the keys for work that is heavy per byte, which Spark would coalesce."""
+    """Use all tasks, evenly or by the keys, for work so heavy per byte that Spark would not."""
     spark = rows.sparkSession
     tasks = max(
         int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism

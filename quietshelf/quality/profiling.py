@@ -53,15 +53,19 @@ def coverage_counts(rows: DataFrame, predicates: Mapping[str, Column]) -> DataFr
 
 def value_frequencies(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Count and rank the labels of columns with few values, given as column name -> table."""
-    counts = stack(
-        require_key(rows, column)
-        .groupBy(F.lit(column).alias("column_name"), F.col(column).alias("label"))
-        .agg(F.count("*").alias("row_count"))
-        for column, rows in tables.items()
-    )
-    by_frequency = Window.partitionBy("column_name").orderBy(F.desc("row_count"), "label")
-    ranked = counts.withColumn("label_rank", F.row_number().over(by_frequency))
-    return ranked.orderBy("column_name", "label_rank")
+
+    def ranked(column: str, rows: DataFrame) -> DataFrame:
+        entry = F.struct(-F.col("count"), F.col(column).alias("label"), "count")
+        labels = require_key(rows, column).groupBy(column).count().agg(F.collect_list(entry))
+        placed = labels.select(F.posexplode(F.sort_array(labels[0])).alias("place", "entry"))
+        return placed.select(
+            F.lit(column).alias("column_name"),
+            "entry.label",
+            F.col("entry.count").alias("row_count"),
+            (F.col("place") + 1).alias("label_rank"),
+        )
+
+    return stack(ranked(column, rows) for column, rows in tables.items())
 
 
 def rating_histogram(raw_ratings: DataFrame) -> DataFrame:

@@ -27,9 +27,13 @@ _STATE_SETTINGS = {
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings while a query starts; it keeps its own copy of them."""
-    unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+    settings, context = dict(_STATE_SETTINGS), spark.sparkContext
+    if context.master.startswith("local"):
+        # Each partition opens its own stores, and one machine gains nothing from Spark's 200.
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _STATE_SETTINGS[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
