@@ -19,7 +19,7 @@ from quietshelf.functions.scores import is_hidden_gem
 from quietshelf.operators.joins import lookup, tiled_join
 from quietshelf.operators.ranking import top_k, top_k_per_group
 from quietshelf.operators.shaping import require_key, stack
-from quietshelf.sources.scratch import materialize
+from quietshelf.storage.scratch import materialize
 
 # A reader counts as keen from this many pairs on. Only so many are set apart, which bounds each
 # book's list; any others are counted as ordinary fans.

@@ -9,7 +9,7 @@ from quietshelf.functions.numbers import round_report
 from quietshelf.functions.text import boolean_label
 from quietshelf.operators.ranking import sort_by, top_k_per_group
 from quietshelf.operators.shaping import display_columns, fill_defaults, metric_rows
-from quietshelf.sources.scratch import materialize
+from quietshelf.storage.scratch import materialize
 
 # Master column -> extract column, in the extract's order.
 _EXTRACT_COLUMNS = {

@@ -14,7 +14,7 @@ from quietshelf.analysis.ratings import (
 from quietshelf.functions.numbers import clamp
 from quietshelf.operators.joins import lookup
 from quietshelf.operators.shaping import min_support, require_key
-from quietshelf.sources.scratch import materialize
+from quietshelf.storage.scratch import materialize
 
 # Correlations this close to zero are rounding noise.
 _NOISE = 1e-9

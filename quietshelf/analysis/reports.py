@@ -9,7 +9,7 @@ from quietshelf.functions.scores import is_hidden_gem
 from quietshelf.operators.ranking import sort_by, top_k
 from quietshelf.operators.shaping import metric_rows, require_key, stack
 from quietshelf.rules import GEM_RULE, GemRule
-from quietshelf.sources.scratch import materialize
+from quietshelf.storage.scratch import materialize
 
 
 def uk_books(master: DataFrame) -> DataFrame:

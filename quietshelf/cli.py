@@ -15,8 +15,8 @@ from quietshelf.jobs.publish import run_sql
 from quietshelf.jobs.stages import STAGES, run_stages
 from quietshelf.jobs.workspace import Workspace
 from quietshelf.session import build_session
-from quietshelf.sources import filesystem
 from quietshelf.sources.sinks import write_csv, write_parquet
+from quietshelf.storage import filesystem
 
 log = logging.getLogger(__name__)
 

@@ -10,6 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What may stand between the quotes of a field.
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+
 
 def decode_line(line_bytes: Column, encoding: str) -> Column:
     """Bytes as text. Invalid UTF-8 gives replacement characters and never an error."""
@@ -21,10 +24,20 @@ def decode_line(line_bytes: Column, encoding: str) -> Column:
 def split_fields(line: Column, separator: str) -> Column:
     """The fields of a line, still in their quotes. A quote that never closes is plain text."""
     end = re.escape(separator)
-    field = f'((?:"(?:[^"]++|"")*+")?[^{end}]*+){end}'
+    field = f'((?:"{_QUOTED_TEXT}")?[^{end}]*+){end}'
     return F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field), 1)
 
 
+def leaves_quote_open(line: Column, separator: str) -> Column:
+    """Whether a line's last field starts with a quote that the line does not close."""
+    return line.rlike(rf'(?:\A|{re.escape(separator)})"{_QUOTED_TEXT}\z')
+
+
+def closes_quote(line: Column, separator: str) -> Column:
+    """Whether a line, read as the rest of an open quoted field, ends that field properly."""
+    return line.rlike(rf'\A{_QUOTED_TEXT}"(?:{re.escape(separator)}|\z)')
+
+
 def unquote(field: Column) -> Column:
     """Remove enclosing quotes and halve the doubled ones inside."""
     quoted = field.startswith('"') & field.endswith('"') & (field != '"')

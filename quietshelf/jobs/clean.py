@@ -15,7 +15,7 @@ from quietshelf.operators.shaping import add_absent_columns, metric_rows, stack
 from quietshelf.quality.audits import cleaning_funnel
 from quietshelf.quality.profiling import rating_histogram, value_frequencies
 from quietshelf.sources.inputs import Inputs
-from quietshelf.sources.scratch import materialize
+from quietshelf.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 

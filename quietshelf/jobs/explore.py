@@ -14,7 +14,7 @@ from quietshelf.operators.shaping import add_absent_columns, stack
 from quietshelf.quality import profiling
 from quietshelf.quality.numeric import describe_numeric
 from quietshelf.sources.inputs import Inputs
-from quietshelf.sources.scratch import materialize
+from quietshelf.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 

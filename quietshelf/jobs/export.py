@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from quietshelf.analysis import dashboard, reports
 from quietshelf.jobs import outputs
 from quietshelf.jobs.workspace import Workspace, concurrently, markdown_table
-from quietshelf.sources import filesystem
+from quietshelf.storage import filesystem
 
 
 def _write_briefing(workspace: Workspace, sections: dict[str, DataFrame]) -> None:

@@ -12,7 +12,7 @@ from quietshelf.cleaning import updates
 from quietshelf.operators.shaping import conform_columns, require_key
 from quietshelf.schemas import INT, LONG, TEXT, declare
 from quietshelf.sources.keyed_table import KeyedTable
-from quietshelf.sources.scratch import materialize
+from quietshelf.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 

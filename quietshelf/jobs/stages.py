@@ -12,8 +12,8 @@ from quietshelf.errors import StageFailedError
 from quietshelf.jobs import clean, explore, export, outputs, publish
 from quietshelf.jobs.outputs import Output
 from quietshelf.jobs.workspace import Workspace
-from quietshelf.sources import filesystem
 from quietshelf.sources.inputs import Inputs
+from quietshelf.storage import filesystem
 
 log = logging.getLogger(__name__)
 

@@ -9,10 +9,10 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from quietshelf.jobs.outputs import Output
-from quietshelf.sources import filesystem
-from quietshelf.sources.scratch import new_folder
 from quietshelf.sources.sinks import write_csv, write_parquet
 from quietshelf.sources.tables import scan_stage
+from quietshelf.storage import filesystem
+from quietshelf.storage.scratch import new_folder
 
 log = logging.getLogger(__name__)
 

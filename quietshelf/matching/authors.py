@@ -24,7 +24,7 @@ from quietshelf.operators.components import cluster_by_keys
 from quietshelf.operators.joins import lookup, spread
 from quietshelf.operators.ranking import dedup_first
 from quietshelf.operators.shaping import require_key, stack
-from quietshelf.sources.scratch import materialize
+from quietshelf.storage.scratch import materialize
 
 # Edits allowed between two names on the same book.
 _SAME_BOOK_EDITS = 2

@@ -11,7 +11,7 @@ from quietshelf.functions.numbers import clamp
 from quietshelf.functions.scores import visibility
 from quietshelf.models.linear import fit_linear
 from quietshelf.rules import GEM_RULE
-from quietshelf.sources.scratch import materialize
+from quietshelf.storage.scratch import materialize
 
 # Keeps a rare feature from getting a wild coefficient when there are few rated books.
 _RIDGE_ROWS = 5.0

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from quietshelf.analysis.demographics import readers_with_totals
 from quietshelf.analysis.ratings import add_totals, mean_rating
 from quietshelf.functions.control import first_match
-from quietshelf.sources.scratch import materialize
+from quietshelf.storage.scratch import materialize
 
 
 def _age_effects(cells: DataFrame) -> dict[str, float]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quietshelf.analysis.ratings import reader_activity
 from quietshelf.operators.shaping import min_support
-from quietshelf.sources.scratch import materialize
+from quietshelf.storage.scratch import materialize
 
 
 def _standard_point(readers: DataFrame) -> Column:

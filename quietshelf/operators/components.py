@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quietshelf.operators.joins import lookup
-from quietshelf.sources.scratch import materialize
+from quietshelf.storage.scratch import materialize
 
 # Under an unchanged order the leader of a large group keeps winning, which ends stars quickly.
 _STEPS_PER_ORDER = 3

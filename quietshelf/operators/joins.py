@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quietshelf.sources.scratch import materialize
+from quietshelf.storage.scratch import materialize
 
 # Rows of each side in one tile of a many-to-many join: about a million pairs.
 TILE_ROWS = 1000

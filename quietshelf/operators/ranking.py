@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quietshelf.sources.scratch import materialize
+from quietshelf.storage.scratch import materialize
 
 
 def sort_by(rows: DataFrame, column: str, tiebreak: str, ascending: bool = False) -> DataFrame:

@@ -9,7 +9,7 @@ from quietshelf.cleaning.updates import distinct_feed_ratings, refreshed_books
 from quietshelf.jobs.refresh import CatalogStore, RatingStore, arrival_batches
 from quietshelf.operators.shaping import conform_columns
 from quietshelf.plans.datasets import Datasets
-from quietshelf.sources.scratch import materialize, new_folder
+from quietshelf.storage.scratch import materialize, new_folder
 from quietshelf.streaming import discovery, ratings
 from quietshelf.streaming.feed import read_feed
 

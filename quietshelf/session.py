@@ -1,4 +1,7 @@
-"""A Spark session for the command line. The library itself works in any session."""
+"""Spark settings that suit these jobs. The library itself works in any session."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -12,14 +15,50 @@ DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Join by hashing, without a sort, where every partition of one side proves this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Recording a Python call site for every column expression triples the time to build a plan.
+    # Recording a Python call site for every column expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The state of the feed jobs outgrows the heap.
+_STREAMING_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def _one_machine_defaults(spark: SparkSession) -> dict[str, str]:
+    """One machine gains nothing from Spark's 200 shuffle partitions."""
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
+        return {}
+    return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+
+
+def _set_where_unset(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with ``settings`` over the deployment's configuration over ``DEFAULTS``."""
     conf = SparkConf().setAll(list((settings or {}).items()))
     for key, value in DEFAULTS.items():
         conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    _set_where_unset(spark, _one_machine_defaults(spark))
+    return spark
+
+
+@contextmanager
+def streaming_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in settings for stateful queries while one starts; it keeps its own copy of them."""
+    applied = _set_where_unset(spark, _STREAMING_DEFAULTS | _one_machine_defaults(spark))
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)

@@ -1 +1 @@
-"""Reading and writing: Parquet tables, delivered text files, CSV reports and working storage."""
+"""Reading and writing: Parquet tables, delivered text files, CSV reports and upserts."""

@@ -12,59 +12,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quietshelf import schemas
-from quietshelf.errors import MissingDataError
 from quietshelf.functions.control import computed_once
 from quietshelf.functions.fields import decode_line, null_tokens, split_fields, unquote
 from quietshelf.functions.numbers import to_whole_number
 from quietshelf.functions.text import strip
 from quietshelf.operators.joins import lookup
-from quietshelf.operators.ranking import running_total
 from quietshelf.operators.shaping import require_key, stack
-from quietshelf.sources import filesystem
 from quietshelf.sources.layouts import LAYOUTS, NULL_TOKENS, Layout
-from quietshelf.sources.scratch import materialize
+from quietshelf.sources.lines import read_lines
 from quietshelf.sources.tables import read_table, table_path
+from quietshelf.storage import filesystem
+from quietshelf.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 
-def read_lines(spark: SparkSession, folder: str, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """A folder's files as a table of lines, numbered by file name and then position."""
-    # Spark reports the name as it stands in a URI, where a plus sign is no space.
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    scans = [
-        spark.read.text([filesystem.literal(path) for path in paths]).select(
-            F.lit(layout.kind).alias("file_kind"),
-            file_name.alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.col("value").cast("binary").alias("line_bytes"),
-        )
-        for layout in layouts
-        if (paths := filesystem.find(spark, folder, layout.file_pattern))
-    ]
-    if not scans:
-        wanted = ", ".join(layout.source for layout in layouts)
-        raise MissingDataError(f"{folder} holds no table and no delivered files for: {wanted}")
-
-    # One task reads a block from start to end, so its lines get consecutive positions.
-    positioned = stack(scans).withColumn("position", F.monotonically_increasing_id())
-    lines = materialize(positioned, "lines")
-    block = ["file_kind", "file_name", "block_start"]
-    blocks = (
-        lines.groupBy(block)
-        .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
-        .withColumns({"delivery": F.lit(0), "block": F.struct(block)})
-    )
-    shifts = running_total(blocks, "delivery", "block", F.col("lines"), "last_line").select(
-        *block, (F.col("last_line") - F.col("last_position")).alias("shift")
-    )
-    return (
-        lines.join(materialize(shifts, "blocks"), block)
-        .withColumn("line_id", F.col("position") + F.col("shift"))
-        .select(schemas.SOURCES["file_lines"].names)
-    )
-
-
 def _fields(line_bytes: str, layout: Layout) -> Column:
     return split_fields(decode_line(F.col(line_bytes), layout.encoding), layout.separator)
 

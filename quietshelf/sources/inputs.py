@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from quietshelf import schemas
 from quietshelf.errors import MissingColumnError
-from quietshelf.sources import filesystem
-from quietshelf.sources.delimited import Delivery, read_lines
+from quietshelf.sources.delimited import Delivery
 from quietshelf.sources.layouts import CATALOG, LAYOUTS, Layout
+from quietshelf.sources.lines import read_lines, rejoin_records
 from quietshelf.sources.tables import read_table, stored_columns, table_path
+from quietshelf.storage import filesystem
+from quietshelf.storage.scratch import materialize
 
 _LAYOUT_OF = {layout.source: layout for layout in LAYOUTS}
 
@@ -44,7 +46,8 @@ class Inputs:
         return rows.drop(*(set(rows.columns) - stored))
 
     def _from_files(self, layout: Layout) -> DataFrame:
-        delivery = Delivery(read_lines(self.spark, self.folder, [layout]), [layout])
+        lines = read_lines(self.spark, self.folder, [layout])
+        delivery = Delivery(rejoin_records(lines, layout), [layout])
         if delivery.report_refused():
             needed = " and ".join(layout.required)
             raise MissingColumnError(f"every file of source '{layout.source}' needs {needed}")
@@ -56,4 +59,5 @@ class Inputs:
         columns = [name for name in schemas.SOURCES[layout.source].names if name not in absent]
         # Only the catalog's rules tell a column that a file lacks from a null value.
         per_file = ["absent_columns"] if layout is CATALOG else []
-        return delivery.source(layout).select(*columns, *per_file)
+        # Parsed once, because most jobs read a source several times.
+        return materialize(delivery.source(layout).select(*columns, *per_file), layout.source)

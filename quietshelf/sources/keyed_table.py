@@ -9,10 +9,10 @@ from pyspark.sql.types import StructType
 from quietshelf import schemas
 from quietshelf.operators.ranking import dedup_first
 from quietshelf.operators.shaping import stack
-from quietshelf.sources import filesystem
-from quietshelf.sources.scratch import materialize
 from quietshelf.sources.sinks import write_parquet
 from quietshelf.sources.tables import empty_table
+from quietshelf.storage import filesystem
+from quietshelf.storage.scratch import materialize
 
 
 class KeyedTable:

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from quietshelf import schemas
 from quietshelf.errors import MissingDataError
-from quietshelf.sources import filesystem
+from quietshelf.storage import filesystem
 
 log = logging.getLogger(__name__)
 

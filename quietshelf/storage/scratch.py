@@ -9,7 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from quietshelf.errors import QuietshelfError
-from quietshelf.sources import filesystem
+from quietshelf.storage import filesystem
 
 _short_lived: ContextVar[list[str]] = ContextVar("short_lived_folders")
 

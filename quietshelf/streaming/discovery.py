@@ -9,7 +9,7 @@ from quietshelf.functions.scores import is_hidden_gem, rescale_rating
 from quietshelf.functions.times import utc_date
 from quietshelf.rules import GEM_RULE, GemRule
 from quietshelf.schemas import DATE, DOUBLE, FLAG, LONG, TEXT, declare
-from quietshelf.sources.scratch import materialize
+from quietshelf.storage.scratch import materialize
 from quietshelf.streaming.feed import UpsertJob
 
 # A week needs fewer votes than a whole history does.

@@ -1,8 +1,6 @@
 """Read the rating feed as a stream, and run jobs on it that count each event exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,35 +8,11 @@ from pyspark.sql.types import StructType
 
 from quietshelf import schemas
 from quietshelf.errors import MissingDataError
-from quietshelf.sources import filesystem
+from quietshelf.session import streaming_defaults
 from quietshelf.sources.keyed_table import KeyedTable
-from quietshelf.sources.scratch import materialize, new_folder, short_lived_tables
 from quietshelf.sources.tables import table_path
-
-# The state outgrows the heap, so it goes to RocksDB unless the session has chosen otherwise.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the state settings while a query starts; it keeps its own copy of them."""
-    settings, context = dict(_STATE_SETTINGS), spark.sparkContext
-    if context.master.startswith("local"):
-        # Each partition opens its own stores, and one machine gains nothing from Spark's 200.
-        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+from quietshelf.storage import filesystem
+from quietshelf.storage.scratch import materialize, new_folder, short_lived_tables
 
 
 def read_feed(spark: SparkSession, data_dir: str, batch_bytes: int = 16 << 30) -> DataFrame:
@@ -76,7 +50,7 @@ class FeedJob(ABC):
         """Start consuming the feed, with the arguments of ``DataStreamWriter.trigger``."""
         writer = self._writer(feed.dropDuplicates(["event_id"]))
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
-        with _state_on_disk(self.spark):
+        with streaming_defaults(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, feed: DataFrame) -> DataFrame:

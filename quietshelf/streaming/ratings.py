@@ -11,8 +11,8 @@ from quietshelf.functions.times import MICROS_PER_DAY, utc_date
 from quietshelf.operators.joins import lookup
 from quietshelf.operators.shaping import require_key
 from quietshelf.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, declare
-from quietshelf.sources import filesystem
-from quietshelf.sources.scratch import materialize
+from quietshelf.storage import filesystem
+from quietshelf.storage.scratch import materialize
 from quietshelf.streaming.feed import FeedJob, UpsertJob
 
 

@@ -19,8 +19,8 @@ from quietshelf.plans import deliveries
 from quietshelf.sources.delimited import read_lines
 from quietshelf.sources.inputs import Inputs
 from quietshelf.sources.keyed_table import KeyedTable
-from quietshelf.sources.scratch import materialize, new_folder, short_lived_tables
 from quietshelf.sources.sinks import write_csv
+from quietshelf.storage.scratch import materialize, new_folder, short_lived_tables
 from tests.awkward import FILES, file_lines
 from tests.support import assert_same_rows, expected, frame, read_csv, tuples, write_source
 
@@ -62,6 +62,23 @@ def test_a_byte_order_mark_and_broken_lines_do_not_fail_the_read(spark, tmp_path
     assert sorted(row.isbn for row in records.collect()) == ["01", "02", "03"]
 
 
+def test_quoted_line_breaks_stay_in_their_record_and_stray_quotes_do_no_harm(spark, tmp_path):
+    titles = {
+        '"Two\nlines"': "Two\nlines",
+        '5" disk': '5" disk',
+        '"Море, ""ebb""\n\nand ""flow""\n"': 'Море, "ebb"\n\nand "flow"\n',
+        '"never closed': '"never closed',
+        "Plain": "Plain",
+        '"Last\none"': "Last\none",
+    }
+    text = "title,isbn\n" + "".join(f"{field},{n}\n" for n, field in enumerate(titles))
+    (tmp_path / "catalog.csv").write_bytes(text.encode())
+    records = Inputs(spark, str(tmp_path)).read("catalog_books").orderBy("source_order")
+    assert tuples(records.select("isbn", "title")) == [
+        (str(n), title) for n, title in enumerate(titles.values())
+    ]
+
+
 def test_skipped_lines_are_quarantined_and_refused_files_reported(
     spark, awkward_dir, tmp_path, caplog
 ):
