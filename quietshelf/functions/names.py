@@ -43,7 +43,12 @@ def is_abbreviated(key: Column) -> Column:
     return key.rlike(r"\A[A-Z] ")
 
 
+def without_generation(key: Column) -> Column:
+    """A name key without a closing JR, SR or numeral."""
+    return F.regexp_replace(key, rf" {_GENERATION}\z", "")
+
+
 def short_form(key: Column) -> Column:
     """First initial and surname of a name key: ``'ANN KAY MULLER JR'`` gives ``'A MULLER'``."""
-    surname = F.substring_index(F.regexp_replace(key, rf" {_GENERATION}\z", ""), " ", -1)
+    surname = F.substring_index(without_generation(key), " ", -1)
     return F.concat(F.substring(key, 1, 1), F.lit(" "), surname)

@@ -17,7 +17,13 @@ from quietshelf.analysis.patterns import per_author, profile_authors
 from quietshelf.functions import spelling
 from quietshelf.functions.books import author_names, title_stem
 from quietshelf.functions.control import computed_once
-from quietshelf.functions.names import is_abbreviated, is_latin, name_key, short_form
+from quietshelf.functions.names import (
+    is_abbreviated,
+    is_latin,
+    name_key,
+    short_form,
+    without_generation,
+)
 from quietshelf.functions.text import reread_as_utf8
 from quietshelf.matching.works import book_records
 from quietshelf.operators.components import cluster_by_keys
@@ -79,7 +85,8 @@ def _same_book_variants(credits: DataFrame, names: DataFrame) -> DataFrame:
     by_edition = ~F.col("book").startswith("title")
     other_script = by_edition & F.col("lead.latin") & ~F.col("standing.latin")
     abbreviation = ~F.col("standing.full") & (short_form(name) == short_form(parent))
-    misspelling = spelling.distance_within(name, parent, F.lit(_SAME_BOOK_EDITS)) >= 0
+    bare_names = without_generation(name), without_generation(parent)
+    misspelling = spelling.distance_within(*bare_names, F.lit(_SAME_BOOK_EDITS)) >= 0
     return (
         _with_lead(lookup(books.distinct(), names, "name"), "book")
         .where(other_script | abbreviation | misspelling)
