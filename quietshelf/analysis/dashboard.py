@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quietshelf import rules
 from quietshelf.analysis.reports import headline_metrics
-from quietshelf.functions.numbers import round_report
+from quietshelf.functions.numbers import report_mean
 from quietshelf.functions.text import boolean_label
 from quietshelf.operators.ranking import sort_by, top_k_per_group
 from quietshelf.operators.shaping import display_columns, fill_defaults, metric_rows
@@ -77,9 +77,9 @@ def extract_summary(extract: DataFrame) -> DataFrame:
 def publisher_performance(extract: DataFrame) -> DataFrame:
     """All publishers by rating, reach and engagement; only books with a title are counted."""
     publishers = extract.groupBy("publisher").agg(
-        round_report(F.avg("goodreads_rating")).alias("avg_rating"),
-        round_report(F.avg("goodreads_review_count")).alias("avg_reviews"),
-        round_report(F.avg("engagement_score")).alias("avg_engagement"),
+        report_mean("goodreads_rating").alias("avg_rating"),
+        report_mean("goodreads_review_count").alias("avg_reviews"),
+        report_mean("engagement_score").alias("avg_engagement"),
         F.count("title").alias("book_count"),
     )
     return sort_by(publishers, "avg_engagement", "publisher")

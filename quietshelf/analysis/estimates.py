@@ -48,12 +48,11 @@ def most_rated_books(ratings: DataFrame, one_in: int = 10_000) -> DataFrame:
         F.expr(f"approx_top_k_accumulate(isbn_clean, {tracked})").alias("sketch"),
         F.count("*").alias("ratings"),
     )
+    # Grouping by a constant gives no row, and so no empty sketch to read, without ratings.
     merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("ratings").alias("total_ratings"),
     )
     leaders = F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")
-    return (
-        merged.select(F.inline(leaders).alias("isbn", "count_estimate"), "total_ratings")
-        .where(F.col("count_estimate") * one_in >= F.col("total_ratings"))
-    )
+    estimates = merged.select(F.inline(leaders).alias("isbn", "count_estimate"), "total_ratings")
+    return estimates.where(F.col("count_estimate") * one_in >= F.col("total_ratings"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quietshelf import rules
-from quietshelf.functions.numbers import round_report
+from quietshelf.functions.numbers import report_mean, round_report
 from quietshelf.functions.scores import is_hidden_gem
 from quietshelf.operators.ranking import sort_by, top_k
 from quietshelf.operators.shaping import metric_rows, require_key, stack
@@ -28,12 +28,12 @@ def uk_publisher_performance(master: DataFrame) -> DataFrame:
         uk_books(master)
         .groupBy("publisher")
         .agg(
-            round_report(F.avg("goodreads_rating")).alias("avg_rating"),
+            report_mean("goodreads_rating").alias("avg_rating"),
             F.count("goodreads_rating").alias("book_count"),
             round_report(F.stddev_samp("goodreads_rating")).alias("rating_std"),
-            round_report(F.avg("goodreads_review_count")).alias("avg_reviews"),
-            round_report(F.avg("bc_rating")).alias("avg_bc_rating"),
-            round_report(F.avg("engagement_score")).alias("avg_engagement"),
+            report_mean("goodreads_review_count").alias("avg_reviews"),
+            report_mean("bc_rating").alias("avg_bc_rating"),
+            report_mean("engagement_score").alias("avg_engagement"),
         )
     )
     return sort_by(publishers, "avg_engagement", "publisher")

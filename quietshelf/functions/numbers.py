@@ -45,3 +45,14 @@ def clamp(value: Column, low: float, high: float) -> Column:
 def round_report(value: Column) -> Column:
     """Two decimals: the double times 100 goes to the nearest whole number, halves to even."""
     return F.rint(value * 100) / 100
+
+
+def report_mean(column: str) -> Column:
+    """The mean of a column to two decimals, the same in whatever order the rows are summed.
+
+    Means of two-decimal ratings often land on a half, where the last bit of a plain sum decides
+    the printed figure. The coarse and the fine part of each value add up without that error.
+    """
+    value = F.col(column).cast("double")
+    coarse = F.rint(value * 2**20) / 2**20
+    return round_report((F.sum(coarse) + F.sum(value - coarse)) / F.count(value))

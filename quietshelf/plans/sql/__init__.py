@@ -26,6 +26,8 @@ _MACROS = {
     ),
     "visibility": "log10(CASE WHEN @ >= 0 THEN @::DOUBLE + 1 END)",
     "rounded": "round_even(@ * 100, 0) / 100",
+    # Summed as whole numbers, which is exact where avg and favg are not.
+    "rounded_mean": "{{rounded sum((@ * 2 ** 56)::HUGEINT)::DOUBLE / 2 ** 56 / count(@)}}",
     "field": "fields[list_position(header, @)]",
     "reread": (
         r"CASE WHEN regexp_full_match(@, '[\x00-\xFF]*[\x80-\xFF][\x00-\xFF]*')"

@@ -1,10 +1,10 @@
 SELECT publisher,
-    {{rounded avg(goodreads_rating)}} AS avg_rating,
+    {{rounded_mean goodreads_rating}} AS avg_rating,
     count(*) AS book_count,
     {{rounded stddev_samp(goodreads_rating)}} AS rating_std,
-    {{rounded avg(goodreads_review_count)}} AS avg_reviews,
-    {{rounded avg(bc_rating)}} AS avg_bc_rating,
-    {{rounded avg(engagement_score)}} AS avg_engagement
+    {{rounded_mean goodreads_review_count}} AS avg_reviews,
+    {{rounded_mean bc_rating}} AS avg_bc_rating,
+    {{rounded_mean engagement_score}} AS avg_engagement
 FROM {{master_dataset}}
 WHERE is_uk_publisher
 GROUP BY publisher

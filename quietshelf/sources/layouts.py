@@ -46,6 +46,7 @@ class Layout:
     encoding: str = "ISO-8859-1"
 
 
+# Each file pattern also takes the name under which the public dataset of that kind is shipped.
 CATALOG = Layout(
     kind="catalog",
     source="catalog_books",

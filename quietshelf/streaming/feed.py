@@ -22,8 +22,10 @@ def read_feed(spark: SparkSession, data_dir: str, batch_bytes: int = 16 << 30) -
         raise MissingDataError(f"source 'rating_feed' not found at {path}")
     # A plain path must be a folder, whereas a pattern may also match a single file.
     folder, name = filesystem.literal(path).rsplit("/", 1)
-    reader = spark.readStream.schema(schemas.SOURCES["rating_feed"])
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(f"{folder}/{{{name}}}")
+    # By default Spark would pass over a file that arrives with a modification time a week old.
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(schemas.SOURCES["rating_feed"]).options(**options)
+    return reader.parquet(f"{folder}/{{{name}}}")
 
 
 class FeedJob(ABC):

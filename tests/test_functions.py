@@ -2,6 +2,7 @@
 
 import random
 from datetime import UTC, date, datetime
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -191,6 +192,15 @@ def test_boolean_label_reads_any_type(spark, kind, true, false):
     assert labels == ["True", "False", "False"]
 
 
+def test_a_reported_mean_on_a_half_does_not_depend_on_row_order(spark):
+    orders = list(permutations([3.41, 3.97, 3.52, 3.83, 3.65, 3.67]))
+    rows = [(number, rating) for number, order in enumerate(orders) for rating in order]
+    shuffles = frame(spark, "shuffle int, rating double", rows).groupBy("shuffle")
+    means = shuffles.agg(numbers.report_mean("rating"), numbers.round_report(F.avg("rating")))
+    _, steady, plain = zip(*means.collect())
+    assert (len(set(steady)), len(set(plain))) == (1, 2)
+
+
 def test_encoding_repair_agrees_with_a_strict_decoder(spark):
     def repaired(garbled):
         try:

@@ -10,8 +10,8 @@ from tests.support import assert_same_rows, executed_plan, expected, tuples, wri
 
 QUERIES = available_queries()
 
-# The order of summing can tip a half the other way in reports with two decimals.
-ROUNDED = {"uk_publisher_performance", "publisher_performance"}
+# The order of summing can tip this report's two-decimal deviation the other way.
+ROUNDED = {"uk_publisher_performance"}
 
 # Operators that would not survive large data: all pairs, or rows through Python.
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")

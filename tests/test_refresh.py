@@ -1,5 +1,6 @@
 """Merges and feed jobs give the same result however the data is batched, repeated or stopped."""
 
+import os
 import random
 from pathlib import Path
 
@@ -81,6 +82,7 @@ def test_feed_jobs_resume_without_losing_or_doubling(spark, awkward_dir, tmp_pat
     for commit in (folder / "progress" / "commits").iterdir():
         commit.unlink()
     deliver(data_dir, "second", events[400:])
+    os.utime(Path(data_dir, "rating_feed.parquet", "second.parquet"), (0, 0))
 
     wanted = expected(awkward_dir, query.__name__).fetchall()
     assert_same_rows(tuples(query(spark, data_dir, str(folder))), wanted)
