@@ -12,7 +12,7 @@ from quietshelf.cleaning import updates
 from quietshelf.operators.shaping import conform_columns, require_key
 from quietshelf.schemas import INT, LONG, TEXT, declare
 from quietshelf.sources.keyed_table import KeyedTable
-from quietshelf.storage.scratch import materialize
+from quietshelf.storage.scratch import materialize, short_lived_tables
 
 log = logging.getLogger(__name__)
 
@@ -32,12 +32,12 @@ class CatalogStore:
     def merge(self, batch: DataFrame) -> None:
         """Apply a batch of catalog updates. Applying it again, or late, changes nothing."""
         screened = updates.screen_updates(batch.withColumn("delivered", F.struct("*")))
-        screened = materialize(screened, "updates")
-
-        rejected = require_key(screened, "reason").select("delivered.*", "reason").distinct()
-        refused = self._rejected.upsert(conform_columns(rejected, self._rejected.schema))
-        stored = self._books.read(among=screened.select("book_key").distinct())
-        written = self._books.upsert(updates.winning_updates(stored, screened))
+        with short_lived_tables(batch.sparkSession):
+            screened = materialize(screened, "updates")
+            rejected = require_key(screened, "reason").select("delivered.*", "reason").distinct()
+            refused = self._rejected.upsert(conform_columns(rejected, self._rejected.schema))
+            stored = self._books.read(among=screened.select("book_key").distinct())
+            written = self._books.upsert(updates.winning_updates(stored, screened))
         log.info("merged %d books and quarantined %d updates", written, refused)
 
     def books(self) -> DataFrame:
@@ -70,10 +70,11 @@ class RatingStore:
     def merge(self, events: DataFrame) -> None:
         """Count the events of a batch that were not counted before."""
         confirmed = self._votes.version()
-        ratings = materialize(updates.distinct_feed_ratings(events), "feed-ratings")
-        fresh = ratings.join(self._ledger.read(confirmed, among=ratings), "event_id", "anti")
-        added = self._ledger.upsert(fresh, confirmed + 1)
-        self._votes.add(vote_counts(fresh), confirmed + 1)
+        with short_lived_tables(events.sparkSession):
+            ratings = materialize(updates.distinct_feed_ratings(events), "feed-ratings")
+            fresh = ratings.join(self._ledger.read(confirmed, among=ratings), "event_id", "anti")
+            added = self._ledger.upsert(fresh, confirmed + 1)
+            self._votes.add(vote_counts(fresh), confirmed + 1)
         log.info("merged %d new ratings", added)
 
     def statistics(self) -> DataFrame:

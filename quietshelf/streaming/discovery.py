@@ -4,13 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quietshelf.analysis.ratings import book_totals, mean_rating
-from quietshelf.cleaning.community import clean_ratings
 from quietshelf.functions.scores import is_hidden_gem, rescale_rating
 from quietshelf.functions.times import utc_date
 from quietshelf.rules import GEM_RULE, GemRule
 from quietshelf.schemas import DATE, DOUBLE, FLAG, LONG, TEXT, declare
 from quietshelf.storage.scratch import materialize
-from quietshelf.streaming.feed import UpsertJob
+from quietshelf.streaming.feed import UpsertJob, rating_events
 
 # A week needs fewer votes than a whole history does.
 TREND_RULE = GemRule(min_votes=5)
@@ -69,8 +68,11 @@ class HiddenGems(UpsertJob):
             .withColumns(rated(old_votes + F.col("new_votes"), old_sum + F.col("new_sum")))
         )
 
+    def _relevant(self, feed: DataFrame) -> DataFrame:
+        return rating_events(feed)
+
     def _changes(self, events: DataFrame) -> DataFrame:
-        return book_totals(clean_ratings(events)).toDF("book_key", "new_votes", "new_sum")
+        return book_totals(events).toDF("book_key", "new_votes", "new_sum")
 
     def _store(self, changes: DataFrame, version: int) -> None:
         touched = self._standing(self._joinable(changes).join(self._baseline, "book_key"))
@@ -93,9 +95,12 @@ class TrendingBooks(UpsertJob):
         self._days = days
         self._watched = materialize(_little_known(books, rule).select("book_key"), "watched-books")
 
+    def _relevant(self, feed: DataFrame) -> DataFrame:
+        return rating_events(feed, "rated_at")
+
     def _changes(self, events: DataFrame) -> DataFrame:
         period = F.window("rated_at", f"{self._days} days", "1 day")
-        return book_totals(clean_ratings(events), period).select(
+        return book_totals(events, period).select(
             utc_date(F.col("window.start")).alias("period_start"),
             F.col("isbn").alias("book_key"),
             F.col("rating_count").alias("vote_count"),

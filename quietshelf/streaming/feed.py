@@ -2,12 +2,15 @@
 
 from abc import ABC, abstractmethod
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from quietshelf import schemas
+from quietshelf.cleaning.community import clean_ratings
 from quietshelf.errors import MissingDataError
+from quietshelf.operators.shaping import require_key
 from quietshelf.session import streaming_defaults
 from quietshelf.sources.keyed_table import KeyedTable
 from quietshelf.sources.tables import table_path
@@ -28,6 +31,27 @@ def read_feed(spark: SparkSession, data_dir: str, batch_bytes: int = 16 << 30) -
     return reader.parquet(f"{folder}/{{{name}}}")
 
 
+def rating_events(feed: DataFrame, *required: str) -> DataFrame:
+    """The feed's clean ratings that have all the ``required`` columns, and no other columns."""
+    ratings = clean_ratings(require_key(feed, *required))
+    return ratings.select("event_id", "isbn_clean", "book_rating", *required)
+
+
+def thin_copies(events: DataFrame) -> DataFrame:
+    """Drop the redeliveries that lie close together, within each task and without a shuffle.
+
+    A stream's ``dropDuplicates`` combines nothing before its shuffle, so an event that a stuck
+    sender repeats endlessly would otherwise flood one task.
+    """
+
+    def first_of_each(batches):
+        for batch in batches:
+            _, firsts = np.unique(batch.column("event_id").to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return events.mapInArrow(first_of_each, events.schema)
+
+
 class FeedJob(ABC):
     """A job that keeps a stored result current, with its progress saved in the same folder.
 
@@ -40,6 +64,10 @@ class FeedJob(ABC):
         self.spark = spark
         self.folder = folder or new_folder(spark, "feed")
 
+    def _relevant(self, feed: DataFrame) -> DataFrame:
+        """The rows and columns that the job needs. Only these events are remembered."""
+        return feed
+
     @abstractmethod
     def _writer(self, events: DataFrame) -> DataStreamWriter:
         """Say how a stream of distinct events reaches the stored result."""
@@ -50,8 +78,8 @@ class FeedJob(ABC):
 
     def start(self, feed: DataFrame, **trigger) -> StreamingQuery:
         """Start consuming the feed, with the arguments of ``DataStreamWriter.trigger``."""
-        writer = self._writer(feed.dropDuplicates(["event_id"]))
-        writer = writer.option("checkpointLocation", f"{self.folder}/progress")
+        events = thin_copies(self._relevant(feed)).dropDuplicates(["event_id"])
+        writer = self._writer(events).option("checkpointLocation", f"{self.folder}/progress")
         with streaming_defaults(self.spark):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -74,9 +102,9 @@ class UpsertJob(FeedJob):
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, f"{self.folder}/table", self.schema, self.keys)
 
-    @abstractmethod
     def _changes(self, events: DataFrame) -> DataFrame:
-        """The stream of rows that the events change."""
+        """The stream of rows that the events change, usually a running aggregate."""
+        return events
 
     def _store(self, changes: DataFrame, version: int) -> None:
         """Write one micro-batch of changes."""

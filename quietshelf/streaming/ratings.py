@@ -6,14 +6,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quietshelf import schemas
 from quietshelf.analysis.ratings import book_totals, reader_trait, summarize_age_groups
-from quietshelf.cleaning.community import clean_ratings, with_clean_isbn
+from quietshelf.cleaning.community import with_clean_isbn
 from quietshelf.functions.times import MICROS_PER_DAY, utc_date
 from quietshelf.operators.joins import lookup
 from quietshelf.operators.shaping import require_key
 from quietshelf.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, declare
 from quietshelf.storage import filesystem
 from quietshelf.storage.scratch import materialize
-from quietshelf.streaming.feed import FeedJob, UpsertJob
+from quietshelf.streaming.feed import FeedJob, UpsertJob, rating_events
 
 
 class RatingLanding(FeedJob):
@@ -62,19 +62,18 @@ class DailyActivity(UpsertJob):
     )
     keys = ("rating_day",)
 
+    def _relevant(self, feed: DataFrame) -> DataFrame:
+        return require_key(feed, "rated_at").drop("user_id", "isbn")
+
     def _changes(self, events: DataFrame) -> DataFrame:
         rating = F.col("book_rating")
         delay = F.unix_micros("received_at") - F.unix_micros("rated_at")
-        return (
-            require_key(events, "rated_at")
-            .groupBy(utc_date(F.col("rated_at")).alias("rating_day"))
-            .agg(
-                F.count("*").alias("event_count"),
-                F.count_if(rating > 0).alias("explicit_count"),
-                F.count_if(rating == 0).alias("implicit_count"),
-                F.avg(F.when(rating > 0, rating)).alias("avg_rating"),
-                F.count_if(delay > MICROS_PER_DAY).alias("late_count"),
-            )
+        return events.groupBy(utc_date(F.col("rated_at")).alias("rating_day")).agg(
+            F.count("*").alias("event_count"),
+            F.count_if(rating > 0).alias("explicit_count"),
+            F.count_if(rating == 0).alias("implicit_count"),
+            F.avg(F.when(rating > 0, rating)).alias("avg_rating"),
+            F.count_if(delay > MICROS_PER_DAY).alias("late_count"),
         )
 
 
@@ -86,11 +85,13 @@ class LatestRatings(UpsertJob):
     )
     keys = ("user_id", "isbn")
 
+    def _relevant(self, feed: DataFrame) -> DataFrame:
+        return rating_events(feed, "user_id", "rated_at")
+
     def _changes(self, events: DataFrame) -> DataFrame:
         latest = F.max(F.struct("rated_at", "event_id", "book_rating"))
         return (
-            clean_ratings(require_key(events, "user_id", "rated_at"))
-            .groupBy("user_id", F.col("isbn_clean").alias("isbn"))
+            events.groupBy("user_id", F.col("isbn_clean").alias("isbn"))
             .agg(latest.alias("latest"), F.count("*").alias("event_count"))
             .select("user_id", "isbn", "latest.*", "event_count")
         )
@@ -106,9 +107,8 @@ class DemographicRatings(UpsertJob):
         super().__init__(users.sparkSession, folder)
         self._age_groups = materialize(reader_trait(users, "age_group"), "age-groups")
 
-    def _changes(self, events: DataFrame) -> DataFrame:
-        ratings = clean_ratings(require_key(events, "user_id"))
-        return ratings.select("user_id", "isbn_clean", "book_rating")
+    def _relevant(self, feed: DataFrame) -> DataFrame:
+        return rating_events(feed, "user_id")
 
     def _store(self, changes: DataFrame, version: int) -> None:
         enriched = lookup(self._joinable(changes), self._age_groups, "user_id")

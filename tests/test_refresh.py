@@ -14,7 +14,7 @@ from quietshelf.plans import refresh
 from quietshelf.plans.datasets import Datasets
 from quietshelf.sources.keyed_table import KeyedTable
 from quietshelf.streaming.discovery import HiddenGems, TrendingBooks
-from quietshelf.streaming.feed import read_feed
+from quietshelf.streaming.feed import read_feed, thin_copies
 from quietshelf.streaming.ratings import RatingLanding
 from tests.awkward import START, awkward_tables
 from tests.support import assert_same_rows, expected, tuples, write_source
@@ -88,6 +88,12 @@ def test_feed_jobs_resume_without_losing_or_doubling(spark, awkward_dir, tmp_pat
     assert_same_rows(tuples(query(spark, data_dir, str(folder))), wanted)
 
 
+def test_an_endlessly_repeated_event_is_thinned_before_the_shuffle(spark):
+    flood = spark.range(90_000, numPartitions=3).select(F.least("id", F.lit(99)).alias("event_id"))
+    thinned = [row.event_id for row in thin_copies(flood).collect()]
+    assert set(thinned) == set(range(100)) and len(thinned) < 120
+
+
 def test_a_batch_that_fails_is_processed_again(spark, awkward_dir, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(KeyedTable, "upsert", outage)
