@@ -32,7 +32,7 @@ def read_feed(spark: SparkSession, data_dir: str, batch_bytes: int = 16 << 30) -
 
 
 def rating_events(feed: DataFrame, *required: str) -> DataFrame:
-    """The feed's clean ratings that have all the ``required`` columns, and no other columns."""
+    """The feed's clean ratings with the ``required`` columns, where none of those is null."""
     ratings = clean_ratings(require_key(feed, *required))
     return ratings.select("event_id", "isbn_clean", "book_rating", *required)
 

@@ -12,6 +12,11 @@ from quietshelf.quality.numeric import QUARTILES, describe_numeric, estimate_qua
 from tests.support import assert_same_rows, expected, frame, tuples
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def data(request, spark, samples, awkward_dir):
+    return Datasets(spark, awkward_dir if request.param == "awkward" else str(samples / "sf0.1"))
+
+
 @pytest.fixture
 def skewed_values(cluster_like):
     values = np.r_[np.random.default_rng(1).lognormal(size=40_000), np.ones(20_000)]
@@ -44,8 +49,7 @@ def test_estimated_profile_has_exact_counts_and_extremes(spark, awkward_dir):
     )
 
 
-def test_publisher_reach_is_within_five_percent(spark, samples):
-    data = Datasets(spark, str(samples / "sf0.1"))
+def test_publisher_reach_is_within_five_percent(data):
     log = data.raw("reader_ratings")
     entries = log.dropna().where("book_rating >= 0").toPandas()
     entries["isbn"] = entries.isbn.str.upper().str.replace("[^A-Z0-9]", "", regex=True)
@@ -70,8 +74,16 @@ def test_most_rated_books_survive_more_isbns_than_the_sketch_holds(spark):
         assert abs(estimate - counts[isbn]) <= 50 and total == 1_000_000
 
 
-def test_scatter_sample_is_fair_weighted_and_repeatable(spark, samples):
-    extract = Datasets(spark, str(samples / "sf0.1")).extract
+def test_most_rated_books_are_exact_while_the_sketch_holds_them_all(spark, awkward_dir):
+    counts = expected(awkward_dir, "clean_ratings").df().isbn_clean.value_counts().to_dict()
+    assert_same_rows(
+        tuples(most_rated_books(Datasets(spark, awkward_dir).ratings)),
+        [(isbn, count, sum(counts.values())) for isbn, count in counts.items()],
+    )
+
+
+def test_scatter_sample_is_fair_weighted_and_repeatable(data):
+    extract = data.extract
     sample = scatter_sample(extract).toPandas()
     rated = extract.where("has_community_rating").toPandas()
     for category, books in rated.groupby("book_category"):

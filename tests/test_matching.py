@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quietshelf.analysis import companions
 from quietshelf.matching.authors import resolve_authors
 from quietshelf.matching.proposals import Effort, propose_title_matches
-from quietshelf.plans import matching, patterns
+from quietshelf.plans import matching
 from quietshelf.plans.datasets import Datasets
 from tests.brute_force import edit_distance, is_close, misspell
 from tests.support import assert_same_rows, expected, frame, tuples, write_tables
@@ -170,9 +170,16 @@ def test_identities_agree_with_isbns_that_were_withheld(spark, samples):
     assert len({author[name] for name in confirmed}) > 0.99 * len(confirmed) > 100
 
 
-def test_resolved_profiles_credit_the_same_books_to_fewer_authors(spark, samples):
-    folder = str(samples / "sf0.01")
-    spelled = patterns.author_profiles(spark, folder).collect()
-    resolved = matching.resolved_author_profiles(spark, folder).collect()
-    assert len(resolved) < len(spelled)
-    assert sum(row.book_count for row in resolved) == sum(row.book_count for row in spelled)
+def test_resolved_profiles_count_each_book_once_per_person(spark, tmp_path):
+    credits = ["Ada Okoro", "Ada Okoro/OKORO, ADA", "A. Okoro/Ben Marsh", "?", None]
+    book = {"average_rating": "4", "ratings_count": "10", "publisher": "Faber"}
+    catalog = [
+        book | {"source_order": n, "isbn": f"{n:09d}1", "authors": names}
+        for n, names in enumerate(credits, start=1)
+    ]
+    folder = write_tables(tmp_path, catalog_books=catalog)
+    profiles = matching.resolved_author_profiles(spark, folder)
+    assert_same_rows(
+        tuples(profiles.select("author", "book_count", "total_reviews")),
+        [("Ada Okoro", 3, 30), ("Ben Marsh", 1, 10), ("?", 1, 10)],
+    )

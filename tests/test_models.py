@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quietshelf.models.books import predict_community_rating
 from quietshelf.models.holdout import predict_reader_ratings
 from quietshelf.models.linear import fit_linear
+from quietshelf.models.recommendations import recommend_gems
 from quietshelf.models.segments import segment_readers
 from quietshelf.plans import models
 from quietshelf.plans.datasets import Datasets
@@ -95,6 +96,21 @@ def test_recommendations_are_complete_when_few_gems_are_left(spark, awkward_dir)
     checked_recommendations(spark, awkward_dir)
 
 
+def test_a_reader_gets_their_own_circle_s_gem_before_the_more_popular_one(spark):
+    circles = {"poetry": range(4), "crime": range(10, 40)}
+    shelves = [
+        (reader, f"{taste} {book}", 9.0)
+        for taste, readers in circles.items()
+        for reader in readers
+        for book in [*"abcde", "gem"][: 5 if reader == readers[0] else 6]
+    ]
+    hoarder = [(99, f"other {n}", 5.0) for n in range(3000)] + [(99, "crime gem", 9.0)]
+    training = frame(spark, "user_id long, isbn string, actual_rating double", shelves + hoarder)
+    gems = frame(spark, "isbn string", [("crime gem",), ("poetry gem",), ("unread gem",)])
+    lists = recommend_gems(training, gems).where("user_id = 0").orderBy("gem_rank")
+    assert [row.isbn for row in lists.collect()] == ["poetry gem", "crime gem", "unread gem"]
+
+
 def test_recommendations_beat_chance_and_popularity(spark, samples):
     lists, unread, training, held_out = checked_recommendations(spark, str(samples / "sf0.1"))
     fans = Counter(isbn for _, isbn, rating in training if rating >= 8)
@@ -175,10 +191,19 @@ def test_community_predictions_beat_a_line_and_ignore_test_books(spark, samples)
     assert_same_rows(tuples(again.drop("bc_rating")), tuples(predicted.drop("bc_rating")))
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
-def test_segments_are_settled_and_explain_half_the_variance(spark, samples, scale):
-    readers = models.reader_behavior_segments(spark, str(samples / scale)).toPandas()
-    entries = pd.read_parquet(samples / scale / "reader_ratings.parquet").query("book_rating >= 0")
+def test_every_awkward_book_gets_a_prediction_unless_nothing_is_rated(spark, awkward_dir):
+    data = Datasets(spark, awkward_dir)
+    predicted = predict_community_rating(data.books, data.community).toPandas()
+    assert len(predicted) == data.books.count()
+    assert predicted.predicted_rating.between(0.5, 5).all()
+
+    untrained = predict_community_rating(data.books, data.community.limit(0)).drop("book_key")
+    assert set(tuples(untrained)) == {("unrated", None, None)}
+
+
+def test_segments_are_settled_and_explain_half_the_variance(spark, folder):
+    readers = models.reader_behavior_segments(spark, folder).toPandas()
+    entries = pd.read_parquet(f"{folder}/reader_ratings.parquet").query("book_rating >= 0")
     explicit = entries.book_rating.where(entries.book_rating > 0).groupby(entries.user_id)
     traits = explicit.agg(["size", "count", "mean"]).query("count >= 5")
     assert_same_rows(

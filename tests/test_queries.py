@@ -6,23 +6,31 @@ import pytest
 
 from quietshelf.cli import available_queries
 from quietshelf.plans import sql
-from tests.support import assert_same_rows, executed_plan, expected, tuples, write_tables
+from tests.support import assert_same_rows, executed_plan, expected, write_tables
 
 QUERIES = available_queries()
 
 # The order of summing can tip this report's two-decimal deviation the other way.
 ROUNDED = {"uk_publisher_performance"}
 
-# Operators that would not survive large data: all pairs, or rows through Python.
+# Operators that would not survive large data: all pairs, or Python called on every row.
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
-DESCENDING_BY = {
-    "master_dataset": "engagement_score",
-    "uk_publisher_performance": "avg_engagement",
-    "publisher_performance": "avg_engagement",
-    "hidden_gems": "bc_rating",
-    "hidden_gems_feed": "community_rating",
-    "age_group_preferences": "avg_rating",
+
+def descending(column):
+    return lambda row: (row[column] is None, -(row[column] or 0))
+
+
+ORDERS = {
+    "master_dataset": descending("engagement_score"),
+    "uk_publisher_performance": descending("avg_engagement"),
+    "publisher_performance": descending("avg_engagement"),
+    "hidden_gems": descending("bc_rating"),
+    "hidden_gems_feed": descending("community_rating"),
+    "age_group_preferences": descending("avg_rating"),
+    "gem_confidence": descending("rating_floor"),
+    "rating_gap_favorites": lambda row: (row.favored_by, -abs(row.rating_difference)),
+    "rating_histogram": lambda row: row.book_rating,
 }
 
 
@@ -38,7 +46,7 @@ def outcomes(request, spark, folders):
 
     def run(tables, name):
         result = QUERIES[name](spark.newSession(), folders[tables])
-        return result.columns, tuples(result), executed_plan(result)
+        return result.columns, result.collect(), executed_plan(result)
 
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
     cases = [(params["tables"], params["name"]) for params in selected]
@@ -59,6 +67,6 @@ def test_query(outcomes, folders, tables, name):
         assert columns == wanted.columns
         assert_same_rows(rows, wanted.fetchall(), 0.0101 if name in ROUNDED else 1e-9)
 
-    if name in DESCENDING_BY:
-        values = [row[columns.index(DESCENDING_BY[name])] for row in rows]
-        assert values == sorted(values, key=lambda value: (value is None, -(value or 0)))
+    if name in ORDERS:
+        places = list(map(ORDERS[name], rows))
+        assert places == sorted(places)
