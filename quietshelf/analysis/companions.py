@@ -34,9 +34,10 @@ def _fans(master: DataFrame, ratings: DataFrame, keen_pairs: int) -> DataFrame:
         require_key(ratings, "user_id")
         .where(F.col("book_rating") >= rules.FAN_RATING)
         .select("user_id", F.col("isbn_clean").alias("isbn"))
+        .distinct()
     )
     fans = lookup(likes, books.select("isbn", is_hidden_gem().alias("is_gem")), "isbn")
-    fans = materialize(fans.distinct(), "fans")
+    fans = materialize(fans, "fans")
 
     pair_count = F.count_if("is_gem").cast("double") * F.count_if(~F.col("is_gem"))
     readers = fans.groupBy("user_id").agg(pair_count.alias("pairs"))

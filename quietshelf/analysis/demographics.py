@@ -71,9 +71,9 @@ def demographic_correlation(ratings: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def genre_age_preferences(ratings: DataFrame, users: DataFrame, genres: DataFrame) -> DataFrame:
+def genre_age_preferences(raw_ratings: DataFrame, users: DataFrame, genres: DataFrame) -> DataFrame:
     """Ratings per genre and age group. A ``lift`` above 1 marks a genre that the group favours."""
-    by_book = book_totals(with_reader_trait(ratings, users, "age_group"), "age_group")
+    by_book = book_totals(with_reader_trait(raw_ratings, users, "age_group"), "age_group")
     cells = add_totals(lookup(genres, by_book, "isbn"), "genre", "age_group")
     cells = materialize(cells, "genre-cells")
 
@@ -98,7 +98,7 @@ def genre_age_preferences(ratings: DataFrame, users: DataFrame, genres: DataFram
     return min_support(lifted, "rating_count", rules.MIN_GROUP_VOTES)
 
 
-def uk_reader_gap(ratings: DataFrame, users: DataFrame, books: DataFrame) -> DataFrame:
+def uk_reader_gap(raw_ratings: DataFrame, users: DataFrame, books: DataFrame) -> DataFrame:
     """How UK readers and all others rate each ISBN that enough of both have rated."""
     copies = F.col("copies")
     sides = {"uk": F.col("is_uk"), "other": ~F.col("is_uk")}
@@ -106,7 +106,7 @@ def uk_reader_gap(ratings: DataFrame, users: DataFrame, books: DataFrame) -> Dat
     points = copies * F.col("book_rating")
     sums = {side: F.sum(F.when(test, points)) for side, test in sides.items()}
     rated = (
-        with_reader_trait(ratings, users, "is_uk")
+        with_reader_trait(raw_ratings, users, "is_uk")
         .groupBy(F.col("isbn_clean").alias("isbn"))
         .agg(
             *(counts[side].alias(f"{side}_count") for side in sides),

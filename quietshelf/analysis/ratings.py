@@ -8,11 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quietshelf import rules, schemas
-from quietshelf.cleaning.community import logged_books
+from quietshelf.cleaning.community import clean_ratings, explicit_ratings, logged_books
 from quietshelf.functions.control import computed_once
 from quietshelf.functions.isbn import edition_key
 from quietshelf.functions.scores import rescale_rating
-from quietshelf.operators.joins import lookup
+from quietshelf.operators.joins import salted_lookup
 from quietshelf.operators.shaping import min_support, require_key
 
 
@@ -106,13 +106,15 @@ def reader_trait(users: DataFrame, trait: str) -> DataFrame:
     return readers.groupBy("user_id", trait).agg(F.count("*").alias("copies"))
 
 
-def with_reader_trait(ratings: DataFrame, users: DataFrame, trait: str) -> DataFrame:
-    """The ratings of known readers with one trait of theirs.
+def with_reader_trait(raw_ratings: DataFrame, users: DataFrame, trait: str) -> DataFrame:
+    """The clean ratings of known readers with one trait of theirs.
 
     A reader who is listed many times weighs that much through ``copies``, without the join
     multiplying their ratings.
     """
-    return lookup(ratings, reader_trait(users, trait), "user_id")
+    # ISBNs are cleaned after the join, so that the search for hot readers need not read them.
+    joined = salted_lookup(explicit_ratings(raw_ratings), reader_trait(users, trait), "user_id")
+    return clean_ratings(joined)
 
 
 def summarize_age_groups(totals: DataFrame, min_count: int = rules.MIN_GROUP_VOTES) -> DataFrame:

@@ -8,7 +8,7 @@ from quietshelf.functions.books import book_key, canonical_publisher, is_uk_publ
 from quietshelf.functions.control import computed_once
 from quietshelf.functions.isbn import preferred_isbn
 from quietshelf.functions.numbers import null_outside, to_count, to_number
-from quietshelf.operators.joins import lookup
+from quietshelf.operators.joins import salted_lookup
 from quietshelf.operators.ranking import dedup_first
 from quietshelf.operators.shaping import add_absent_columns, conform_columns
 
@@ -73,14 +73,16 @@ def clean_books(raw: DataFrame) -> DataFrame:
 
 def rejected_records(raw: DataFrame) -> DataFrame:
     """Each record that cleaning removes, with the reason and the record kept in its place."""
-    records = screen_records(raw)
+    records = screen_records(raw).select(
+        "source_order", "book_key", "reason", "title", "average_rating"
+    )
     kept = (
         records.where(F.isnull("reason"))
         .groupBy("book_key")
         .agg(F.min("source_order").alias("kept_source_order"))
     )
     return (
-        lookup(records, kept, "book_key", "left")
+        salted_lookup(records, kept, "book_key", "left")
         .where(~F.col("source_order").eqNullSafe(F.col("kept_source_order")))
         .withColumn("reason", F.coalesce("reason", F.lit(DUPLICATE)))
         .select(

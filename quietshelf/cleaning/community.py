@@ -56,13 +56,14 @@ def clean_users(raw: DataFrame) -> DataFrame:
     )
 
 
-def enrich_ratings(ratings: DataFrame, users: DataFrame) -> DataFrame:
-    """Add the reader's details to each rating, once per record of that reader.
+def enrich_ratings(raw_ratings: DataFrame, users: DataFrame) -> DataFrame:
+    """The clean ratings with their reader's details, once per record of that reader.
 
     A rating by an unknown reader stays, with nulls.
     """
     details = users.select("user_id", "age_group", "country", "is_uk")
-    return left_join_all(ratings, details, "user_id")
+    joined = left_join_all(explicit_ratings(raw_ratings), details, "user_id")
+    return clean_ratings(joined).select(schemas.ENRICHED_RATINGS.names)
 
 
 def repair_encoding(raw_books: DataFrame) -> DataFrame:

@@ -62,14 +62,13 @@ def save_clean_community(inputs: Inputs, workspace: Workspace) -> dict[str, int]
     raw_books = inputs.read("community_books")
     raw_ratings = _with_user_id(inputs, "reader_ratings")
     users = community.clean_users(_with_user_id(inputs, "readers"))
-    ratings = community.clean_ratings(raw_ratings)
 
-    votes = materialize(vote_counts(ratings), "votes")
+    votes = materialize(vote_counts(community.clean_ratings(raw_ratings)), "votes")
     saved = workspace.save(
         {
             outputs.COMMUNITY_RATINGS: summarize_votes(votes),
             outputs.READERS: users,
-            outputs.ENRICHED_RATINGS: community.enrich_ratings(ratings, users),
+            outputs.ENRICHED_RATINGS: community.enrich_ratings(raw_ratings, users),
         }
     )
     # Reading the saved rows spares a second join of ratings and readers.

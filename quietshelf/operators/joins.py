@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quietshelf.storage.scratch import materialize
@@ -11,6 +11,10 @@ TILE_ROWS = 1000
 # More bands than this would only add copies of the other side, not tasks to share the work.
 _MOST_BANDS = 100_000
 
+# The share of rows in which hot keys are sought, and the share of those that makes a key hot.
+_SAMPLE_SHARE = 0.01
+_HOT_ONE_IN = 500
+
 
 def _detach(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Leave the keys' values as they are, but hide that the rows are partitioned by them."""
@@ -32,13 +36,47 @@ def lookup(
     return _detach(facts.join(_detach(table, keys), keys, how), keys)
 
 
+def _task_count(spark: SparkSession) -> int:
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def _will_be_broadcast(table: DataFrame) -> bool:
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _hot_keys(facts: DataFrame, key: str) -> list:
+    """The keys that hold at least one in ``_HOT_ONE_IN`` of a sample; there cannot be more."""
+    counts = facts.select(key).sample(_SAMPLE_SHARE, seed=0).rollup(key).count()
+    # The rollup's grand total comes first.
+    leaders = counts.orderBy(F.desc("count")).take(_HOT_ONE_IN + 1)
+    return [value for value, count in leaders[1:] if count * _HOT_ONE_IN >= leaders[0]["count"]]
+
+
+def salted_lookup(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A ``lookup`` for raw rows, among which a hot key may be countless copies of one row.
+
+    Copies compress to almost nothing, so adaptive execution, which goes by shuffled bytes, takes
+    them for a light partition. Unless the table is small enough to broadcast, this finds the hot
+    keys in a sample and deals their rows, and those with a null key, over all tasks.
+    """
+    if _will_be_broadcast(table):
+        return facts.join(table, key, how)
+
+    salts = _task_count(facts.sparkSession)
+    is_hot = F.col(key).isin(_hot_keys(facts, key))
+    # Unlike a random number, this comes out the same when a lost task is run again.
+    salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), F.lit(salts))
+    dealt = facts.withColumn("_salt", F.when(is_hot | F.isnull(key), salt).otherwise(0))
+    every_salt = F.sequence(F.lit(0).cast("long"), F.when(is_hot, salts - 1).otherwise(0))
+    copied = table.withColumn("_salt", F.explode(every_salt))
+    return lookup(dealt, copied, [key, "_salt"], how).drop("_salt")
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Use all tasks, evenly or by the keys, for work so heavy per byte that Spark would not."""
-    spark = rows.sparkSession
-    tasks = max(
-        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
-    )
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(_task_count(rows.sparkSession), *keys)
 
 
 def tiled_join(
@@ -84,12 +122,12 @@ def left_join_all(
     """Left join in which a key may be hot in the table too, not only among the facts.
 
     Adaptive execution never splits the right side of a left join, so the keys that crowd the
-    table take a tiled join and all others a ``lookup``.
+    table take a tiled join and all others a ``salted_lookup``.
     """
     sizes = table.where(F.isnotnull(key)).groupBy(key).count()
     crowded = materialize(sizes.where(F.col("count") > tile_rows).select(key), "crowded-keys")
     if crowded.isEmpty():
-        return lookup(facts, table, key, "left")
+        return salted_lookup(facts, table, key, "left")
 
     def told_apart(rows: DataFrame, number: str) -> DataFrame:
         copies = lookup(rows, crowded, key, "semi")
@@ -97,4 +135,4 @@ def left_join_all(
 
     usual = [lookup(rows, crowded, key, "anti") for rows in (facts, table)]
     tiled = tiled_join(told_apart(facts, "_fact"), told_apart(table, "_entry"), [key], tile_rows)
-    return lookup(*usual, key, "left").unionByName(tiled.drop("_fact", "_entry"))
+    return salted_lookup(*usual, key, "left").unionByName(tiled.drop("_fact", "_entry"))

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quietshelf import schemas
 from quietshelf.analysis import master, ratings
 from quietshelf.cleaning import catalog, community
 from quietshelf.plans.datasets import Datasets
@@ -42,7 +41,7 @@ def clean_readers(spark: SparkSession, data_dir: str) -> DataFrame:
 def enriched_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean ratings with their reader's age group, country and UK flag."""
     data = Datasets(spark, data_dir)
-    return community.enrich_ratings(data.ratings, data.users).select(schemas.ENRICHED_RATINGS.names)
+    return community.enrich_ratings(data.raw_ratings, data.users)
 
 
 def community_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,24 +21,34 @@ class Datasets(Inputs):
         """A source with all its declared columns, null where it lacks one."""
         return add_absent_columns(self.read(name), schemas.SOURCES[name])
 
+    @cached_property
+    def raw_ratings(self) -> DataFrame:
+        """The whole rating log, implicit and invalid entries included."""
+        return self.raw("reader_ratings")
+
     @cached_property
     def books(self) -> DataFrame:
+        """The cleaned catalog: one row per book key."""
         return catalog.clean_books(self.read("catalog_books"))
 
     @cached_property
     def community_books(self) -> DataFrame:
+        """The community's book records with a usable ISBN."""
         return community.clean_community_books(self.raw("community_books"))
 
     @cached_property
     def ratings(self) -> DataFrame:
-        return community.clean_ratings(self.raw("reader_ratings"))
+        """The explicit ratings with a usable ISBN."""
+        return community.clean_ratings(self.raw_ratings)
 
     @cached_property
     def users(self) -> DataFrame:
+        """The cleaned reader records; a reader may have several."""
         return community.clean_users(self.raw("readers"))
 
     @cached_property
     def genres(self) -> DataFrame:
+        """One row per ISBN and genre."""
         return clean_genres(self.raw("book_genres"))
 
     @cached_property
@@ -48,15 +58,18 @@ class Datasets(Inputs):
 
     @cached_property
     def demographics(self) -> DataFrame:
-        enriched = ratings.with_reader_trait(self.ratings, self.users, "age_group")
+        """Mean and count per ISBN and age group."""
+        enriched = ratings.with_reader_trait(self.raw_ratings, self.users, "age_group")
         return ratings.demographic_ratings(enriched)
 
     @cached_property
     def master(self) -> DataFrame:
+        """The master dataset, unsorted."""
         return master_dataset(self.books, self.community)
 
     @cached_property
     def extract(self) -> DataFrame:
+        """The dashboard extract."""
         return bi_extract(self.master)
 
     @cached_property

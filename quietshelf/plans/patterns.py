@@ -38,25 +38,25 @@ def demographic_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def genre_age_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which genres each age group reads more than others do, and how it rates them."""
     data = Datasets(spark, data_dir)
-    return demographics.genre_age_preferences(data.ratings, data.users, data.genres)
+    return demographics.genre_age_preferences(data.raw_ratings, data.users, data.genres)
 
 
 def uk_reader_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How UK readers and other readers rate each book."""
     data = Datasets(spark, data_dir)
-    return demographics.uk_reader_gap(data.ratings, data.users, data.books)
+    return demographics.uk_reader_gap(data.raw_ratings, data.users, data.books)
 
 
 def reader_behavior_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much and how generously each age group rates, inside and outside the UK."""
     data = Datasets(spark, data_dir)
-    return demographics.reader_behavior_by_group(data.raw("reader_ratings"), data.users)
+    return demographics.reader_behavior_by_group(data.raw_ratings, data.users)
 
 
 def approx_publisher_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different readers each publisher reaches, within five percent."""
     data = Datasets(spark, data_dir)
-    return estimates.publisher_reach(data.books, data.raw("reader_ratings"))
+    return estimates.publisher_reach(data.books, data.raw_ratings)
 
 
 def approx_most_rated_books(spark: SparkSession, data_dir: str) -> DataFrame:

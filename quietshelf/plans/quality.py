@@ -35,7 +35,7 @@ def source_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw ratings per value, split into explicit, implicit and invalid feedback."""
-    return profiling.rating_histogram(Datasets(spark, data_dir).raw("reader_ratings"))
+    return profiling.rating_histogram(Datasets(spark, data_dir).raw_ratings)
 
 
 def label_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +58,8 @@ def catalog_cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def constraint_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Violations of the cleaning rules, the tables' keys and their required fields."""
     data = Datasets(spark, data_dir)
-    return audits.constraint_report(data.read("catalog_books"), data.ratings, data.raw("readers"))
+    raw_catalog = data.read("catalog_books")
+    return audits.constraint_report(raw_catalog, data.raw_ratings, data.raw("readers"))
 
 
 def isbn_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,4 +79,6 @@ def isbn_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many ratings reach the catalog, the community's book list and a known reader."""
     data = Datasets(spark, data_dir)
-    return audits.rating_link_coverage(data.ratings, data.books, data.community_books, data.users)
+    return audits.rating_link_coverage(
+        data.raw_ratings, data.books, data.community_books, data.users
+    )

@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 from quietshelf import rules
 from quietshelf.analysis.ratings import book_totals, with_reader_trait
 from quietshelf.cleaning import catalog
-from quietshelf.cleaning.community import clean_users, with_clean_isbn
+from quietshelf.cleaning.community import (
+    clean_ratings,
+    clean_users,
+    explicit_ratings,
+    with_clean_isbn,
+)
 from quietshelf.functions.control import computed_once
 from quietshelf.functions.isbn import isbn_class, isbn_digits
 from quietshelf.functions.numbers import null_outside, to_number
-from quietshelf.operators.joins import lookup
+from quietshelf.operators.joins import salted_lookup
 from quietshelf.operators.shaping import require_key, stack
 from quietshelf.quality.profiling import coverage_counts
 
@@ -82,10 +87,11 @@ def check_constraints(rows: DataFrame, checks: Mapping[str, Check]) -> DataFrame
 
 
 def constraint_report(
-    raw_catalog: DataFrame, ratings: DataFrame, raw_readers: DataFrame
+    raw_catalog: DataFrame, raw_ratings: DataFrame, raw_readers: DataFrame
 ) -> DataFrame:
     """Violations of the cleaning rules, and of the published tables' keys and required fields."""
-    segments = with_reader_trait(ratings, clean_users(raw_readers), "age_group")
+    ratings = clean_ratings(raw_ratings)
+    segments = with_reader_trait(raw_ratings, clean_users(raw_readers), "age_group")
     votes = F.col("rating_count")
     record_checks = {
         "isbn_format": each_row(F.isnotnull("isbn")),
@@ -134,17 +140,19 @@ def isbn_format_audit(columns: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def rating_link_coverage(
-    ratings: DataFrame, books: DataFrame, community_books: DataFrame, readers: DataFrame
+    raw_ratings: DataFrame, books: DataFrame, community_books: DataFrame, readers: DataFrame
 ) -> DataFrame:
-    """Ratings by whether the catalog, the community's book list and the readers know them."""
+    """Clean ratings by whether the catalog, the community's book list and the readers know them."""
 
     def marks(rows: DataFrame, column: str, key: str, flag: str) -> DataFrame:
         keys = require_key(rows, column).select(F.col(column).alias(key))
         return keys.distinct().withColumn(flag, F.lit(True))
 
     flags = ["in_catalog", "in_community_books", "known_reader"]
+    known_readers = marks(readers, "user_id", "user_id", "known_reader")
     return (
-        lookup(ratings, marks(readers, "user_id", "user_id", "known_reader"), "user_id", "left")
+        salted_lookup(explicit_ratings(raw_ratings), known_readers, "user_id", "left")
+        .transform(clean_ratings)
         .transform(book_totals, "known_reader")
         .join(marks(books, "book_key", "isbn", "in_catalog"), "isbn", "left")
         .join(marks(community_books, "isbn_clean", "isbn", "in_community_books"), "isbn", "left")

@@ -8,7 +8,7 @@ from quietshelf import schemas
 from quietshelf.analysis.ratings import book_totals, reader_trait, summarize_age_groups
 from quietshelf.cleaning.community import with_clean_isbn
 from quietshelf.functions.times import MICROS_PER_DAY, utc_date
-from quietshelf.operators.joins import lookup
+from quietshelf.operators.joins import salted_lookup
 from quietshelf.operators.shaping import require_key
 from quietshelf.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, declare
 from quietshelf.storage import filesystem
@@ -111,7 +111,7 @@ class DemographicRatings(UpsertJob):
         return rating_events(feed, "user_id")
 
     def _store(self, changes: DataFrame, version: int) -> None:
-        enriched = lookup(self._joinable(changes), self._age_groups, "user_id")
+        enriched = salted_lookup(self._joinable(changes), self._age_groups, "user_id")
         self.table.add(book_totals(enriched, "age_group"), version)
 
     def result(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quietshelf.cleaning.community import clean_ratings
 from quietshelf.operators import components
-from quietshelf.operators.joins import left_join_all, lookup, tiled_join
+from quietshelf.operators.joins import left_join_all, lookup, salted_lookup, tiled_join
 from quietshelf.operators.ranking import dedup_first, running_total, top_k_per_group
 from quietshelf.plans import core
 from quietshelf.plans.datasets import Datasets
@@ -38,6 +38,17 @@ def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(cluster_like, how,
     assert_same_rows(tuples(split), tuples(plain))
 
 
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_salted_lookup_deals_out_copies_even_without_adaptive_execution(cluster_like, hot_key):
+    cluster_like.conf.set("spark.sql.adaptive.enabled", "false")
+    cluster_like.conf.set("spark.sql.shuffle.partitions", "24")
+    facts = hot_facts(cluster_like, hot_key).drop("x")
+    table = frame(cluster_like, "key long, tag string", [(0, "a"), (0, "b"), (1, "c"), (None, "d")])
+    rows = tuples(salted_lookup(facts, table, "key", "left").select("*", F.spark_partition_id()))
+    assert Counter(row[:2] for row in rows) == Counter(tuples(facts.join(table, "key", "left")))
+    assert max(Counter(row[2] for row in rows).values()) < len(rows) / 4
+
+
 def test_tiled_join_spreads_a_crowded_key_and_loses_no_pair(spark):
     left = spark.range(400).select(F.greatest("id", F.lit(299)), "id").toDF("key", "a")
     right = left.withColumnRenamed("a", "b").where("b <> 350")
