@@ -2,13 +2,16 @@ WITH keys AS {{catalog_book_keys}}
 SELECT 'isbn_format' AS check_name, count(*) AS checked, count(*) - count(isbn) AS violations
 FROM keys
 UNION ALL
-SELECT 'rating_range', count(*), count(*) FILTER (({{number average_rating}} BETWEEN 0 AND 5) IS NOT TRUE)
+SELECT 'rating_range', count(*),
+    count(*) FILTER (({{number average_rating}} BETWEEN 0 AND 5) IS NOT TRUE)
 FROM catalog_books WHERE average_rating IS NOT NULL
 UNION ALL
-SELECT 'page_range', count(*), count(*) FILTER (({{number num_pages}} BETWEEN 10 AND 2000) IS NOT TRUE)
+SELECT 'page_range', count(*),
+    count(*) FILTER (({{number num_pages}} BETWEEN 10 AND 2000) IS NOT TRUE)
 FROM catalog_books WHERE num_pages IS NOT NULL
 UNION ALL
-SELECT 'age_range', count(*), count(*) FILTER (({{number age}} BETWEEN 10 AND 100) IS NOT TRUE)
+SELECT 'age_range', count(*),
+    count(*) FILTER (({{number age}} BETWEEN 10 AND 100) IS NOT TRUE)
 FROM readers WHERE age IS NOT NULL
 UNION ALL
 SELECT 'book_key_unique', count(book_key), count(book_key) - count(DISTINCT book_key) FROM keys

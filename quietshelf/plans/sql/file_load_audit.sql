@@ -4,7 +4,8 @@ WITH kinds (file_kind, wanted, required) AS (
             'title', 'authors', 'average_rating', 'isbn', 'isbn13', 'language_code', 'num_pages',
             'ratings_count', 'publication_date', 'publisher'
         ], []),
-        ('community_books', ['ISBN', 'Book-Title', 'Book-Author', 'Year-Of-Publication', 'Publisher'],
+        ('community_books',
+            ['ISBN', 'Book-Title', 'Book-Author', 'Year-Of-Publication', 'Publisher'],
             ['ISBN']),
         ('ratings', ['User-ID', 'ISBN', 'Book-Rating'], ['ISBN', 'Book-Rating']),
         ('readers', ['User-ID', 'Location', 'Age'], [])
@@ -22,7 +23,8 @@ SELECT file_kind, file_name, data_lines,
     if(list_has_all(names, required), data_lines - long_lines, 0) AS loaded_lines,
     long_lines, short_lines,
     coalesce(
-        array_to_string(list_sort([name FOR name IN wanted IF NOT list_contains(names, name)]), ','), ''
+        array_to_string(list_sort([name FOR name IN wanted IF NOT list_contains(names, name)]), ','),
+        ''
     ) AS absent_columns,
     NOT list_has_all(names, required) AS refused
 FROM files

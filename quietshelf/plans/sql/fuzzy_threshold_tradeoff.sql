@@ -3,7 +3,8 @@ WITH tied_for_best AS (
     FROM {{title_pairs}}
     QUALIFY rank() OVER (PARTITION BY book_key ORDER BY edits / longer) = 1
 ), best AS (
-    SELECT *, own_edition IN (SELECT {{edition isbn_clean}} FROM {{clean_community_books}}) AS listed
+    SELECT *,
+        own_edition IN (SELECT {{edition isbn_clean}} FROM {{clean_community_books}}) AS listed
     FROM tied_for_best
 )
 SELECT threshold_percent,

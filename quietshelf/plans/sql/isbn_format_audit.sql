@@ -13,7 +13,8 @@ SELECT source_column,
         WHEN value IS NULL THEN 'missing'
         WHEN normal IS NULL THEN 'bad_length'
         WHEN regexp_full_match(normal, '[0-9]{9}[0-9X]') THEN if(
-            list_sum([digits[i] * (11 - i) FOR i IN range(1, 11)]) % 11 = 0, 'isbn10', 'bad_check_digit'
+            list_sum([digits[i] * (11 - i) FOR i IN range(1, 11)]) % 11 = 0,
+            'isbn10', 'bad_check_digit'
         )
         WHEN regexp_full_match(normal, '[0-9]{13}') THEN if(
             list_sum([digits[i] * if(i % 2 = 1, 1, 3) FOR i IN range(1, 14)]) % 10 = 0,

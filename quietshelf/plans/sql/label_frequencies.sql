@@ -1,5 +1,6 @@
 SELECT *,
-    row_number() OVER (PARTITION BY column_name ORDER BY row_count DESC, label)::INTEGER AS label_rank
+    row_number() OVER (PARTITION BY column_name ORDER BY row_count DESC, label)::INTEGER
+        AS label_rank
 FROM (
     SELECT 'age_group' AS column_name, age_group AS label, count(*) AS row_count
     FROM {{clean_readers}}

@@ -3,7 +3,8 @@ WITH dated AS (
     FROM {{clean_catalog}}
 )
 SELECT
-    CASE WHEN regexp_full_match(publication_date, '[0-9][0-9]?/[0-9][0-9]?/[0-9]{4}') AND parts[3] > 0
+    CASE WHEN regexp_full_match(publication_date, '[0-9][0-9]?/[0-9][0-9]?/[0-9]{4}')
+        AND parts[3] > 0
         THEN year(try(make_date(parts[3], parts[1], parts[2])))::INTEGER
     END AS publication_year,
     count(*) AS book_count, count(c.isbn) AS rated_count, avg(goodreads_rating) AS avg_rating,

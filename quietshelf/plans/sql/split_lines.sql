@@ -4,7 +4,8 @@ WITH decoded AS (
         CASE
             WHEN file_kind = 'catalog' THEN try(decode(line_bytes))
             ELSE array_to_string(
-                [chr(('0x' || pair)::INTEGER) FOR pair IN regexp_extract_all(hex(line_bytes), '..')], ''
+                [chr(('0x' || pair)::INTEGER) FOR pair IN regexp_extract_all(hex(line_bytes), '..')],
+                ''
             )
         END AS line
     FROM file_lines
