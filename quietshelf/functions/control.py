@@ -1,6 +1,6 @@
 """Building blocks for conditional expressions."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,3 +22,11 @@ def computed_once(value: Column) -> Column:
     ``explode`` protects a costly expression. Use it as the whole expression of a ``withColumn``.
     """
     return F.explode(F.array(value))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value evaluated once.
+
+    An expression that is named inside an array function is otherwise evaluated for every element.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

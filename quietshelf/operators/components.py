@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quietshelf.operators.joins import lookup
-from quietshelf.storage.scratch import materialize
+from quietshelf.storage.scratch import materialize, short_lived_tables
 
 # Under an unchanged order the leader of a large group keeps winning, which ends stars quickly.
 _STEPS_PER_ORDER = 3
@@ -32,7 +32,7 @@ def _star_edges(members: DataFrame) -> DataFrame:
         .agg(F.min_by("node", _priority("node", 0)).alias("hub"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    return _edges(lookup(members, hubs, "key"), "node", "hub")
+    return lookup(members, hubs, "key").select("node", "hub")
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
@@ -58,25 +58,32 @@ def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return followed.withColumn(column, F.coalesce("_next", column)).select(rows.columns)
 
 
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node`` and ``leader``, one node of its component, for the nodes that link to another.
+
+    ``links`` has two columns of node numbers.
+    """
+    with short_lived_tables(links.sparkSession) as keep:
+        edges = _edges(links, *links.columns)
+        steps = [_leaders(edges, 0)]
+        while not (edges := _contract(edges, steps[-1])).isEmpty():
+            steps.append(_leaders(edges, len(steps)))
+
+        # From the last step backwards, so that the large early tables are joined once each.
+        leaders = steps.pop()
+        for earlier in reversed(steps):
+            leaders = _follow(earlier, "leader", leaders)
+        return keep(leaders, "components")
+
+
 def cluster_by_keys(records: DataFrame, keys: Column) -> DataFrame:
     """Add ``cluster``, a number shared by exactly the records that chains of keys connect.
 
     ``keys`` is an array of each record's link keys; nulls in it link nothing.
     """
-    # Stored before use, because the generated numbers would differ if they were recomputed.
-    records = materialize(records.withColumn("cluster", F.monotonically_increasing_id()), "nodes")
-    members = records.select(F.col("cluster").alias("node"), F.explode(keys).alias("key"))
-    edges = _star_edges(members.where(F.col("key").isNotNull()))
-
-    steps: list[DataFrame] = []
-    while not edges.isEmpty():
-        steps.append(_leaders(edges, len(steps)))
-        edges = _contract(edges, steps[-1])
-    if not steps:
-        return records
-
-    # From the last step backwards, so that the large early tables are joined once each.
-    leaders = steps.pop()
-    for earlier in reversed(steps):
-        leaders = _follow(earlier, "leader", leaders)
-    return materialize(_follow(records, "cluster", leaders), "clusters")
+    with short_lived_tables(records.sparkSession) as keep:
+        # Stored before use, because the generated numbers would differ if they were recomputed.
+        nodes = materialize(records.withColumn("cluster", F.monotonically_increasing_id()), "nodes")
+        members = nodes.select(F.col("cluster").alias("node"), F.explode(keys).alias("key"))
+        leaders = connected_components(_star_edges(members.where(F.col("key").isNotNull())))
+        return keep(_follow(nodes, "cluster", leaders), "clusters")

@@ -1,7 +1,7 @@
 """Spark settings that suit these jobs. The library itself works in any session."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
@@ -56,11 +56,16 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 
 @contextmanager
-def streaming_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in settings for stateful queries while one starts; it keeps its own copy of them."""
-    applied = _set_where_unset(spark, _STREAMING_DEFAULTS | _one_machine_defaults(spark))
+def temporary_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply settings within a block, where the session has not chosen otherwise."""
+    applied = _set_where_unset(spark, settings)
     try:
         yield
     finally:
         for key in applied:
             spark.conf.unset(key)
+
+
+def streaming_defaults(spark: SparkSession) -> AbstractContextManager[None]:
+    """Fill in settings for stateful queries while one starts; it keeps its own copy of them."""
+    return temporary_defaults(spark, _STREAMING_DEFAULTS | _one_machine_defaults(spark))

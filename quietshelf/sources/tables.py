@@ -18,12 +18,14 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the source tables in ``schemas.SOURCES``."""
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, schema: StructType | str | None = None
+) -> DataFrame:
+    """A source table; without ``schema``, one of those in ``schemas.SOURCES``."""
     path = table_path(data_dir, name)
     if not filesystem.exists(spark, path):
         raise MissingDataError(f"source '{name}' not found at {path}")
-    return spark.read.schema(schemas.SOURCES[name]).parquet(filesystem.literal(path))
+    return spark.read.schema(schema or schemas.SOURCES[name]).parquet(filesystem.literal(path))
 
 
 def stored_columns(spark: SparkSession, data_dir: str, name: str) -> list[str]:

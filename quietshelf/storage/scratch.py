@@ -1,7 +1,7 @@
 """Working storage in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -30,29 +30,46 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/quietshelf-{label}-{uuid4().hex}"
 
 
+def _make_folder(spark: SparkSession, label: str, owner: list[str]) -> str:
+    folder = new_folder(spark, label)
+    filesystem.make_temporary_folder(spark, folder)
+    owner.append(folder)
+    return folder
+
+
+def working_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder on shared storage that lasts as long as a working table."""
+    return _make_folder(spark, label, _short_lived.get([]))
+
+
+def _store(rows: DataFrame, label: str, spark: SparkSession, owner: list[str]) -> DataFrame:
+    folder = _make_folder(spark, label, owner)
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(filesystem.literal(folder))
+
+
 def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
     """Compute rows once into a working table and return that table.
 
     This cuts the lineage, so a lost executor costs one step and not the whole job. Unlike a cache,
     the table also has a measured size, from which Spark decides whether it may be broadcast.
-    It lasts until the application ends, and is opened in the session ``spark`` if one is given.
+    It lasts until the enclosing ``short_lived_tables`` or else the application ends, and is opened
+    in the session ``spark`` if one is given.
     """
-    spark = spark or rows.sparkSession
-    folder = new_folder(spark, label)
-    filesystem.make_temporary_folder(spark, folder)
-    _short_lived.get([]).append(folder)
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(filesystem.literal(folder))
+    return _store(rows, label, spark or rows.sparkSession, _short_lived.get([]))
 
 
 @contextmanager
-def short_lived_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove the working tables made within a block, so that endless jobs do not pile them up."""
-    folders: list[str] = []
-    outer = _short_lived.set(folders)
+def short_lived_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove the working tables made within a block, so that jobs do not pile them up.
+
+    Yields ``keep``, a ``materialize`` for the results that must outlive the block.
+    """
+    outer, folders = _short_lived.get([]), []
+    token = _short_lived.set(folders)
     try:
-        yield
+        yield lambda rows, label: _store(rows, label, spark, outer)
     finally:
-        _short_lived.reset(outer)
+        _short_lived.reset(token)
         for folder in folders:
             filesystem.release_temporary_folder(spark, folder)
