@@ -36,7 +36,8 @@ def lookup(
     return _detach(facts.join(_detach(table, keys), keys, how), keys)
 
 
-def _task_count(spark: SparkSession) -> int:
+def task_count(spark: SparkSession) -> int:
+    """How many tasks a shuffle needs to keep the whole cluster busy."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(configured, spark.sparkContext.defaultParallelism)
 
@@ -48,10 +49,10 @@ def _will_be_broadcast(table: DataFrame) -> bool:
 
 def _hot_keys(facts: DataFrame, key: str) -> list:
     """The keys that hold at least one in ``_HOT_ONE_IN`` of a sample; there cannot be more."""
-    counts = facts.select(key).sample(_SAMPLE_SHARE, seed=0).rollup(key).count()
-    # The rollup's grand total comes first.
-    leaders = counts.orderBy(F.desc("count")).take(_HOT_ONE_IN + 1)
-    return [value for value, count in leaders[1:] if count * _HOT_ONE_IN >= leaders[0]["count"]]
+    sample = facts.select(F.col(key).alias("key")).sample(_SAMPLE_SHARE, seed=0)
+    counts = sample.rollup("key").agg(F.count("*").alias("rows"), F.grouping("key").alias("total"))
+    leaders = counts.orderBy(F.desc("total"), F.desc("rows")).take(_HOT_ONE_IN + 1)
+    return [row.key for row in leaders[1:] if row.rows * _HOT_ONE_IN >= leaders[0].rows]
 
 
 def salted_lookup(facts: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -64,7 +65,7 @@ def salted_lookup(facts: DataFrame, table: DataFrame, key: str, how: str = "inne
     if _will_be_broadcast(table):
         return facts.join(table, key, how)
 
-    salts = _task_count(facts.sparkSession)
+    salts = task_count(facts.sparkSession)
     is_hot = F.col(key).isin(_hot_keys(facts, key))
     # Unlike a random number, this comes out the same when a lost task is run again.
     salt = F.pmod(F.xxhash64(*facts.columns, F.spark_partition_id()), F.lit(salts))
@@ -76,7 +77,7 @@ def salted_lookup(facts: DataFrame, table: DataFrame, key: str, how: str = "inne
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Use all tasks, evenly or by the keys, for work so heavy per byte that Spark would not."""
-    return rows.repartition(_task_count(rows.sparkSession), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def tiled_join(
