@@ -38,7 +38,8 @@ def _one_machine_defaults(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
 
 
-def _set_where_unset(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+def set_where_unset(spark: SparkSession, settings: dict[str, str]) -> list[str]:
+    """Apply the settings for which the session has no value of its own, and return their keys."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])
@@ -51,14 +52,14 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     for key, value in DEFAULTS.items():
         conf.setIfMissing(key, value)
     spark = SparkSession.builder.config(conf=conf).getOrCreate()
-    _set_where_unset(spark, _one_machine_defaults(spark))
+    set_where_unset(spark, _one_machine_defaults(spark))
     return spark
 
 
 @contextmanager
 def temporary_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply settings within a block, where the session has not chosen otherwise."""
-    applied = _set_where_unset(spark, settings)
+    applied = set_where_unset(spark, settings)
     try:
         yield
     finally:
