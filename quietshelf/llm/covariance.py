@@ -12,7 +12,6 @@ from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import combinations_with_replacement
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,70 +45,71 @@ def _pairs(size: int) -> list[tuple[int, int]]:
 
 def squared_distance(size: int) -> Column:
     """The squared Mahalanobis distance of ``point`` from ``centre`` under ``precision``."""
-    offsets = [F.col("point")[i] - F.col("centre")[i] for i in range(size)]
-    precision = F.col("precision")
+    offsets = [f"(point[{i}] - centre[{i}])" for i in range(size)]
     terms = (
-        (1 + (i != j)) * precision[i * size + j] * offsets[i] * offsets[j] for i, j in _pairs(size)
+        f"{1 + (i != j)} * precision[{i * size + j}] * {offsets[i]} * {offsets[j]}"
+        for i, j in _pairs(size)
     )
-    return F.abs(reduce(add, terms))
+    return F.abs(F.expr(" + ".join(terms)))
 
 
-def _moments(size: int) -> dict[str, Column]:
-    point = F.col("point")
-    sums = {f"sum_{i}": point[i] for i in range(size)}
-    products = {f"product_{i}_{j}": point[i] * point[j] for i, j in _pairs(size)}
-    return {"points": F.lit(1.0)} | sums | products
+def _moments(size: int) -> dict[str, str]:
+    """What each point adds to the sums from which a mean and a covariance follow."""
+    sums = {f"sum_{i}": f"point[{i}]" for i in range(size)}
+    products = {f"product_{i}_{j}": f"point[{i}] * point[{j}]" for i, j in _pairs(size)}
+    return {"points": "1d"} | sums | products
 
 
-def _inverted(matrix: Column, size: int) -> Column:
-    """``precision`` and ``log_det`` of a flat positive definite matrix, by Gauss-Jordan steps."""
-
-    def eliminate(state: Column, k: Column) -> Column:
-        cells = state["precision"]
-        pivot = cells[k * size + k]
-
-        def updated(value: Column, place: Column) -> Column:
-            i, j = F.floor(place / size), place % size
-            return (
-                F.when((i == k) & (j == k), 1 / pivot)
-                .when(i == k, value / pivot)
-                .when(j == k, -value / pivot)
-                .otherwise(value - cells[i * size + k] * cells[k * size + j] / pivot)
-            )
+def _totals(terms: dict[str, str]) -> list[Column]:
+    return [F.expr(f"sum({term}) AS {name}") for name, term in terms.items()]
 
-        log_det = state["log_det"] + F.log(pivot)
-        return F.struct(F.transform(cells, updated).alias("precision"), log_det.alias("log_det"))
 
-    start = F.struct(matrix.alias("precision"), F.lit(0.0).alias("log_det"))
-    return F.aggregate(F.lit(list(range(size))), start, eliminate)
+def _inverted(matrix: str, size: int) -> Column:
+    """``precision`` and ``log_det`` of a flat positive definite matrix, by Gauss-Jordan steps."""
+    row, column, pivot = f"(place DIV {size})", f"(place % {size})", f"m.precision[k * {size} + k]"
+    across = f"m.precision[{row} * {size} + k] * m.precision[k * {size} + {column}]"
+    return F.expr(f"""
+        inline(array(aggregate(
+            sequence(0, {size - 1}),
+            struct({matrix} AS precision, 0d AS log_det),
+            (m, k) -> struct(
+                transform(m.precision, (cell, place) -> CASE
+                    WHEN {row} = k AND {column} = k THEN 1 / {pivot}
+                    WHEN {row} = k THEN cell / {pivot}
+                    WHEN {column} = k THEN -cell / {pivot}
+                    ELSE cell - {across} / {pivot}
+                END) AS precision,
+                m.log_det + ln({pivot}) AS log_det
+            )
+        )))
+    """)
 
 
 def _estimate(floors: Sequence[float], inflation: float) -> list[Column]:
-    """``centre``, ``precision`` and ``log_det`` from the columns of ``_moments``."""
+    """``centre``, ``precision`` and ``log_det`` from the totals of ``_moments``."""
     size = len(floors)
-    centre = [F.col(f"sum_{i}") / F.col("points") for i in range(size)]
+    centre = [f"(sum_{i} / points)" for i in range(size)]
 
-    def scatter(i: int, j: int) -> Column:
-        product = F.col(f"product_{min(i, j)}_{max(i, j)}") / F.col("points")
-        return inflation * (product - centre[i] * centre[j]) + (i == j) * floors[i] ** 2
+    def scatter(i: int, j: int) -> str:
+        covariance = f"product_{min(i, j)}_{max(i, j)} / points - {centre[i]} * {centre[j]}"
+        return f"{inflation}d * ({covariance}) + {(i == j) * floors[i] ** 2}d"
 
-    matrix = F.array(*(scatter(i, j) for i in range(size) for j in range(size)))
-    return [F.array(*centre).alias("centre"), F.inline(F.array(_inverted(matrix, size)))]
+    cells = ", ".join(scatter(i, j) for i in range(size) for j in range(size))
+    return [F.expr(f"array({', '.join(centre)}) AS centre"), _inverted(f"array({cells})", size)]
 
 
 def _starts(points: DataFrame, floors: Sequence[float]) -> DataFrame:
     """Two estimates to begin from: the classical one, and a ball around the medians."""
     size = len(floors)
-    sums = [F.sum(term).alias(name) for name, term in _moments(size).items()]
-    medians = F.array(*(F.median(F.round(F.col("point")[i], 2)) for i in range(size)))
-    whole = points.groupBy("cohort").agg(medians.alias("medians"), *sums)
-    ball = F.lit([(i == j) / floors[i] ** 2 for i in range(size) for j in range(size)])
-    both = F.array(
-        F.struct(F.lit(0).alias("start"), "centre", "precision"),
-        F.struct(F.lit(1).alias("start"), F.col("medians").alias("centre"), ball.alias("precision")),
+    # A median holds one counter per distinct value, which rounding keeps few.
+    medians = F.array(*(F.expr(f"median(round(point[{i}], 2))") for i in range(size)))
+    whole = points.groupBy("cohort").agg(medians.alias("medians"), *_totals(_moments(size)))
+    ball = ", ".join(f"{(i == j) / floors[i] ** 2}d" for i in range(size) for j in range(size))
+    return whole.select("cohort", "medians", *_estimate(floors, 1.0)).selectExpr(
+        "cohort",
+        f"stack(2, 0, centre, precision, 1, medians, array({ball})) AS (start, centre, precision)",
+        "double('infinity') AS log_det",
     )
-    classical = whole.select("cohort", "medians", *_estimate(floors, 1.0))
-    return classical.select("cohort", F.inline(both), F.lit(math.inf).alias("log_det"))
 
 
 def _concentration_step(
@@ -118,14 +118,14 @@ def _concentration_step(
     size, moments = len(floors), _moments(len(floors))
     trial = ["cohort", "start", "before"]
     ring = F.floor(_RINGS_PER_DOUBLING * F.log2(1 + squared_distance(size))).alias("ring")
-    ring_sums = [F.sum(term).alias(name) for name, term in moments.items()]
+    ring_sums = _totals(moments)
 
     whole = Window.partitionBy(*trial)
     further_in = F.sum("points").over(whole.orderBy("ring")) - F.col("points")
     room = support * F.sum("points").over(whole) - further_in
     # The ring in which the support runs out counts in part, so tied points are treated alike.
     part = F.least(room / F.col("points"), F.lit(1.0))
-    sums = [F.sum(F.col("part") * F.col(name)).alias(name) for name in moments]
+    sums = _totals({name: f"part * {name}" for name in moments})
     # The nearest points of a normal cloud scatter less than all of it, by a known factor.
     inflation = support / _chi_square_share(chi_square_quantile(support, size), size + 2)
     estimate = _estimate(floors, inflation)
