@@ -21,13 +21,13 @@ from pyspark.sql import functions as F
 
 from quietshelf.errors import MissingDataError
 from quietshelf.llm import arrays
-from quietshelf.llm.frames import text_bytes
+from quietshelf.llm.frames import limit_batches, text_bytes
 
 # The default ranks in the folder TOKENIZER_DIR, and the split pattern that they were made with.
 RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
 _LEAVES_AT_ONCE = 1 << 17
 _NO_MERGE = (1 << 31) - 1
 _POSITION_BITS = 32
@@ -166,6 +166,7 @@ class Tokenizer:
     def __init__(self, spark: SparkSession, tokens: list[bytes], pattern: str = SPLIT_PATTERN):
         if not {bytes([byte]) for byte in range(256)} <= set(tokens):
             raise ValueError("a byte-level vocabulary must hold all 256 single bytes")
+        limit_batches(spark)
         self._tokens = spark.sparkContext.broadcast(tokens)
         self._pattern = pattern
 

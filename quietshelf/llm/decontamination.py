@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quietshelf.llm.arrays import per_row
-from quietshelf.llm.frames import text_bytes, with_fields
+from quietshelf.llm.frames import limit_batches, text_bytes, with_fields
 from quietshelf.storage.scratch import materialize
 
 _WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
@@ -111,6 +111,7 @@ def find_contamination(
     item without an id hits words but is not listed. Repeated items count once, and repeated
     documents each get the same result.
     """
+    limit_batches(docs.sparkSession)
     texts = F.explode(F.array(*map(text_bytes, fields))).alias("text")
     items = benchmark.select(F.col("item_id").cast("string"), texts).distinct()
     size = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1

@@ -6,13 +6,21 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quietshelf.session import temporary_defaults
+from quietshelf.session import set_where_unset, temporary_defaults
 from quietshelf.storage.scratch import short_lived_tables
 
 # Spark otherwise keeps shuffle files, here as large as the corpus, until a garbage collection.
 _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have texts reach Python 4 MB at a time, unless the session has a limit of its own.
+
+    Under Spark's default of 64 MB, a task holds several copies of that outside the JVM's heap.
+    """
+    set_where_unset(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"})
+
+
 def text_bytes(column: str = "text") -> Column:
     """A text's UTF-8 bytes; null gives none."""
     return F.coalesce(F.col(column), F.lit("")).cast("binary")

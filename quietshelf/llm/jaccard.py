@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quietshelf.llm import shingles
-from quietshelf.llm.frames import text_bytes, working_tables
+from quietshelf.llm.frames import limit_batches, text_bytes, working_tables
 from quietshelf.operators.components import connected_components
 from quietshelf.operators.joins import lookup, tiled_join
 from quietshelf.operators.ranking import dedup_first
@@ -213,6 +213,7 @@ def _hub_pairs(prefixes: DataFrame) -> DataFrame:
 def _prepare(
     docs: DataFrame, rule: Similarity, store: Callable[[DataFrame, str], DataFrame]
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    limit_batches(docs.sparkSession)
     texts = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"),
         F.xxhash64(text_bytes()).alias("version"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quietshelf.llm import arrays
 from quietshelf.llm.examples import SampleBound, labelled_texts
-from quietshelf.llm.frames import text_bytes
+from quietshelf.llm.frames import limit_batches, text_bytes
 
 FILTERS = 16
 FILTER_BYTES = 5
@@ -168,4 +168,5 @@ def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
         blocks = arrays.text_blocks(texts, _BLOCK_BYTES)
         return pa.array(np.concatenate([network.predict(texts[k].to_pylist()) for k in blocks]))
 
+    limit_batches(docs.sparkSession)
     return docs.withColumn("quality_score", quality(text_bytes()))

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from quietshelf.llm import abuse_grammar, abuse_lexicon
 from quietshelf.llm.abuse_grammar import Token
 from quietshelf.llm.examples import SampleBound, labelled_texts
-from quietshelf.llm.frames import text_bytes, with_fields
+from quietshelf.llm.frames import limit_batches, text_bytes, with_fields
 from quietshelf.llm.transducers import best_path
 
 THRESHOLD = 0.3
@@ -137,6 +137,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
     Every clause of a text counts, however long either is. A null or empty text has no clauses and
     the score of any harmless text. Only the text matters, so repeated rows score alike.
     """
+    limit_batches(docs.sparkSession)
     return with_fields(docs, _assessment(model))
 
 
@@ -144,4 +145,5 @@ def drop_toxic(
     docs: DataFrame, model: ToxicityModel = ToxicityModel(), threshold: float = THRESHOLD
 ) -> DataFrame:
     """The rows whose toxicity is below the threshold; one exactly at it goes."""
+    limit_batches(docs.sparkSession)
     return docs.where(_assessment(model)["toxicity"] < threshold)
