@@ -10,6 +10,7 @@ import logging
 import string
 from collections.abc import Callable
 from datetime import date
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -154,7 +155,7 @@ def _date(order: str) -> Callable[[Column, Feistel], Column]:
         def spelled(halves: Column) -> Column:
             new = F.date_add(F.lit(_FIRST_DAY), (halves[0] * columns + halves[1]).cast("int"))
             units = {"y": F.year(new), "m": F.month(new), "d": F.day(new)}
-            style = F.when(F.length(value) == 10, "%02d").otherwise("%d")
+            style = F.when(F.length(value) >= 10, "%02d").otherwise("%d")
             numerals = F.array(*(F.printf(style, units[unit]) for unit in order))
             return _woven(F.split(value, r"\d+"), numerals)
 
@@ -197,7 +198,7 @@ KINDS = (
         r"|\+1 ?[2-9]\d\d[2-9]\d{6}",
         _north_american_phone,
     ),
-    Kind(r"\+[1-9](?:[ ()-]{0,2}\d){7,14}", _international_phone),
+    Kind(r"\+[1-9](?:[ ()-]{0,2}\d){7,14}(?![./-]\d)", _international_phone),
     Kind(r"\d{4}-\d\d-\d\dT?", _date("ymd")),
     Kind(r"\d\d?/\d\d?/\d{4}", _date("mdy")),
     Kind(r"\d\d?\.\d\d?\.\d{4}", _date("dmy")),
@@ -210,7 +211,11 @@ _CANDIDATE = (
 )
 
 
-def _rewritten(text: Column, cipher: Feistel) -> Column:
+@lru_cache(maxsize=2)
+def _rewritten(key: str, inverse: bool) -> Column:
+    """The new ``text`` and ``n_replaced``. The expression is large, so it is built once per key."""
+    text, cipher = F.col("text"), Feistel(key, inverse)
+
     def pseudonym(value: Column) -> Column:
         return first_match(
             (value.rlike(f"^(?:{kind.pattern})$"), kind.pseudonym(value, cipher)) for kind in KINDS
@@ -237,12 +242,12 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     A null text stays null and an empty one empty. Long texts are searched to the end, in linear
     time. Of overlapping candidates the leftmost counts. Repeated rows are rewritten alike.
     """
-    return with_fields(docs, _rewritten(F.col("text"), Feistel(key)))
+    return with_fields(docs, _rewritten(key, inverse=False))
 
 
 def restore(docs: DataFrame, key: str) -> DataFrame:
     """Undo ``pseudonymize``. A date that had no leading zeros may come back with them."""
-    return with_fields(docs, _rewritten(F.col("text"), Feistel(key, inverse=True)))
+    return with_fields(docs, _rewritten(key, inverse=True))
 
 
 def session_key(spark: SparkSession) -> str:
