@@ -36,7 +36,7 @@ _POSITION_BITS = 32
 def read_ranks(path: str | None = None) -> list[bytes]:
     """The tokens of a ``.tiktoken`` file in order of rank; by default those of ``RANK_FILE``."""
     if path is None and "TOKENIZER_DIR" not in os.environ:
-        raise MissingDataError(f"give a rank file, or set TOKENIZER_DIR to the folder of {RANK_FILE}")
+        raise MissingDataError(f"give a path, or set TOKENIZER_DIR to the folder of {RANK_FILE}")
     lines = Path(path or Path(os.environ["TOKENIZER_DIR"], RANK_FILE)).read_bytes().splitlines()
     tokens = {int(rank): token for token, rank in map(bytes.split, filter(None, lines))}
     return [base64.b64decode(tokens.get(rank, b"")) for rank in range(max(tokens) + 1)]

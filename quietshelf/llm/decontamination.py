@@ -35,7 +35,9 @@ def _spaced(words: list[bytes]) -> str:
     return b" ".join([b"", *words, b""]).decode("latin-1")
 
 
-def build_automaton(items: Iterable[tuple[str | None, bytes]], window: int) -> ahocorasick.Automaton:
+def build_automaton(
+    items: Iterable[tuple[str | None, bytes]], window: int
+) -> ahocorasick.Automaton:
     """Map every window of the items' texts to its number of words and the ids that hold it."""
     holders = defaultdict(set)
     for item_id, text in items:

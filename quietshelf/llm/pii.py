@@ -71,8 +71,8 @@ def _scrambled(cipher: Feistel, domain: str, value: Column, layout: str) -> Colu
 
 def _numbers(cipher: Feistel, domain: str, fields: Column, lows: Column, sizes: Column) -> Column:
     """Permute an array of numerals, each of which keeps its width."""
-    permuted = cipher.permute(domain, fields, lows, sizes)
-    return F.zip_with(fields, permuted, lambda old, new: F.lpad(new.cast("string"), F.length(old), "0"))
+    permuted = cipher.permute(domain, fields, lows, sizes).cast("array<string>")
+    return F.zip_with(fields, permuted, lambda old, new: F.lpad(new, F.length(old), "0"))
 
 
 def _luhn_remainder(digits: Column) -> Column:

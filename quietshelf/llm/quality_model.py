@@ -2,7 +2,7 @@
 
 A text is cut into overlapping chunks, so that every run of bytes that a filter can see lies in one
 of them. Each filter is max-pooled over each chunk. The mean and the maximum of those values over
-all chunks, which tell how much of a text is bad and how bad its worst part is, give the probability.
+all chunks, which tell how much of a text is bad and how bad its worst part is, give the score.
 """
 
 from dataclasses import dataclass
@@ -122,7 +122,8 @@ class ByteNetwork:
         at_peaks = error[chunks.owner, None] * influence * (pooled > 0)
         filters = np.zeros(self.filters.shape)
         np.add.at(filters, (places, seen, columns), at_peaks)
-        return ByteNetwork(filters, at_peaks.sum(axis=0), error @ features, error.sum(keepdims=True))
+        output_bias = error.sum(keepdims=True)
+        return ByteNetwork(filters, at_peaks.sum(axis=0), error @ features, output_bias)
 
 
 def train(

@@ -67,7 +67,9 @@ def _words_in_repeats(words: Column) -> Column:
         return F.aggregate(gaps, F.lit(0), lambda total, gap: total + gap)
 
     def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda text, k: F.struct(text.alias("window"), k.alias("start")))
+        placed = F.transform(
+            windows, lambda text, start: F.struct(text.alias("window"), start.alias("start"))
+        )
         all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
         return F.when(all_differ, 0).otherwise(
             let(let(F.sort_array(placed), repeated_starts), covered)
@@ -120,7 +122,8 @@ def _coordinates() -> list[tuple[Column, float]]:
 def _cohorts(points: DataFrame, least: int) -> DataFrame:
     """The ``cohort`` in which each ``origin``, a language and source, is judged."""
     origins = points.groupBy("origin", "language").count()
-    pools = origins.where(F.col("count") < least).groupBy("language").agg(F.sum("count").alias("pool"))
+    small = origins.where(F.col("count") < least)
+    pools = small.groupBy("language").agg(F.sum("count").alias("pool"))
     cohort = (
         F.when(F.col("count") >= least, F.col("origin"))
         .when(F.col("pool") >= least, F.col("language"))

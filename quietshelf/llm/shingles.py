@@ -62,8 +62,8 @@ def _merge_holders(items: pa.Table) -> pa.Table:
 
 
 def _add_up(counts: pa.Table) -> pa.Table:
-    totals = counts.group_by(["bucket", "doc_id"], use_threads=False).aggregate([("unshared", "sum")])
-    return totals.rename_columns({"unshared_sum": "unshared"})
+    groups = counts.group_by(["bucket", "doc_id"], use_threads=False)
+    return groups.aggregate([("unshared", "sum")]).rename_columns({"unshared_sum": "unshared"})
 
 
 def count_unshared(texts: DataFrame, size: int, total: int) -> DataFrame:

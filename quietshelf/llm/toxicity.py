@@ -72,18 +72,20 @@ class ClauseMatcher:
                 weight, output = best_path(self._grammar, tokens)
                 if weight > 0:
                     attacks = (token for token in output if token.role in abuse_grammar.ATTACKS)
-                    patterns = sorted({" ".join([*token.marks, token.role]) for token in attacks})
-                    yield {"clause": clause.strip(), "patterns": ", ".join(patterns), "weight": weight}
+                    found = sorted({" ".join([*token.marks, token.role]) for token in attacks})
+                    yield dict(zip(_MATCH.names, (clause.strip(), ", ".join(found), weight)))
 
     def match(self, texts: pa.Array) -> list[list[dict]]:
         """For each of some UTF-8 byte strings, its clauses of positive weight."""
         strings = texts.cast(pa.large_binary()).view(pa.large_string())
         suspect = pc.match_substring_regex(strings, self._trigger, ignore_case=True).to_pylist()
-        return [list(self._matches(text.as_py())) if hit else [] for text, hit in zip(texts, suspect)]
+        return [
+            list(self._matches(text.as_py())) if hit else [] for text, hit in zip(texts, suspect)
+        ]
 
 
 def _features(texts: pa.Array, matches: list[list[dict]]) -> np.ndarray:
-    """A constant, the total weight of the clauses, and that weight per page, both on a log scale."""
+    """A constant, the total weight of the clauses, and that weight per page, on a log scale."""
     total = np.array([sum(match["weight"] for match in found) for found in matches], float)
     pages = 1 + pc.binary_length(texts).to_numpy() / 1000
     return np.column_stack([np.ones(len(total)), np.log1p(total), np.log1p(total / pages)])

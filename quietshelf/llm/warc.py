@@ -158,7 +158,8 @@ def _scan_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             offsets, exits = found.T.copy()
             while (inside := np.isin(exits, offsets)).any():
                 exits[inside] = exits[np.searchsorted(offsets, exits[inside])]
-            yield pa.record_batch({"file": pa.repeat(uri, len(found)), "offset": offsets, "exit": exits})
+            files = pa.repeat(uri, len(found))
+            yield pa.record_batch({"file": files, "offset": offsets, "exit": exits})
 
 
 def _true_chain(candidates: DataFrame, longest: int) -> DataFrame:
@@ -166,10 +167,12 @@ def _true_chain(candidates: DataFrame, longest: int) -> DataFrame:
     place = ["file", "offset"]
 
     def pointed_at(nodes: DataFrame, pointer: str) -> DataFrame:
-        return nodes.select("file", F.col(pointer).alias("offset"), F.lit(True).alias("hit")).distinct()
+        return nodes.selectExpr("file", f"{pointer} AS offset", "true AS hit").distinct()
 
-    nodes = candidates.join(pointed_at(candidates, "exit"), place, "left").where("hit OR offset = 0")
-    nodes = nodes.select(*place, "exit", F.col("exit").alias("jump"), F.expr("offset = 0 AS reached"))
+    entered = candidates.join(pointed_at(candidates, "exit"), place, "left")
+    nodes = entered.where("hit OR offset = 0").selectExpr(
+        *place, "exit", "exit AS jump", "offset = 0 AS reached"
+    )
     for _ in range((longest - 1).bit_length()):
         nodes = materialize(nodes, "chain")
         ahead = nodes.select(*place, "jump").toDF("file", "jump", "further")
@@ -215,9 +218,9 @@ def read_records(
     """The records of the uncompressed archives at a path that both Spark and PyArrow can open.
 
     The columns are ``file``, ``offset``, ``headers`` (a map with lower-case names), ``http_head``
-    and ``payload``. A record may be longer than ``range_bytes``; its header may have 1 MiB. An empty
-    file has no records. A damaged file is an error, unless ``salvage`` asks for the records before
-    the damage.
+    and ``payload``. A record may be longer than ``range_bytes``; its header may have 1 MiB. An
+    empty file has no records. A damaged file is an error, unless ``salvage`` asks for the records
+    before the damage.
     """
     listing = spark.read.format("binaryFile").load(filesystem.literal(path))
     files = listing.select(F.col("_metadata.file_path").alias("file"), "length").where("length > 0")
@@ -244,7 +247,8 @@ def resolve_revisits(records: DataFrame, of_response: Sequence[Column]) -> DataF
     record is its own.
     """
     headers = F.col("headers")
-    stored = materialize(records.select(headers, F.struct(*of_response).alias("response")), "records")
+    described = records.select(headers, F.struct(*of_response).alias("response"))
+    stored = materialize(described, "records")
     revisit = headers["warc-type"].eqNullSafe("revisit")
     responses = stored.where(~revisit).select(headers["warc-record-id"].alias("id"), "response")
     revisits = stored.where(revisit).select(headers, headers["warc-refers-to"].alias("id"))
