@@ -47,6 +47,14 @@ def _will_be_broadcast(table: DataFrame) -> bool:
     return int(str(estimate)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def broadcast_if_few(keys: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """Mark a stored table of fixed-width keys for broadcast if it has few enough rows.
+
+    It is for joins whose other side is so wide that it pays far above Spark's own threshold.
+    """
+    return F.broadcast(keys) if keys.count() <= most_rows else keys
+
+
 def _hot_keys(facts: DataFrame, key: str) -> list:
     """The keys that hold at least one in ``_HOT_ONE_IN`` of a sample; there cannot be more."""
     sample = facts.select(F.col(key).alias("key")).sample(_SAMPLE_SHARE, seed=0)
