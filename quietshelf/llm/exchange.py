@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from quietshelf.llm.arrays import run_starts
 
 _PARCELS = "stop long, parcel binary"
-_LOAD_BYTES = 48 << 20
+_LOAD_BYTES = 16 << 20
 
 Step = Callable[[pa.Table], pa.Table]
 
@@ -58,7 +58,7 @@ class Exchange:
 
     buckets: int
     combine: Step
-    fan_out: int = 8192
+    fan_out: int = 2048
 
     def _strides(self) -> list[int]:
         """How many neighbouring buckets share a parcel at each hop."""

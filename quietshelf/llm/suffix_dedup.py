@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quietshelf.llm import arrays
 from quietshelf.llm.difference_cover import CoverSample, words_at_every_byte
 from quietshelf.llm.exchange import Exchange, for_each_bucket
-from quietshelf.llm.frames import text_bytes, with_fields, working_tables
+from quietshelf.llm.frames import limit_batches, text_bytes, with_fields, working_tables
 from quietshelf.operators.joins import lookup, task_count
 
 ANCHOR_BYTES = 16
@@ -273,6 +273,7 @@ def remove_repeated_passages(
     if not ANCHOR_BYTES <= min_bytes <= _SLICE_BYTES:
         raise ValueError(f"min_bytes must lie between {ANCHOR_BYTES} and {_SLICE_BYTES}")
     spark = docs.sparkSession
+    limit_batches(spark)
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).dropna()
 
     with working_tables(spark) as keep:
