@@ -1,6 +1,7 @@
 """Load delivered files, keeping account of every line that does not make it."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -10,19 +11,27 @@ from quietshelf.cleaning.community import clean_ratings
 from quietshelf.jobs import outputs
 from quietshelf.jobs.publish import save_master
 from quietshelf.jobs.workspace import Workspace
+from quietshelf.operators.shaping import stack
 from quietshelf.sources.delimited import Delivery
+from quietshelf.sources.inputs import LoadReport
 from quietshelf.sources.layouts import CATALOG, RATINGS
 
 log = logging.getLogger(__name__)
 
 
+def keep_account(reports: Sequence[LoadReport], workspace: Workspace) -> None:
+    """Quarantine the skipped lines, and keep the account of the files among the findings."""
+    audit, skipped_lines = map(stack, zip(*reports))
+    quarantine = outputs.SKIPPED_LINES
+    if skipped := workspace.save({quarantine: skipped_lines})[quarantine.name]:
+        log.warning("skipped %d lines; see %s", skipped, workspace.path(quarantine.folder))
+    workspace.report(file_audit=audit)
+
+
 def audit_delivery(delivery: Delivery, workspace: Workspace) -> DataFrame:
     """Report refused files, quarantine skipped lines, and return the account of every file."""
     delivery.report_refused()
-    quarantine = outputs.SKIPPED_LINES
-    if skipped := workspace.save({quarantine: delivery.skipped_lines()})[quarantine.name]:
-        log.warning("skipped %d lines; see %s", skipped, workspace.path(quarantine.folder))
-    workspace.report(file_audit=delivery.audit())
+    keep_account([LoadReport(delivery.audit(), delivery.skipped_lines())], workspace)
     return workspace.finding("file_audit")
 
 

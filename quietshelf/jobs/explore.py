@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from quietshelf import schemas
 from quietshelf.errors import MissingDataError, QuietshelfError
 from quietshelf.jobs import outputs
+from quietshelf.jobs.deliveries import keep_account
 from quietshelf.jobs.workspace import Workspace, concurrently
 from quietshelf.operators.shaping import add_absent_columns, stack
 from quietshelf.quality import profiling
@@ -38,7 +39,10 @@ def _findings(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def explore_sources(inputs: Inputs, workspace: Workspace) -> dict[str, int]:
-    """Profile the four raw sources. One that cannot be read is reported and passed over."""
+    """Profile the four raw sources. One that cannot be read is reported and passed over.
+
+    Of sources that come as text files, every file is accounted for and skipped lines are kept.
+    """
 
     def try_profile(name: str) -> DataFrame | None:
         try:
@@ -52,6 +56,8 @@ def explore_sources(inputs: Inputs, workspace: Workspace) -> dict[str, int]:
     if not profiles:
         raise MissingDataError(f"none of the sources in {inputs.folder} can be read")
 
+    if inputs.load_reports:
+        keep_account(inputs.load_reports, workspace)
     saved = workspace.save({outputs.SOURCE_PROFILE: stack(profiles.values())})
     readable = {
         name: add_absent_columns(inputs.read(name), schemas.SOURCES[name]) for name in profiles

@@ -16,10 +16,10 @@ from quietshelf.functions.control import computed_once
 from quietshelf.functions.fields import decode_line, null_tokens, split_fields, unquote
 from quietshelf.functions.numbers import to_whole_number
 from quietshelf.functions.text import strip
-from quietshelf.operators.joins import lookup
+from quietshelf.operators.joins import salted_lookup
 from quietshelf.operators.shaping import require_key, stack
 from quietshelf.sources.layouts import LAYOUTS, NULL_TOKENS, Layout
-from quietshelf.sources.lines import read_lines
+from quietshelf.sources.lines import read_lines, rejoin_records
 from quietshelf.sources.tables import read_table, table_path
 from quietshelf.storage import filesystem
 from quietshelf.storage.scratch import materialize
@@ -44,10 +44,12 @@ class Delivery:
         filled_line = F.when(F.length("line_bytes") > 0, F.col("line_id"))
         first_lines = self._lines.groupBy("file_kind", "file_name").agg(
             F.min(filled_line).alias("header_id"),
-            F.min_by("line_bytes", filled_line).alias("header_bytes"),
             F.greatest(F.count(filled_line) - 1, F.lit(0)).alias("data_lines"),
         )
-        self._first_lines = materialize(first_lines, "headers")
+        files = materialize(first_lines, "files")
+        texts = self._lines.select("line_id", "line_bytes").toDF("header_id", "header_bytes")
+        headed = files.join(texts.join(files, "header_id", "semi"), "header_id", "left")
+        self._first_lines = materialize(headed, "headers")
 
     @classmethod
     def open(
@@ -58,6 +60,12 @@ class Delivery:
             return cls(read_table(spark, folder, "file_lines"), layouts)
         return cls(read_lines(spark, folder, layouts), layouts)
 
+    def rejoined(self, layout: Layout) -> "Delivery":
+        """This delivery of one layout, with the lines of each record that spans several merged."""
+        widths = self.headers(layout).select("file_name", "width")
+        lines = rejoin_records(self._lines, layout, widths)
+        return self if lines is self._lines else Delivery(lines, [layout])
+
     def headers(self, layout: Layout) -> DataFrame:
         """Per file: the header's width, where each wanted column stands, and which are absent."""
         names = F.transform(_fields("header_bytes", layout), lambda f: strip(unquote(strip(f))))
@@ -88,7 +96,7 @@ class Delivery:
         is_filled = F.length("line_bytes") > 0
         lines = self._lines.where((F.col("file_kind") == layout.kind) & is_filled)
         return (
-            lookup(lines, self.headers(layout), "file_name")
+            salted_lookup(lines, self.headers(layout), "file_name")
             .where(F.col("line_id") > F.col("header_id"))
             .withColumn("fields", computed_once(_fields("line_bytes", layout)))
             .withColumn("surplus", F.size("fields") - F.col("width"))

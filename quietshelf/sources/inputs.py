@@ -1,5 +1,8 @@
 """An input folder, whichever form its sources come in."""
 
+import logging
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,22 +10,43 @@ from quietshelf import schemas
 from quietshelf.errors import MissingColumnError
 from quietshelf.sources.delimited import Delivery
 from quietshelf.sources.layouts import CATALOG, LAYOUTS, Layout
-from quietshelf.sources.lines import read_lines, rejoin_records
+from quietshelf.sources.lines import delivered_files, read_lines
 from quietshelf.sources.tables import read_table, stored_columns, table_path
 from quietshelf.storage import filesystem
-from quietshelf.storage.scratch import materialize
+from quietshelf.storage.scratch import short_lived_tables
+
+log = logging.getLogger(__name__)
 
 _LAYOUT_OF = {layout.source: layout for layout in LAYOUTS}
 
 
+class LoadReport(NamedTuple):
+    """The account of a source's delivered files, and the lines of them that were not loaded."""
+
+    audit: DataFrame
+    skipped_lines: DataFrame
+
+
 class Inputs:
     """The sources in a folder, each a Parquet table or, failing that, delivered text files."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.load_reports: list[LoadReport] = []
         self._opened: dict[str, DataFrame] = {}
 
+    def fingerprint(self) -> int:
+        """A hash of the paths, sizes and modification times of the four raw sources' files."""
+        tables = [table_path(self.folder, source) for source in _LAYOUT_OF]
+        paths = [path for path in tables if filesystem.exists(self.spark, path)]
+        for names in delivered_files(self.spark, self.folder).values():
+            paths += [f"{self.folder}/{name}" for name in names]
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load([filesystem.literal(path) for path in paths])
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        return files.agg(digest).first()[0] or 0
+
     def read(self, name: str) -> DataFrame:
         """A source with its declared types, but without the columns that it does not have.
 
@@ -46,8 +70,19 @@ class Inputs:
         return rows.drop(*(set(rows.columns) - stored))
 
     def _from_files(self, layout: Layout) -> DataFrame:
-        lines = read_lines(self.spark, self.folder, [layout])
-        delivery = Delivery(rejoin_records(lines, layout), [layout])
+        """Parse once, because most jobs read a source several times, and let the raw lines go."""
+        with short_lived_tables(self.spark) as keep:
+            lines = read_lines(self.spark, self.folder, [layout])
+            delivery = Delivery(lines, [layout]).rejoined(layout)
+            records = keep(self._records(delivery, layout), layout.source)
+            skipped = keep(delivery.skipped_lines(), "skipped-lines")
+            self.load_reports.append(LoadReport(keep(delivery.audit(), "audit"), skipped))
+        if count := skipped.count():
+            log.warning("skipped %d lines of '%s' that have too many fields", count, layout.source)
+        return records
+
+    @staticmethod
+    def _records(delivery: Delivery, layout: Layout) -> DataFrame:
         if delivery.report_refused():
             needed = " and ".join(layout.required)
             raise MissingColumnError(f"every file of source '{layout.source}' needs {needed}")
@@ -59,5 +94,4 @@ class Inputs:
         columns = [name for name in schemas.SOURCES[layout.source].names if name not in absent]
         # Only the catalog's rules tell a column that a file lacks from a null value.
         per_file = ["absent_columns"] if layout is CATALOG else []
-        # Parsed once, because most jobs read a source several times.
-        return materialize(delivery.source(layout).select(*columns, *per_file), layout.source)
+        return delivery.source(layout).select(*columns, *per_file)

@@ -1,5 +1,6 @@
 """The kinds of delivered text files: their names, dialects and headers."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -34,7 +35,9 @@ class Layout:
     """How the files of one kind become rows of the source table ``source``.
 
     ``columns`` maps header names to that table's columns. A file without one of the ``required``
-    headers is refused whole. In a folder, the files are those that match ``file_pattern``.
+    headers is refused whole. In a folder, the files are those whose names, in any case, match the
+    regular expression ``file_pattern`` followed by ``.csv`` or ``.csv.gz``. Only with ``free_text``
+    may a quoted field hold line breaks.
     """
 
     kind: str
@@ -44,13 +47,18 @@ class Layout:
     required: tuple[str, ...] = ()
     separator: str = ";"
     encoding: str = "ISO-8859-1"
+    free_text: bool = True
+
+    def claims(self, file_name: str) -> bool:
+        """Whether a file of this name is of this kind."""
+        return bool(re.fullmatch(rf"(?is)(?:{self.file_pattern})\.csv(?:\.gz)?", file_name))
 
 
 # Each file pattern also takes the name under which the public dataset of that kind is shipped.
 CATALOG = Layout(
     kind="catalog",
     source="catalog_books",
-    file_pattern="{catalog*.csv,books.csv}{,.gz}",
+    file_pattern="catalog.*|books",
     columns={name: name for name in schemas.CATALOG_RECORD.names},
     separator=",",
     encoding="UTF-8",
@@ -59,7 +67,7 @@ CATALOG = Layout(
 COMMUNITY_BOOKS = Layout(
     kind="community_books",
     source="community_books",
-    file_pattern="{community_books*.csv,BX-Books.csv}{,.gz}",
+    file_pattern="community_books.*|BX-Books",
     columns={
         "ISBN": "isbn",
         "Book-Title": "book_title",
@@ -73,15 +81,16 @@ COMMUNITY_BOOKS = Layout(
 RATINGS = Layout(
     kind="ratings",
     source="reader_ratings",
-    file_pattern="{ratings*.csv,BX-Book-Ratings.csv}{,.gz}",
+    file_pattern="ratings.*|BX-Book-Ratings",
     columns={"User-ID": "user_id", "ISBN": "isbn", "Book-Rating": "book_rating"},
     required=("ISBN", "Book-Rating"),
+    free_text=False,
 )
 
 READERS = Layout(
     kind="readers",
     source="readers",
-    file_pattern="{readers*.csv,BX-Users.csv}{,.gz}",
+    file_pattern="readers.*|BX-Users",
     columns={"User-ID": "user_id", "Location": "location", "Age": "age"},
 )
 

@@ -1,37 +1,64 @@
 """Text files as a table of numbered lines, however many tasks it takes to read one file."""
 
+import logging
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quietshelf import schemas
 from quietshelf.errors import MissingDataError
-from quietshelf.functions.fields import closes_quote, decode_line, leaves_quote_open
+from quietshelf.functions.fields import closes_quote, decode_line, leaves_quote_open, split_fields
+from quietshelf.operators.joins import lookup
 from quietshelf.operators.ranking import running_total
 from quietshelf.operators.shaping import stack
 from quietshelf.sources.layouts import LAYOUTS, Layout
 from quietshelf.storage import filesystem
 from quietshelf.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
+# Quotes that lie further apart than this many lines are stray ones, and each line stays a record.
+LONGEST_RECORD = 1000
+
+
+def delivered_files(spark: SparkSession, folder: str) -> dict[str, list[str]]:
+    """The names of a folder's files by their kind, with a warning for any that has none."""
+    names = filesystem.file_names(spark, folder)
+    found = {layout.kind: list(filter(layout.claims, names)) for layout in LAYOUTS}
+    for name in sorted(set(names).difference(*found.values())):
+        if not name.startswith((".", "_")) and not name.endswith(".parquet"):
+            log.warning("ignoring %s/%s: its name fits no kind of delivered file", folder, name)
+    return found
+
 
 def read_lines(spark: SparkSession, folder: str, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """A folder's files as a table of lines, numbered by file name and then position."""
+    """A folder's files as a table of lines, numbered from 1 by file name and then position.
+
+    A file without any line gets an empty one with a negative number, so that it is accounted for.
+    """
+    delivered = delivered_files(spark, folder)
+    files = [(layout.kind, name) for layout in layouts for name in delivered[layout.kind]]
+    if not files:
+        wanted = ", ".join(layout.source for layout in layouts)
+        raise MissingDataError(f"{folder} holds no table and no delivered files for: {wanted}")
+
     # Spark reports the name as it stands in a URI, where a plus sign is no space.
     file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    paths = {
+        kind: [filesystem.literal(f"{folder}/{name}") for name in names]
+        for kind, names in delivered.items()
+    }
     scans = [
-        spark.read.text([filesystem.literal(path) for path in paths]).select(
-            F.lit(layout.kind).alias("file_kind"),
+        spark.read.text(paths[kind]).select(
+            F.lit(kind).alias("file_kind"),
             file_name.alias("file_name"),
             F.col("_metadata.file_block_start").alias("block_start"),
             F.col("value").cast("binary").alias("line_bytes"),
         )
-        for layout in layouts
-        if (paths := filesystem.find(spark, folder, layout.file_pattern))
+        for kind in dict(files)
     ]
-    if not scans:
-        wanted = ", ".join(layout.source for layout in layouts)
-        raise MissingDataError(f"{folder} holds no table and no delivered files for: {wanted}")
 
     # One task reads a block from start to end, so its lines get consecutive positions.
     positioned = stack(scans).withColumn("position", F.monotonically_increasing_id())
@@ -45,20 +72,27 @@ def read_lines(spark: SparkSession, folder: str, layouts: Sequence[Layout] = LAY
     shifts = running_total(blocks, "delivery", "block", F.col("lines"), "last_line").select(
         *block, (F.col("last_line") - F.col("last_position")).alias("shift")
     )
-    return (
-        lines.join(materialize(shifts, "blocks"), block)
-        .withColumn("line_id", F.col("position") + F.col("shift"))
-        .select(schemas.SOURCES["file_lines"].names)
-    )
+    shifts = materialize(shifts, "blocks")
+    numbered = lines.join(shifts, block).withColumn("line_id", F.col("position") + F.col("shift"))
+
+    blanks = [
+        {"line_id": -number, "file_kind": kind, "file_name": name, "line_bytes": b""}
+        for number, (kind, name) in enumerate(files, start=1)
+    ]
+    empty = spark.createDataFrame(pa.Table.from_pylist(blanks)).join(shifts, block[:2], "anti")
+    return stack([numbered, empty]).select(schemas.SOURCES["file_lines"].names)
 
 
-def rejoin_records(lines: DataFrame, layout: Layout) -> DataFrame:
+def rejoin_records(lines: DataFrame, layout: Layout, widths: DataFrame) -> DataFrame:
     """Merge the ``read_lines`` of one layout that a line break inside a quoted field has cut apart.
 
     Such a record starts and ends on successive lines with an odd number of quotes, of which the
-    first leaves a field open and the second closes one. A stray quote fits no such pair, and so
-    cannot swallow the rest of its file.
+    first leaves a field open and the second closes one. Two stray quotes look the same, so lines
+    are left apart if one between the quotes, or each of them, is a complete record by the ``width``
+    that ``widths`` gives for its ``file_name``.
     """
+    if not layout.free_text:
+        return lines
     text = decode_line(F.col("line_bytes"), layout.encoding)
     quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
     unbalanced = lines.where(quotes % 2 == 1).select(
@@ -75,18 +109,25 @@ def rejoin_records(lines: DataFrame, layout: Layout) -> DataFrame:
     starts = numbered.where(F.col("opens") & ~F.col("closes")).select(
         "file_name", (F.col("turn") + 1).alias("turn"), F.col("line_id").alias("first_line")
     )
-    pieces = starts.join(numbered.where("closes"), ["file_name", "turn"]).select(
-        "first_line", F.explode(F.sequence("first_line", "line_id")).alias("line_id")
+    spans = starts.join(numbered.where("closes"), ["file_name", "turn"])
+    pieces = spans.where(F.col("line_id") - F.col("first_line") < LONGEST_RECORD).select(
+        "first_line",
+        F.col("line_id").alias("last_line"),
+        F.explode(F.sequence("first_line", "line_id")).alias("line_id"),
     )
-    pieces = materialize(pieces, "record-pieces")
+    pieces = lines.join(materialize(pieces, "record-pieces"), "line_id")
+    pieces = lookup(pieces, widths, "file_name")
 
+    complete = F.size(split_fields(text, layout.separator)) == F.col("width")
+    between_quotes = ~F.col("line_id").isin(F.col("first_line"), F.col("last_line"))
+    stray = F.bool_or(complete & between_quotes) | F.bool_and(complete)
     # Latin-1 maps every byte to one character, so joining as text keeps any encoding intact.
     piece = F.struct("line_id", F.decode("line_bytes", "ISO-8859-1").alias("text"))
     record = F.array_join(F.sort_array(F.collect_list(piece))["text"], "\n")
-    records = (
-        lines.join(pieces, "line_id")
-        .groupBy("first_line", "file_kind", "file_name")
-        .agg(F.encode(record, "ISO-8859-1").alias("line_bytes"))
-        .withColumnRenamed("first_line", "line_id")
+    records = pieces.groupBy("first_line", "last_line", "file_kind", "file_name").agg(
+        F.encode(record, "ISO-8859-1").alias("line_bytes"), stray.alias("stray")
     )
-    return lines.join(pieces, "line_id", "anti").unionByName(materialize(records, "records"))
+    records = materialize(records.where(~F.col("stray")), "records")
+    merged = records.select(F.explode(F.sequence("first_line", "last_line")).alias("line_id"))
+    whole = records.withColumnRenamed("first_line", "line_id").select(lines.columns)
+    return lines.join(materialize(merged, "merged-lines"), "line_id", "anti").unionByName(whole)

@@ -25,6 +25,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in store.globStatus(location) or ())
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files directly in a folder, sorted; none if it is not there."""
+    store, location = _resolve(spark, folder)
+    entries = store.listStatus(location) if store.exists(location) else ()
+    return sorted(status.getPath().getName() for status in entries if status.isFile())
+
+
 def literal(path: str) -> str:
     """Escape a path for Spark's readers, which take every path as a glob pattern."""
     return "".join(f"\\{letter}" if letter in "\\*?[]{}" else letter for letter in path)
@@ -64,3 +71,9 @@ def release_temporary_folder(spark: SparkSession, path: str) -> None:
     store, location = _resolve(spark, path)
     if store.cancelDeleteOnExit(location):
         store.delete(location, True)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller created in this run."""
+    store, location = _resolve(spark, path)
+    store.delete(location, True)
