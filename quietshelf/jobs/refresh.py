@@ -38,6 +38,8 @@ class CatalogStore:
             refused = self._rejected.upsert(conform_columns(rejected, self._rejected.schema))
             stored = self._books.read(among=screened.select("book_key").distinct())
             written = self._books.upsert(updates.winning_updates(stored, screened))
+        self._books.vacuum()
+        self._rejected.vacuum()
         log.info("merged %d books and quarantined %d updates", written, refused)
 
     def books(self) -> DataFrame:
@@ -73,8 +75,11 @@ class RatingStore:
         with short_lived_tables(events.sparkSession):
             ratings = materialize(updates.distinct_feed_ratings(events), "feed-ratings")
             fresh = ratings.join(self._ledger.read(confirmed, among=ratings), "event_id", "anti")
+            fresh = materialize(fresh, "fresh-ratings")
             added = self._ledger.upsert(fresh, confirmed + 1)
             self._votes.add(vote_counts(fresh), confirmed + 1)
+        self._ledger.vacuum()
+        self._votes.vacuum()
         log.info("merged %d new ratings", added)
 
     def statistics(self) -> DataFrame:

@@ -37,6 +37,7 @@ class KeyedTable:
         self.schema = schema
         self.keys = list(keys)
         self.compact_after = compact_after
+        self._own_folders: dict[str, int] = {}
 
     def version(self) -> int:
         """The last complete version, or -1 if nothing was written yet."""
@@ -67,7 +68,7 @@ class KeyedTable:
     def start_from(self, rows: DataFrame) -> None:
         """Store the first contents as version 0, unless the table exists already."""
         if self.version() < 0:
-            write_parquet(rows.select(self.schema.names), self._folder("snapshot", 0))
+            self._write(rows.select(self.schema.names), "snapshot", 0)
 
     def upsert(
         self, rows: DataFrame, version: int | None = None, keep: Column | None = None
@@ -79,13 +80,13 @@ class KeyedTable:
         version = self.version() + 1 if version is None else version
         _, pending = self._parts(version - 1)
         if len(pending) >= self.compact_after:
-            write_parquet(self.read(version - 1), self._folder("snapshot", version - 1))
+            self._write(self.read(version - 1), "snapshot", version - 1)
         marked = rows.select(
             *self.schema.names,
             F.lit(version).cast("long").alias("_version"),
             (F.lit(True) if keep is None else keep).alias("_kept"),
         )
-        return write_parquet(marked, self._folder("changes", version))
+        return self._write(marked, "changes", version)
 
     def add(self, increments: DataFrame, version: int) -> int:
         """Write a version in which the increments, one per key, are added to the counters."""
@@ -96,6 +97,23 @@ class KeyedTable:
         sums = {name: F.col(name) + F.coalesce(f"_before.{name}", F.lit(0)) for name in counters}
         return self.upsert(increments.join(before, self.keys, "left").withColumns(sums), version)
 
+    def vacuum(self) -> None:
+        """Remove the versions that this object wrote and that two later snapshots supersede.
+
+        The older of the two stays for reads that are under way. What other runs wrote is left to
+        the storage's retention rules.
+        """
+        needed = max(self._complete("snapshot")[:-1], default=-1)
+        for folder in [folder for folder, number in self._own_folders.items() if number < needed]:
+            filesystem.remove_own_folder(self.spark, folder)
+            del self._own_folders[folder]
+
+    def _write(self, rows: DataFrame, kind: str, version: int) -> int:
+        folder = self._folder(kind, version)
+        if not filesystem.exists(self.spark, folder):
+            self._own_folders[folder] = version
+        return write_parquet(rows, folder)
+
     def _folder(self, kind: str, version: int) -> str:
         return f"{self.path}/{kind}-{version:010d}"
 

@@ -8,6 +8,7 @@ from quietshelf.functions.scores import is_hidden_gem, rescale_rating
 from quietshelf.functions.times import utc_date
 from quietshelf.rules import GEM_RULE, GemRule
 from quietshelf.schemas import DATE, DOUBLE, FLAG, LONG, TEXT, declare
+from quietshelf.sources.keyed_table import KeyedTable
 from quietshelf.storage.scratch import materialize
 from quietshelf.streaming.feed import UpsertJob, rating_events
 
@@ -48,7 +49,10 @@ class HiddenGems(UpsertJob):
             .join(book_totals(history).toDF("book_key", "old_votes", "old_sum"), "book_key", "left")
             .fillna(0, ["old_votes", "old_sum"])
         )
-        self._baseline = materialize(baseline, "gem-baseline")
+        # Kept with the job's state, so that a restart does not read the history again.
+        stored = KeyedTable(self.spark, f"{self.folder}/baseline", baseline.schema, self.keys)
+        stored.start_from(baseline)
+        self._baseline = stored.read()
         untouched = self._baseline.withColumns(
             dict.fromkeys(("new_votes", "new_sum"), F.lit(0).cast("long"))
         )

@@ -123,6 +123,7 @@ class UpsertJob(FeedJob):
             with short_lived_tables(self.spark):
                 # Version 0 is left for what the table holds before the first event.
                 self._store(changes, batch_id + 1)
+            self.table.vacuum()
 
         return self._changes(events).writeStream.outputMode("update").foreachBatch(store)
 

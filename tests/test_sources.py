@@ -79,6 +79,28 @@ def test_quoted_line_breaks_stay_in_their_record_and_stray_quotes_do_no_harm(spa
     ]
 
 
+@pytest.mark.parametrize("sound_lines", [0, 3, 5000])
+def test_two_stray_quotes_do_not_swallow_the_records_between_them(spark, tmp_path, sound_lines):
+    # Made-up damage.
+    lines = ["title,isbn", '"Opens,1', *["Plain,2"] * sound_lines, 'Closes",3']
+    (tmp_path / "catalog.csv").write_text("\n".join(lines))
+    assert Inputs(spark, str(tmp_path)).read("catalog_books").count() == sound_lines + 2
+
+
+def test_empty_and_oddly_named_files_are_accounted_for(spark, tmp_path, caplog):
+    (tmp_path / "ratings_2.csv").touch()
+    (tmp_path / "Ratings_3.CSV").write_text("User-ID;ISBN;Book-Rating\n1;0000000011;9\n")
+    (tmp_path / "ratings_4.txt").write_text("User-ID;ISBN;Book-Rating\n")
+    audit = deliveries.file_load_audit(spark, str(tmp_path))
+    shown = audit.select("file_name", "loaded_lines", "absent_columns", "refused")
+    assert sorted(tuples(shown)) == [
+        ("Ratings_3.CSV", 1, "", False),
+        ("ratings_2.csv", 0, "Book-Rating,ISBN,User-ID", True),
+    ]
+    assert "refused ratings file ratings_2.csv" in caplog.text
+    assert "ratings_4.txt: its name fits no kind" in caplog.text
+
+
 def test_skipped_lines_are_quarantined_and_refused_files_reported(
     spark, awkward_dir, tmp_path, caplog
 ):
@@ -134,11 +156,12 @@ def test_working_tables_lie_in_the_shared_folder_for_as_long_as_needed(spark):
         return Path(urlparse(table.inputFiles()[0]).path)
 
     lasting = file_of(materialize(spark.range(3), "numbers"))
-    with short_lived_tables(spark):
+    with short_lived_tables(spark) as keep:
         passing = file_of(materialize(spark.range(3), "numbers"))
+        kept = file_of(keep(spark.range(3), "numbers"))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert lasting.is_relative_to(urlparse(shared).path)
-    assert lasting.exists() and not passing.exists()
+    assert lasting.exists() and kept.exists() and not passing.exists()
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
@@ -167,6 +190,15 @@ class TestKeyedTable:
         assert dict(tuples(table.read())) == {"a": 2, "c": 3, "d": 4}
         assert dict(tuples(table.read(version=1))) == {"a": 2, "b": 1, "c": 2}
 
+    def test_vacuum_removes_only_superseded_versions_of_its_own(self, table):
+        later_run = KeyedTable(table.spark, table.path, self.SCHEMA, ["key"], compact_after=2)
+        for total in range(5):
+            later_run.upsert(self.rows(table, a=total))
+            later_run.vacuum()
+        left = {path.name.replace("000000000", "") for path in Path(table.path).iterdir()}
+        assert left == {f"snapshot-{n}" for n in (0, 2, 4)} | {f"changes-{n}" for n in (2, 3, 4, 5)}
+        assert dict(tuples(table.read())) == {"a": 4, "b": 1}
+
     def test_repeating_a_version_adds_once(self, table):
         for _ in range(2):
             table.add(self.rows(table, a=5, c=5), version=1)
