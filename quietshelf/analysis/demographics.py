@@ -12,7 +12,7 @@ from quietshelf.analysis.ratings import (
     with_reader_trait,
 )
 from quietshelf.functions.numbers import clamp
-from quietshelf.operators.joins import lookup
+from quietshelf.operators.joins import lookup, salted_lookup
 from quietshelf.operators.shaping import min_support, require_key
 from quietshelf.storage.scratch import materialize
 
@@ -29,43 +29,49 @@ def readers_with_totals(ratings: DataFrame, users: DataFrame) -> DataFrame:
     totals = ratings.groupBy("user_id").agg(
         F.count("*").alias("rating_count"),
         F.sum(rating).alias("rating_sum"),
-        F.sum(F.pow(rating, 2)).alias("rating_squares"),
+        F.var_pop(rating).alias("rating_variance"),
         F.min(rating).alias("lowest_rating"),
         F.max(rating).alias("highest_rating"),
     )
     return lookup(users, totals, "user_id")
 
 
+def _aged(value: Column | str) -> Column:
+    return F.when(F.isnotnull("age"), F.col(value) if isinstance(value, str) else value)
+
+
 def _age_rating_correlation() -> Column:
-    """Pearson's r over single ratings, from the per-reader sums of ``readers_with_totals``."""
-    # Counting ages from the middle of their range keeps the sums small.
-    age = F.col("age") - sum(rules.AGE_RANGE) / 2
-
-    def aged(column: str) -> Column:
-        return F.when(age.isNotNull(), F.col(column).cast("double"))
-
-    count, rating_sum = F.sum(aged("rating_count")), F.sum(aged("rating_sum"))
-    age_sum = F.sum(age * F.col("rating_count"))
-    covariation = count * F.sum(age * F.col("rating_sum")) - age_sum * rating_sum
-    age_spread = count * F.sum(age * age * F.col("rating_count")) - age_sum * age_sum
-    rating_spread = count * F.sum(aged("rating_squares")) - rating_sum * rating_sum
-    both_vary = (F.min(age) < F.max(age)) & (
-        F.min(aged("lowest_rating")) < F.max(aged("highest_rating"))
+    """Pearson's r over single ratings, from per-reader totals and their country's means.
+
+    Deviations are taken before anything is squared, so large ratings do not cancel each other.
+    """
+    count = F.col("rating_count")
+    age, rating = F.col("age") - F.col("mean_age"), mean_rating() - F.col("mean_aged_rating")
+    rating_spread = F.sum(_aged(count * (rating * rating + F.col("rating_variance"))))
+    spreads = F.sum(count * age * age) * rating_spread
+    both_vary = (F.min("age") < F.max("age")) & (
+        F.min(_aged("lowest_rating")) < F.max(_aged("highest_rating"))
     )
-    r = F.when(both_vary, F.try_divide(covariation, F.sqrt(age_spread * rating_spread)))
+    r = F.when(both_vary, F.try_divide(F.sum(count * age * rating), F.sqrt(spreads)))
     return F.when(F.abs(r) <= _NOISE, 0.0).when(r.isNotNull(), clamp(r, -1, 1))
 
 
 def demographic_correlation(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Per country: ratings, their mean, and their correlation with the reader's age."""
-    count = F.col("rating_count")
+    count, aged_count = F.col("rating_count"), F.sum(_aged("rating_count"))
+    readers = readers_with_totals(ratings, users.select("user_id", "country", "age"))
+    readers = materialize(readers.drop("user_id"), "readers")
+    means = readers.groupBy("country").agg(
+        (F.sum(count * F.col("age")) / aged_count).alias("mean_age"),
+        (F.sum(_aged("rating_sum")) / aged_count).alias("mean_aged_rating"),
+    )
     return (
-        readers_with_totals(ratings, users)
+        salted_lookup(readers, materialize(means, "country-means"), "country")
         .groupBy("country")
         .agg(
             F.sum(count).alias("rating_count"),
             (F.sum("rating_sum") / F.sum(count)).alias("avg_rating"),
-            F.sum(F.when(F.isnotnull("age"), count).otherwise(0)).alias("aged_count"),
+            F.coalesce(aged_count, F.lit(0)).alias("aged_count"),
             _age_rating_correlation().alias("age_rating_corr"),
         )
     )
