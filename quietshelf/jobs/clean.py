@@ -11,8 +11,9 @@ from quietshelf.cleaning import community
 from quietshelf.cleaning.catalog import clean_books
 from quietshelf.jobs import outputs
 from quietshelf.jobs.workspace import Workspace
-from quietshelf.operators.shaping import add_absent_columns, metric_rows, stack
+from quietshelf.operators.shaping import add_absent_columns, metric_rows, require_key, stack
 from quietshelf.quality.audits import cleaning_funnel
+from quietshelf.quality.numeric import describe_numeric
 from quietshelf.quality.profiling import rating_histogram, value_frequencies
 from quietshelf.sources.inputs import Inputs
 from quietshelf.storage.scratch import materialize
@@ -37,20 +38,20 @@ def _with_user_id(inputs: Inputs, name: str) -> DataFrame:
 
 def _community_counts(
     raw_books: DataFrame,
-    raw_ratings: DataFrame,
+    logged: DataFrame,
     votes: DataFrame,
     readers: DataFrame,
     saved: dict[str, int],
 ) -> DataFrame:
     everything = F.count("*")
-    explicit = F.count_if(F.col("book_rating") > 0)
+    explicit = F.sum(F.when(F.col("book_rating") > 0, F.col("votes")))
     stored = {name: F.lit(count) for name, count in saved.items()}
     counts = [
         (
             community.with_clean_isbn(raw_books),
             {"books_read": everything, "books_valid": F.count("isbn_clean")},
         ),
-        (raw_ratings, {"ratings_read": everything, "ratings_explicit": explicit}),
+        (logged, {"ratings_read": F.sum("votes"), "ratings_explicit": explicit}),
         (votes, {"ratings_valid": F.sum("votes"), "books_rated": F.count_distinct("isbn")}),
         (readers, {"readers_read": everything, "readers_uk": F.count_if("is_uk"), **stored}),
     ]
@@ -63,7 +64,10 @@ def save_clean_community(inputs: Inputs, workspace: Workspace) -> dict[str, int]
     raw_ratings = _with_user_id(inputs, "reader_ratings")
     users = community.clean_users(_with_user_id(inputs, "readers"))
 
-    votes = materialize(vote_counts(community.clean_ratings(raw_ratings)), "votes")
+    # One count of the whole log serves the statistics, the histogram and the totals.
+    logged = materialize(vote_counts(community.with_clean_isbn(raw_ratings)), "votes")
+    explicit = community.explicit_ratings(logged)
+    votes = require_key(explicit, "isbn")
     saved = workspace.save(
         {
             outputs.COMMUNITY_RATINGS: summarize_votes(votes),
@@ -75,10 +79,11 @@ def save_clean_community(inputs: Inputs, workspace: Workspace) -> dict[str, int]
     enriched = workspace.load(outputs.ENRICHED_RATINGS)
     saved |= workspace.save({outputs.DEMOGRAPHIC_RATINGS: demographic_ratings(enriched)})
 
-    readers = workspace.load(outputs.READERS)
+    readers, per_book = workspace.load(outputs.READERS), workspace.load(outputs.COMMUNITY_RATINGS)
     workspace.report(
-        community_counts=_community_counts(raw_books, raw_ratings, votes, readers, saved),
-        explicit_ratings=rating_histogram(community.explicit_ratings(raw_ratings)),
+        community_counts=_community_counts(raw_books, logged, votes, readers, saved),
+        explicit_ratings=rating_histogram(explicit),
+        book_statistics=describe_numeric({"community_ratings": per_book}),
         age_groups=value_frequencies({"age_group": readers}),
     )
     return saved

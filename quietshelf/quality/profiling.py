@@ -69,11 +69,15 @@ def value_frequencies(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def rating_histogram(raw_ratings: DataFrame) -> DataFrame:
-    """Ratings per value, each with its kind of feedback and the total of that kind."""
+    """Ratings per value, each with its kind of feedback and the total of that kind.
+
+    A row with a ``votes`` column counts that many times.
+    """
+    votes = F.col("votes") if "votes" in raw_ratings.columns else F.lit(1)
     return (
         require_key(raw_ratings, "book_rating")
         .groupBy("book_rating")
-        .agg(F.count("*").alias("rating_count"))
+        .agg(F.sum(votes).alias("rating_count"))
         .withColumn("feedback", feedback_kind(F.col("book_rating")))
         .withColumn("feedback_count", F.sum("rating_count").over(Window.partitionBy("feedback")))
         .orderBy("book_rating")
