@@ -8,6 +8,7 @@ from quietshelf.analysis.ratings import edition_moments
 from quietshelf.functions.isbn import edition_key
 from quietshelf.functions.scores import book_category, engagement_score, rating_gap
 from quietshelf.operators.ranking import sort_by
+from quietshelf.rules import GEM_RULE, GemRule
 
 
 def community_measures(community: DataFrame) -> DataFrame:
@@ -36,23 +37,25 @@ def master_scope(joined: DataFrame) -> DataFrame:
     return joined.where(F.col("is_uk_publisher") | F.isnotnull("linked_isbn"))
 
 
-def score_books(joined: DataFrame) -> DataFrame:
+def score_books(joined: DataFrame, rule: GemRule = GEM_RULE) -> DataFrame:
     """Add the rating gap, the category and the engagement score."""
     community, catalog = F.col("bc_rating"), F.col("goodreads_rating")
     reviews = F.col("goodreads_review_count")
     return joined.withColumns(
         {
             "rating_gap": rating_gap(community, catalog),
-            "book_category": book_category(community, reviews),
+            "book_category": book_category(community, reviews, rule),
             "engagement_score": engagement_score(catalog, reviews),
         }
     )
 
 
-def master_dataset(books: DataFrame, community: DataFrame, key: Column | None = None) -> DataFrame:
+def master_dataset(
+    books: DataFrame, community: DataFrame, key: Column | None = None, rule: GemRule = GEM_RULE
+) -> DataFrame:
     """One scored row per book in scope, unsorted; see ``by_engagement``."""
     joined = join_community(books, community, key)
-    return score_books(master_scope(joined)).select(schemas.MASTER.names)
+    return score_books(master_scope(joined), rule).select(schemas.MASTER.names)
 
 
 def by_engagement(master: DataFrame) -> DataFrame:

@@ -104,12 +104,12 @@ def headline_metrics(community_rating: Column, is_uk: Column) -> dict[str, Colum
     }
 
 
-def executive_summary(master: DataFrame) -> DataFrame:
+def executive_summary(master: DataFrame, rule: GemRule = GEM_RULE) -> DataFrame:
     """Seven figures on the size of the opportunity, as rows of metric and value."""
     underrated = F.col("rating_gap") > rules.NOTABLE_GAP
     metrics = headline_metrics(F.col("bc_rating"), F.col("is_uk_publisher")) | {
         f"Books with Rating Gap > {rules.NOTABLE_GAP}": F.count_if(underrated),
-        "Hidden Gems Identified": F.count_if(is_hidden_gem()),
+        "Hidden Gems Identified": F.count_if(is_hidden_gem(rule)),
     }
     return metric_rows(master, metrics, "double")
 

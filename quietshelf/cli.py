@@ -6,14 +6,16 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quietshelf import plans
 from quietshelf.errors import QuietshelfError
 from quietshelf.jobs.publish import run_sql
-from quietshelf.jobs.stages import STAGES, run_stages
+from quietshelf.jobs.stages import STAGES, run_stages, stages_for
 from quietshelf.jobs.workspace import Workspace
+from quietshelf.rules import GEM_RULE, GemRule
 from quietshelf.session import build_session
 from quietshelf.sources.sinks import write_csv, write_parquet
 from quietshelf.storage import filesystem
@@ -38,17 +40,27 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
+def _gem_rule(args: argparse.Namespace) -> GemRule:
+    return GemRule(**{field.name: getattr(args, field.name) for field in fields(GemRule)})
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return run_stages(spark, args.input, args.output, only=args.stage, resume=args.resume)
+    options = {"only": args.stage, "resume": args.resume, "stages": stages_for(_gem_rule(args))}
+    return run_stages(spark, args.input, args.output, **options)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    query = available_queries()[args.name]
-    if args.output is None:
-        return query(spark, args.input)
-    if "output_dir" not in inspect.signature(query).parameters:
-        raise QuietshelfError(f"'{args.name}' stores nothing itself; use --save for its result")
-    return query(spark, args.input, args.output)
+    query, options = available_queries()[args.name], {}
+    accepted = inspect.signature(query).parameters
+    if args.output is not None:
+        if "output_dir" not in accepted:
+            raise QuietshelfError(f"'{args.name}' stores nothing itself; use --save for its result")
+        options["output_dir"] = args.output
+    if (rule := _gem_rule(args)) != GEM_RULE:
+        if "rule" not in accepted:
+            raise QuietshelfError(f"'{args.name}' takes no thresholds for hidden gems")
+        options["rule"] = rule
+    return query(spark, args.input, **options)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -86,6 +98,14 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("output", nargs="?", help="folder for what the query stores, if it does")
     query.set_defaults(action=_query)
 
+    for command in (run, query):
+        thresholds = command.add_argument_group("thresholds for hidden gems")
+        for field in fields(GemRule):
+            flag = f"--{field.name.replace('_', '-')}"
+            thresholds.add_argument(
+                flag, type=field.type, default=field.default, help="default: %(default)s"
+            )
+
     sql = commands.add_parser("sql", parents=[shared], help="query the tables of a finished run")
     sql.add_argument("output", help="output folder of the run")
     sql.add_argument("text", help="SQL over the published tables and master")

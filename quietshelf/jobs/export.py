@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from quietshelf.analysis import dashboard, reports
 from quietshelf.jobs import outputs
 from quietshelf.jobs.workspace import Workspace, concurrently, markdown_table
+from quietshelf.rules import GEM_RULE, GemRule
 from quietshelf.storage import filesystem
 
 
@@ -16,16 +17,16 @@ def _write_briefing(workspace: Workspace, sections: dict[str, DataFrame]) -> Non
     filesystem.write_text(spark, workspace.path(outputs.BRIEFING_FILE), f"# Briefing\n\n{page}")
 
 
-def write_reports(workspace: Workspace) -> dict[str, int]:
-    """Write the five CSV reports and a one-page briefing.
+def write_reports(workspace: Workspace, rule: GemRule = GEM_RULE) -> dict[str, int]:
+    """Write the five CSV reports and a one-page briefing, and report the widest rating gaps.
 
     Without the demographic table, the age group report is written empty.
     """
     master = workspace.load(outputs.MASTER)
     demographics = workspace.load(outputs.TABLES["demographic_ratings"], required=False)
-    summary = reports.executive_summary(master)
+    summary = reports.executive_summary(master, rule)
     publishers = reports.uk_publisher_performance(master)
-    gems = reports.hidden_gems(master)
+    gems = reports.hidden_gems(master, rule)
     saved = workspace.save(
         {
             outputs.UK_PUBLISHER_REPORT: publishers,
@@ -40,6 +41,11 @@ def write_reports(workspace: Workspace) -> dict[str, int]:
         workspace,
         {"Summary": summary, "Leading UK publishers": publishers, "Leading gems": leading_gems},
     )
+    shown = ("title", "authors", "goodreads_rating", "bc_rating", "rating_difference")
+    workspace.report(
+        community_favorites=reports.community_favorites(master).limit(10).select(*shown),
+        catalog_favorites=reports.catalog_favorites(master).limit(10).select(*shown),
+    )
     return saved
 
 

@@ -12,6 +12,7 @@ from quietshelf.errors import StageFailedError
 from quietshelf.jobs import clean, explore, export, outputs, publish
 from quietshelf.jobs.outputs import Output
 from quietshelf.jobs.workspace import Workspace
+from quietshelf.rules import GEM_RULE, GemRule
 from quietshelf.sources.inputs import Inputs
 from quietshelf.storage import filesystem
 
@@ -20,60 +21,71 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Stage:
-    """A step of the run. ``job`` saves the ``outputs`` and returns their row counts by name."""
+    """A step of the run. ``job`` saves the ``outputs`` and returns their row counts by name.
+
+    ``settings`` describes what else, besides the inputs, its outputs and all later ones depend on.
+    """
 
     number: int
     name: str
     job: Callable[[Inputs, Workspace], dict[str, int]]
     outputs: tuple[Output, ...]
-
-
-STAGES = (
-    Stage(1, "explore", explore.explore_sources, (outputs.SOURCE_PROFILE,)),
-    Stage(2, "catalog", clean.save_clean_catalog, (outputs.BOOKS,)),
-    Stage(
-        3,
-        "community",
-        clean.save_clean_community,
-        (
-            outputs.COMMUNITY_RATINGS,
-            outputs.READERS,
-            outputs.DEMOGRAPHIC_RATINGS,
-            outputs.ENRICHED_RATINGS,
+    settings: str = ""
+
+
+def stages_for(rule: GemRule) -> tuple[Stage, ...]:
+    """The six stages, with these thresholds for hidden gems."""
+    return (
+        Stage(1, "explore", explore.explore_sources, (outputs.SOURCE_PROFILE,)),
+        Stage(2, "catalog", clean.save_clean_catalog, (outputs.BOOKS,)),
+        Stage(
+            3,
+            "community",
+            clean.save_clean_community,
+            (
+                outputs.COMMUNITY_RATINGS,
+                outputs.READERS,
+                outputs.DEMOGRAPHIC_RATINGS,
+                outputs.ENRICHED_RATINGS,
+            ),
+        ),
+        Stage(
+            4,
+            "publish",
+            lambda _, workspace: publish.publish_and_score(workspace, rule),
+            (*outputs.TABLES.values(), outputs.MASTER),
+            repr(rule),
         ),
-    ),
-    Stage(
-        4,
-        "publish",
-        lambda _, workspace: publish.publish_and_score(workspace),
-        (*outputs.TABLES.values(), outputs.MASTER),
-    ),
-    Stage(
-        5,
-        "reports",
-        lambda _, workspace: export.write_reports(workspace),
-        (
-            outputs.UK_PUBLISHER_REPORT,
-            outputs.COMPARISON_REPORT,
-            outputs.GEM_REPORT,
-            outputs.AGE_GROUP_REPORT,
-            outputs.EXECUTIVE_SUMMARY,
+        Stage(
+            5,
+            "reports",
+            lambda _, workspace: export.write_reports(workspace, rule),
+            (
+                outputs.UK_PUBLISHER_REPORT,
+                outputs.COMPARISON_REPORT,
+                outputs.GEM_REPORT,
+                outputs.AGE_GROUP_REPORT,
+                outputs.EXECUTIVE_SUMMARY,
+            ),
         ),
-    ),
-    Stage(
-        6,
-        "dashboard",
-        lambda _, workspace: export.export_dashboard(workspace),
-        (outputs.EXTRACT, outputs.EXTRACT_SUMMARY, outputs.EXTRACT_PUBLISHERS),
-    ),
-)
+        Stage(
+            6,
+            "dashboard",
+            lambda _, workspace: export.export_dashboard(workspace),
+            (outputs.EXTRACT, outputs.EXTRACT_SUMMARY, outputs.EXTRACT_PUBLISHERS),
+        ),
+    )
+
+
+STAGES = stages_for(GEM_RULE)
 
 
 class Journal:
-    """One note per stage, kept beside the outputs: which run began it, and what it saved."""
+    """One note per stage, kept beside the outputs: which run began it, on what, and its result."""
 
-    def __init__(self, workspace: Workspace, stages: Sequence[Stage]):
+    def __init__(self, workspace: Workspace, stages: Sequence[Stage], inputs: Inputs):
         self._workspace = workspace
+        self._inputs = {"folder": inputs.folder, "fingerprint": inputs.fingerprint()}
         self._notes = {stage: self._read(stage) for stage in stages}
         self._run = max(note["run"] for note in self._notes.values()) + 1
 
@@ -91,17 +103,22 @@ class Journal:
 
     def note(self, stage: Stage, saved: dict[str, int] | None) -> None:
         """Record that this run began a stage (``None``) or finished it."""
-        self._notes[stage] = {"run": self._run, "saved": saved}
+        basis = self._inputs | {"settings": stage.settings}
+        self._notes[stage] = {"run": self._run, "saved": saved, **basis}
         text = json.dumps(self._notes[stage])
         filesystem.write_text(self._workspace.spark, self._path(stage), text)
 
     def remaining(self) -> list[Stage]:
-        """The stages from the first that is unfinished, damaged or older than its inputs."""
+        """The stages from the first that is unfinished, damaged or out of date."""
         stages, newest_input = list(self._notes), 0
         for index, (stage, note) in enumerate(self._notes.items()):
             current = note["saved"] is not None and note["run"] >= newest_input
             if not (current and all(map(self._workspace.holds, stage.outputs))):
                 return stages[index:]
+            basis = note.get("fingerprint"), note.get("settings")
+            if basis != (self._inputs["fingerprint"], stage.settings):
+                log.warning("stage '%s' ran on other inputs or settings; redoing it", stage.name)
+                return stages[index:]
             newest_input = note["run"]
         return []
 
@@ -131,13 +148,13 @@ def run_stages(
 ) -> DataFrame:
     """Run all stages in order, or ``only`` one, and return what the output folder now holds.
 
-    With ``resume``, the stages that an earlier run over the same inputs finished are left as they
-    are. The first failure ends the run with a ``StageFailedError``.
+    With ``resume``, the stages that an earlier run finished with the same input files and settings
+    are left as they are. The first failure ends the run with a ``StageFailedError``.
     """
     if only is not None and only not in {stage.number for stage in stages}:
         raise ValueError(f"there is no stage {only}")
     inputs, workspace = Inputs(spark, input_dir), Workspace(spark, output_dir)
-    journal = Journal(workspace, stages)
+    journal = Journal(workspace, stages, inputs)
     pending = journal.remaining() if resume else stages
     planned = [stage for stage in pending if only in (None, stage.number)]
 

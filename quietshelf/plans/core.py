@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quietshelf.analysis import master, ratings
 from quietshelf.cleaning import catalog, community
 from quietshelf.plans.datasets import Datasets
+from quietshelf.rules import GEM_RULE, GemRule
 
 
 def catalog_book_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,9 +55,9 @@ def demographic_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return Datasets(spark, data_dir).demographics
 
 
-def master_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+def master_dataset(spark: SparkSession, data_dir: str, rule: GemRule = GEM_RULE) -> DataFrame:
     """One scored, classified row per UK or community-rated book, most engaging first."""
-    return master.by_engagement(Datasets(spark, data_dir).master)
+    return master.by_engagement(Datasets(spark, data_dir, rule).master)
 
 
 def master_isbn_bridged(spark: SparkSession, data_dir: str) -> DataFrame:

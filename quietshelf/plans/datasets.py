@@ -2,7 +2,7 @@
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quietshelf import schemas
 from quietshelf.analysis import ratings
@@ -11,12 +11,17 @@ from quietshelf.analysis.master import master_dataset
 from quietshelf.analysis.patterns import clean_genres
 from quietshelf.cleaning import catalog, community
 from quietshelf.operators.shaping import add_absent_columns
+from quietshelf.rules import GEM_RULE, GemRule
 from quietshelf.sources.inputs import Inputs
 
 
 class Datasets(Inputs):
     """The datasets derived from an input folder. All are lazy plans, and nothing is stored."""
 
+    def __init__(self, spark: SparkSession, folder: str, rule: GemRule = GEM_RULE):
+        super().__init__(spark, folder)
+        self.rule = rule
+
     def raw(self, name: str) -> DataFrame:
         """A source with all its declared columns, null where it lacks one."""
         return add_absent_columns(self.read(name), schemas.SOURCES[name])
@@ -65,7 +70,7 @@ class Datasets(Inputs):
     @cached_property
     def master(self) -> DataFrame:
         """The master dataset, unsorted."""
-        return master_dataset(self.books, self.community)
+        return master_dataset(self.books, self.community, rule=self.rule)
 
     @cached_property
     def extract(self) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quietshelf.analysis import companions, dashboard, reports, sales
 from quietshelf.plans.datasets import Datasets
+from quietshelf.rules import GEM_RULE, GemRule
 
 
 def uk_publisher_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +22,9 @@ def rating_gap_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.gap_favorites(Datasets(spark, data_dir).master)
 
 
-def hidden_gems(spark: SparkSession, data_dir: str) -> DataFrame:
+def hidden_gems(spark: SparkSession, data_dir: str, rule: GemRule = GEM_RULE) -> DataFrame:
     """Books that the community rates highly, on enough votes, and few catalog users know."""
-    return reports.hidden_gems(Datasets(spark, data_dir).master)
+    return reports.hidden_gems(Datasets(spark, data_dir, rule).master, rule)
 
 
 def age_group_preferences(spark: SparkSession, data_dir: str) -> DataFrame:

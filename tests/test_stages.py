@@ -83,12 +83,23 @@ def test_the_run_keeps_its_findings(finished_run):
         "catalog_funnel",
         "community_counts",
         "age_groups",
+        "book_statistics",
         "master_totals",
         "book_categories",
         "most_engaging_books",
     }
 
 
+def test_the_findings_hold_book_statistics_and_the_widest_gaps(spark, awkward_dir, finished_run):
+    workspace = Workspace(spark, str(finished_run))
+    profile = expected(awkward_dir, "numeric_profile").filter("source_name = 'community_ratings'")
+    assert_same_rows(tuples(workspace.finding("book_statistics")), profile.fetchall())
+    for name in ("community_favorites", "catalog_favorites"):
+        wanted = expected(awkward_dir, "report_top_lists").filter(f"list_name = '{name}'")
+        found = workspace.finding(name).select("title", "rating_difference")
+        assert_same_rows(tuples(found), wanted.select("item_name, score").fetchall())
+
+
 def test_another_session_can_query_the_published_tables(spark, awkward_dir, finished_run):
     workspace = Workspace(spark.newSession(), str(finished_run))
     users = publish.run_sql(workspace, "SELECT * FROM users")
@@ -122,6 +133,49 @@ def test_resume_redoes_stages_that_are_older_than_their_inputs(spark, awkward_di
     assert runs_by_stage(summary) == {1: 1, 2: 1, 3: 1, 4: 2, 5: 3, 6: 3}
 
 
+def test_resume_starts_over_for_other_inputs(spark, samples, run_copy):
+    with pytest.raises(StageFailedError, match="'explore' failed; 0 of 6"):
+        run_stages(spark, f"{samples}/sf0.001", str(run_copy), resume=True, stages=failing_at(1))
+
+
+def test_a_changed_file_changes_the_fingerprint(spark, tmp_path):
+    inputs = Datasets(spark, write_tables(tmp_path))
+    before = inputs.fingerprint()
+    assert inputs.fingerprint() == before
+    write_source(tmp_path / "readers.parquet", "readers", [(1, None, "30")])
+    assert inputs.fingerprint() != before
+
+
+def test_other_gem_thresholds_redo_the_stages_that_use_them(spark, awkward_dir, run_copy):
+    thresholds = ["--min-rating", "3", "--max-reviews", "5000", "--min-votes", "10"]
+    summary = str(run_copy / "summary")
+    command = ["run", awkward_dir, str(run_copy), "--resume", "--save", summary]
+    assert cli.main(command + thresholds) == 0
+    assert runs_by_stage(spark.read.parquet(summary)) == {1: 1, 2: 1, 3: 1, 4: 2, 5: 2, 6: 2}
+
+    gems = read_csv(run_copy / outputs.GEM_REPORT.folder)
+    master = expected(awkward_dir, "master_dataset").df()
+    wanted = set(master.query("bc_rating >= 3 and goodreads_review_count < 5000").book_key)
+    assert {gem["book_key"] for gem in gems} == wanted
+    assert {gem["book_category"] for gem in gems} == {"Hidden Gem"}
+    assert len(wanted) > len(expected(awkward_dir, "hidden_gems"))
+
+
+def test_a_run_on_text_files_loses_no_sound_line_and_quarantines_the_rest(spark, tmp_path, caplog):
+    raw, out = tmp_path / "raw", str(tmp_path / "out")
+    for name in ("catalog_books", "community_books", "readers"):
+        write_source(raw / f"{name}.parquet", name, [])
+    # Made-up damage: two stray quotes and a line with a field too many.
+    lines = ['1;"0000000022;9', *["2;0000000011;8"] * 5000, '3;0000000022";7', "4;5;6;7"]
+    (raw / "ratings.csv").write_text("\n".join(["User-ID;ISBN;Book-Rating", *lines]))
+
+    stored = dict(tuples(stages.run_all_stages(spark, str(raw), out).drop("stage")))
+    assert stored["enriched_ratings"] == 5002
+    skipped = Workspace(spark, out).load(outputs.SKIPPED_LINES)
+    assert tuples(skipped.select("line_bytes", "reason")) == [(b"4;5;6;7", "long_line")]
+    assert "skipped 1 lines of 'reader_ratings'" in caplog.text
+
+
 @pytest.mark.parametrize("stage", [1, 2, 3, 4, 5, 6])
 def test_a_stage_without_its_input_fails(spark, tmp_path, stage):
     with pytest.raises(StageFailedError) as failure:
