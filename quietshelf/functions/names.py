@@ -9,16 +9,20 @@ from quietshelf.functions.text import reread_as_utf8
 
 _GENERATION = "(?:JR|SR|II|III|IV)"
 
-# Capitals and their plain Latin letters: the Russian alphabet as in ISO 9, without diacritics,
-# and the Latin letters that have no Unicode decomposition.
-_CYRILLIC = dict(zip("АБВГДЕЁЖЗИЙКЛМНОПРСТУФХЦЧШЩЫЭЮЯ", "ABVGDEEZZIJKLMNOPRSTUFHCCSSYEUA"))
-_STROKED = dict(zip("ĐĦŁØ", "DHLO"))
+# Capitals and their plain Latin spelling: the Russian and Ukrainian alphabets as English books
+# render them, the Greek one as in ELOT 743, and the Latin letters without a Unicode decomposition.
+_CYRILLIC = """А:A Б:B В:V Г:G Д:D Е:E Ё:E Ж:ZH З:Z И:I Й:Y К:K Л:L М:M Н:N О:O П:P Р:R С:S Т:T У:U
+    Ф:F Х:KH Ц:TS Ч:CH Ш:SH Щ:SHCH Ъ: Ы:Y Ь: Э:E Ю:YU Я:YA Ґ:G Є:YE І:I Ї:YI"""
+_GREEK = """Α:A Β:V Γ:G Δ:D Ε:E Ζ:Z Η:I Θ:TH Ι:I Κ:K Λ:L Μ:M Ν:N Ξ:X Ο:O Π:P Ρ:R Σ:S Τ:T Υ:Y Φ:F
+    Χ:CH Ψ:PS Ω:O Ά:A Έ:E Ή:I Ί:I Ό:O Ύ:Y Ώ:O Ϊ:I Ϋ:Y ΟΥ:OU ΟΎ:OU"""
+_STROKED = "Đ:D Ħ:H Ł:L Ø:O"
 _ACCENTED = {
     letter: base
     for letter in map(chr, range(0xC0, 0x250))
     if "A" <= (base := unicodedata.normalize("NFD", letter)[0]) <= "Z"
 }
-_PLAIN_LETTERS = _CYRILLIC | _STROKED | _ACCENTED
+_PLAIN = dict(pair.split(":") for pair in f"{_CYRILLIC} {_GREEK} {_STROKED}".split()) | _ACCENTED
+_ONE_FOR_ONE = {letter: plain for letter, plain in _PLAIN.items() if len(plain) == 1}
 
 
 def name_key(spelling: Column) -> Column:
@@ -27,7 +31,10 @@ def name_key(spelling: Column) -> Column:
     Letters of other scripts stay as they are. A spelling without letters or digits gives null.
     """
     text = F.upper(F.coalesce(reread_as_utf8(spelling), spelling))
-    text = F.translate(text, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
+    for letters, plain in _PLAIN.items():
+        if letters not in _ONE_FOR_ONE:
+            text = F.replace(text, F.lit(letters), F.lit(plain))
+    text = F.translate(text, "".join(_ONE_FOR_ONE), "".join(_ONE_FOR_ONE.values()))
     surname_first = rf"\A([^,]++),(?!\s*+{_GENERATION}\b)([^,]++)"
     text = F.regexp_replace(text, surname_first, "$2 $1")
     return F.nullif(F.trim(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}]+", " ")), F.lit(""))
@@ -52,3 +59,13 @@ def short_form(key: Column) -> Column:
     """First initial and surname of a name key: ``'ANN KAY MULLER JR'`` gives ``'A MULLER'``."""
     surname = F.substring_index(without_generation(key), " ", -1)
     return F.concat(F.substring(key, 1, 1), F.lit(" "), surname)
+
+
+def initials_form(key: Column) -> Column:
+    """All initials and the surname: ``'ANN KAY MULLER JR'`` gives ``'A K MULLER'``."""
+    return F.regexp_replace(without_generation(key), r"\G(\S)\S*+ ", "$1 ")
+
+
+def in_any_order(key: Column) -> Column:
+    """The words of a name key in alphabetical order."""
+    return F.array_join(F.sort_array(F.split(key, " ")), " ")

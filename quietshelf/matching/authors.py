@@ -1,10 +1,11 @@
 """Merge the spellings of an author's name across both book lists into one identity.
 
-Case, punctuation, accents, name order, garbled encodings and Cyrillic vanish in the name key.
-A key can then be declared a *variant* of one better-attested key, on the first of these grounds:
+Case, punctuation, accents, "Last, First", garbled encodings, Cyrillic and Greek vanish in the name
+key. A key can then be declared a *variant* of one better-attested key, on the first such ground:
 
-* ``same_book``: both are credited first on the same edition or title, and could be one name;
-* ``initials``: it is abbreviated, and nearly all full names that fit are one name;
+* ``same_book``: both are credited first on one edition or one rare title, and could be one name;
+* ``word_order``: it occurs in one list only, and has the same words in another order;
+* ``initials``: it is abbreviated, and nearly all full names that fit all its initials are one name;
 * ``typo``: it is rare, occurs in one list only, and is one edit from a far commoner name.
 
 Since a variant has only one parent, an ambiguous "J. Smith" cannot fuse John with Jane.
@@ -18,6 +19,8 @@ from quietshelf.functions import spelling
 from quietshelf.functions.books import author_names, title_stem
 from quietshelf.functions.control import computed_once
 from quietshelf.functions.names import (
+    in_any_order,
+    initials_form,
     is_abbreviated,
     is_latin,
     name_key,
@@ -30,10 +33,15 @@ from quietshelf.operators.components import cluster_by_keys
 from quietshelf.operators.joins import lookup, spread
 from quietshelf.operators.ranking import dedup_first
 from quietshelf.operators.shaping import require_key, stack
-from quietshelf.storage.scratch import materialize
+from quietshelf.storage.scratch import materialize, short_lived_tables
 
-# Edits allowed between two names on the same book.
-_SAME_BOOK_EDITS = 2
+# Two names on one book may differ by an edit for every so many letters, and by two at most.
+# Unrelated books share titles, so a title vouches for less than an edition does.
+_LETTERS_PER_EDIT = {"edition": 5, "title": 8}
+_MOST_EDITS = 2
+
+# A title under more names than this is a common one, and vouches for nothing.
+_NAMES_OF_RARE_TITLE = 6
 
 # The share of fitting records that one full name needs in order to claim an abbreviation.
 _DOMINANT_SHARE = 0.8
@@ -43,15 +51,36 @@ _TYPO_LENGTH = 10
 _TYPO_ODDS = 3
 
 
+def _apart(credits: DataFrame, known: DataFrame) -> DataFrame:
+    """Split a ``spelling`` such as "Ada Okoro, Ben Marsh" if every part is a ``known`` full name.
+
+    Adds ``seat``, the place of each name within the original spelling.
+    """
+    parts = F.split("spelling", r"\s?(?:[,;&]|\band\b)\s*")
+    joint = credits.select("spelling", parts.alias("parts")).where(
+        (F.size("parts") > 1) & F.forall("parts", lambda part: part.contains(" "))
+    )
+    named = joint.distinct().withColumn("part", F.explode("parts"))
+    attested = lookup(named, known.select("spelling").distinct().toDF("part"), "part", "semi")
+    teams = attested.groupBy("spelling", "parts").count().where(F.col("count") == F.size("parts"))
+    people = F.posexplode(F.coalesce("parts", F.array("spelling"))).alias("seat", "spelling")
+    others = credits.drop("spelling").columns
+    return lookup(credits, materialize(teams, "teams"), "spelling", "left").select(*others, people)
+
+
 def _credits(raw_catalog: DataFrame, raw_community_books: DataFrame) -> DataFrame:
     """One row per name on a record; the first name also carries the keys of the ``books``."""
     title = F.concat(F.lit("title "), title_stem(F.col("title")))
-    credits = (
+    listed = (
         book_records(raw_catalog, raw_community_books)
         .select("*", F.posexplode(author_names(F.col("authors"))).alias("position", "spelling"))
         .withColumn("books", F.when(F.col("position") == 0, F.array_append("editions", title)))
+    )
+    listed = materialize(listed.select("source_name", "spelling", "books"), "listed-names")
+    credits = (
+        _apart(listed, listed)
+        .withColumn("books", F.when(F.col("seat") == 0, F.col("books")))
         .withColumn("name", computed_once(name_key(F.col("spelling"))))
-        .select("source_name", "spelling", "name", "books")
     )
     return materialize(require_key(credits, "name"), "credits")
 
@@ -78,49 +107,82 @@ def _with_lead(names: DataFrame, key: str, *totals: Column) -> DataFrame:
     return pairs.withColumn("parent", F.col("lead.name")).where(F.col("parent") != F.col("name"))
 
 
+def _claims(pairs: DataFrame) -> DataFrame:
+    return pairs.select("name", "parent", F.col("lead.records").alias("support"))
+
+
+def _in_one_list() -> Column:
+    return F.col("standing.catalog_records").isin(0, F.col("standing.records"))
+
+
+def _is_misspelling(one: Column, other: Column, letters_per_edit: Column) -> Column:
+    """Whether two names differ by few edits for their length; swapped letters count as one."""
+    edits = F.floor(spelling.longer_length(one, other) / letters_per_edit).cast("int")
+    same_letters = F.sort_array(F.split(one, "")) == F.sort_array(F.split(other, ""))
+    limit = F.least(F.when(same_letters, 2 * edits).otherwise(edits), F.lit(_MOST_EDITS))
+    return spelling.distance_within(one, other, limit) >= 0
+
+
 def _same_book_variants(credits: DataFrame, names: DataFrame) -> DataFrame:
     books = require_key(credits.select("name", F.explode("books").alias("book")), "book")
     name, parent = F.col("name"), F.col("parent")
-    # Unrelated books share titles, so only an edition can vouch for a name in another script.
     by_edition = ~F.col("book").startswith("title")
+    vouched = by_edition | (F.col("rivals") <= _NAMES_OF_RARE_TITLE)
+
     other_script = by_edition & F.col("lead.latin") & ~F.col("standing.latin")
-    abbreviation = ~F.col("standing.full") & (short_form(name) == short_form(parent))
-    bare_names = without_generation(name), without_generation(parent)
-    misspelling = spelling.distance_within(*bare_names, F.lit(_SAME_BOOK_EDITS)) >= 0
+    initials = F.when(by_edition, short_form(name)).otherwise(initials_form(name))
+    fitting = initials.isin(short_form(parent), initials_form(parent))
+    abbreviation = ~F.col("standing.full") & fitting
+    letters = F.when(by_edition, _LETTERS_PER_EDIT["edition"]).otherwise(_LETTERS_PER_EDIT["title"])
+    misspelling = _is_misspelling(without_generation(name), without_generation(parent), letters)
     return (
         _with_lead(lookup(books.distinct(), names, "name"), "book")
-        .where(other_script | abbreviation | misspelling)
+        .where(vouched & (other_script | abbreviation | misspelling))
         .groupBy("name", "parent")
         .agg(F.count("*").alias("support"))
     )
 
 
+def _reordered_variants(names: DataFrame) -> DataFrame:
+    full = names.where("standing.full").withColumn("words", in_any_order(F.col("name")))
+    return _claims(_with_lead(full, "words").where(_in_one_list()))
+
+
 def _abbreviated_variants(names: DataFrame) -> DataFrame:
-    is_full = F.col("standing.full")
+    name, is_full = F.col("name"), F.col("standing.full")
+    forms = F.array(initials_form(name), F.when(is_full, short_form(name)))
+    filed = names.withColumn("short", F.explode(F.array_distinct(F.array_compact(forms))))
     fitting = F.sum(F.when(is_full, F.col("standing.records"))).alias("fitting_records")
-    return (
-        _with_lead(names.withColumn("short", short_form(F.col("name"))), "short", fitting)
-        .where(~is_full & (F.col("lead.records") >= _DOMINANT_SHARE * F.col("fitting_records")))
-        .select("name", "parent", F.col("lead.records").alias("support"))
-    )
+    dominant = F.col("lead.records") >= _DOMINANT_SHARE * F.col("fitting_records")
+    return _claims(_with_lead(filed, "short", fitting).where(~is_full & dominant))
 
 
 def _mistyped_variants(names: DataFrame) -> DataFrame:
-    records = F.col("standing.records")
-    in_one_list = F.col("standing.catalog_records").isin(0, records)
+    # A name has two patterns per letter, so they carry a digest and not the name itself.
     long_names = names.where(F.col("standing.full") & (F.length("name") >= _TYPO_LENGTH))
-    pattern = F.explode(spelling.one_edit_patterns(F.col("name")))
-    patterns = spread(long_names, "name").withColumn("pattern", pattern)
-    return (
-        _with_lead(patterns, "pattern")
-        .where(in_one_list & (F.col("lead.records") >= _TYPO_ODDS * records))
-        .select("name", "parent", F.col("lead.records").alias("support"))
+    long_names = long_names.withColumn("digest", F.unhex(F.md5("name")))
+    patterns = spread(long_names, "name").select(
+        F.struct("standing.records", "digest").alias("own"),
+        _in_one_list().alias("in_one_list"),
+        spelling.one_edit_patterns(F.col("name")).alias("patterns"),
     )
+    patterns = materialize(patterns, "patterns").withColumn("pattern", F.explode("patterns"))
+    rivals = F.count("*").alias("rivals")
+    leads = patterns.groupBy("pattern").agg(F.max("own").alias("lead"), rivals)
+    typos = (
+        lookup(patterns.where("in_one_list"), leads.where(F.col("rivals") > 1), "pattern")
+        .where(F.col("lead.records") >= _TYPO_ODDS * F.col("own.records"))
+        .select("own.digest", F.col("lead.digest").alias("lead_digest"), "lead")
+    )
+    spelled = long_names.select("digest", "name")
+    parents = spelled.toDF("lead_digest", "parent")
+    return _claims(lookup(lookup(typos, spelled, "digest"), parents, "lead_digest"))
 
 
 def _parents(credits: DataFrame, names: DataFrame) -> DataFrame:
     grounds = {
         "same_book": _same_book_variants(credits, names),
+        "word_order": _reordered_variants(names),
         "initials": _abbreviated_variants(names),
         "typo": _mistyped_variants(names),
     }
@@ -132,13 +194,7 @@ def _parents(credits: DataFrame, names: DataFrame) -> DataFrame:
     return best.select("name", "parent", "match_rule")
 
 
-def resolve_authors(raw_catalog: DataFrame, raw_community_books: DataFrame) -> DataFrame:
-    """One row per ``spelling``, with the ``author`` it stands for and the rule that says so.
-
-    ``author`` is the commonest tidy spelling of the identity's leading name. ``match_rule`` is
-    ``same_name`` for the spellings of that name, and otherwise the ground for the variant.
-    """
-    credits = _credits(raw_catalog, raw_community_books)
+def _identities(credits: DataFrame) -> DataFrame:
     names = _names(credits)
     linked = names.select("name").join(_parents(credits, names), "name", "left")
     identities = cluster_by_keys(linked, F.array("name", "parent"))
@@ -163,9 +219,20 @@ def resolve_authors(raw_catalog: DataFrame, raw_community_books: DataFrame) -> D
     )
 
 
+def resolve_authors(raw_catalog: DataFrame, raw_community_books: DataFrame) -> DataFrame:
+    """One row per ``spelling``, with the ``author`` it stands for and the rule that says so.
+
+    ``author`` is the commonest tidy spelling of the identity's leading name. ``match_rule`` is
+    ``same_name`` for the spellings of that name, and otherwise the ground for the variant.
+    """
+    with short_lived_tables(raw_catalog.sparkSession) as keep:
+        return keep(_identities(_credits(raw_catalog, raw_community_books)), "identities")
+
+
 def resolved_author_profiles(master: DataFrame, identities: DataFrame) -> DataFrame:
     """Author profiles in which all spellings of an author, from ``resolve_authors``, are one."""
     credits = per_author(master.drop("title")).withColumnRenamed("author", "spelling")
+    credits = _apart(materialize(credits, "credits"), identities)
     resolved = lookup(credits, identities.select("spelling", "author"), "spelling", "left")
     named = resolved.withColumn("author", F.coalesce("author", "spelling"))
     return profile_authors(named.dropDuplicates(["book_key", "author"]))
