@@ -1,14 +1,13 @@
 """Popular favorites that share their fans with a hidden gem, to promote it beside them.
 
-A reader who is a fan of G gems and F favorites ties G x F pairs together, so one who likes
-nearly everything would pair the whole catalog with itself. The keenest readers are therefore set
-apart without changing the result:
-
-* Ordinary fans are counted pair by pair.
-* Each book lists its keen fans, and a pair gets the size of the overlap added.
-* A pair that shares keen fans alone is proposed by the least keen of them. Among the favorites that
-  agree on that reader and on all keener ones, only the smallest can win this way: each shares at
-  least as many fans with the gem, in a smaller union. So a keen reader proposes just those.
+A reader who is a fan of G gems and F favorites ties G x F pairs together. Two exact measures, which
+apply to all readers alike, keep keen readers from pairing the catalog with itself over and over:
+
+* Readers who like much the same books form a *panel*. A book's fans on a panel are a bit mask, and
+  a pair of books meets once per panel. Any other reader is a panel of one.
+* A pair is proposed by the least keen panel that it shares. Among the favorites that have the same
+  fans on that panel and on all keener ones, only the smallest can win this way: each shares at
+  least as many fans with the gem, in a smaller union. So the others propose nothing.
 """
 
 from pyspark.sql import DataFrame
@@ -16,100 +15,105 @@ from pyspark.sql import functions as F
 
 from quietshelf import rules
 from quietshelf.functions.scores import is_hidden_gem
-from quietshelf.operators.joins import lookup, tiled_join
-from quietshelf.operators.ranking import top_k, top_k_per_group
-from quietshelf.operators.shaping import require_key, stack
-from quietshelf.storage.scratch import materialize
+from quietshelf.operators.joins import lookup, salted_lookup, tiled_join
+from quietshelf.operators.ranking import running_total, top_k_per_group
+from quietshelf.operators.shaping import require_key
+from quietshelf.storage.scratch import materialize, short_lived_tables
 
-# A reader counts as keen from this many pairs on. Only so many are set apart, which bounds each
-# book's list; any others are counted as ordinary fans.
-KEEN_PAIRS = 10_000
-KEEN_READERS = 256
+_MASK_WORDS = 4
+_PANEL_SEATS = 64 * _MASK_WORDS
 
+_PAIR = ["gem_isbn", "favorite_isbn"]
+_PAIRS_TIED = "double(count_if(is_gem)) * count_if(NOT is_gem) AS pairs"
+_SHARED_FANS = " + ".join(
+    f"bit_count(gem_mask[{word}] & favorite_mask[{word}])" for word in range(_MASK_WORDS)
+)
 
-def _fans(master: DataFrame, ratings: DataFrame, keen_pairs: int) -> DataFrame:
-    """One row per fan of a gem or a favorite, with ``is_gem`` and, if keen, the fan's ``pairs``."""
+
+def _fans(master: DataFrame, ratings: DataFrame) -> DataFrame:
+    """One row per fan of a gem or a favorite, with ``is_gem``."""
     books = master.where(is_hidden_gem() | (F.col("book_category") == rules.POPULAR_FAVORITE))
+    books = materialize(books.select("isbn", is_hidden_gem().alias("is_gem")), "books")
     likes = (
         require_key(ratings, "user_id")
         .where(F.col("book_rating") >= rules.FAN_RATING)
         .select("user_id", F.col("isbn_clean").alias("isbn"))
         .distinct()
     )
-    fans = lookup(likes, books.select("isbn", is_hidden_gem().alias("is_gem")), "isbn")
-    fans = materialize(fans, "fans")
-
-    pair_count = F.count_if("is_gem").cast("double") * F.count_if(~F.col("is_gem"))
-    readers = fans.groupBy("user_id").agg(pair_count.alias("pairs"))
-    busy = readers.where(F.col("pairs") >= keen_pairs)
-    keen = materialize(top_k(busy, [F.desc("pairs"), "user_id"], KEEN_READERS), "keen-readers")
-    marked = fans.join(F.broadcast(keen), "user_id", "left")
-    return marked.withColumn("is_keen", F.isnotnull("pairs"))
-
-
-def _fan_counts(fans: DataFrame) -> DataFrame:
-    """Per book: its number of ``fans``, and its ``keen_fans`` from the keenest down."""
-    by_keenness = F.sort_array(F.collect_list(F.struct("pairs", "user_id")), asc=False)
-    keen = fans.where("is_keen").groupBy("isbn").agg(by_keenness["user_id"].alias("keen_fans"))
-    books = (
-        fans.groupBy("isbn")
-        .agg(F.bool_or("is_gem").alias("is_gem"), F.count("*").alias("fans"))
-        .join(keen, "isbn", "left")
-        .withColumn("keen_fans", F.coalesce("keen_fans", F.array()))
+    return materialize(salted_lookup(likes, books, "isbn"), "fans")
+
+
+def _seats(fans: DataFrame) -> DataFrame:
+    """The ``panel`` and ``seat`` of each reader who ties any pair; keener panels come first."""
+    readers = fans.groupBy("user_id").agg(F.expr(_PAIRS_TIED)).where("pairs > 0")
+    readers = materialize(readers, "readers")
+    keenest = readers.agg(F.max("pairs")).first()[0] or 1.0
+    level = F.floor(F.log(4.0, keenest / F.col("pairs")))
+    numbered = running_total(readers.withColumn("level", level), "level", "user_id", F.lit(1), "n")
+    number = F.shiftleft("level", 56) + F.col("n") - 1
+    benches = numbered.select("user_id", "pairs", number - number % _PANEL_SEATS, number)
+    benches = materialize(benches.toDF("user_id", "pairs", "bench", "number"), "benches")
+
+    # A bench of equally keen readers becomes a panel if it then ties fewer pairs than they do.
+    liked = lookup(fans, benches, "user_id").select("bench", "isbn", "is_gem").distinct()
+    together = liked.groupBy("bench").agg(F.expr(_PAIRS_TIED))
+    apart = benches.groupBy("bench").agg(F.sum("pairs").alias("pairs_apart"))
+    choices = together.join(apart, "bench").selectExpr("bench", "pairs < pairs_apart AS pays")
+    panel = F.when(F.col("pays"), F.col("bench")).otherwise(F.col("number"))
+    seat = (F.col("number") - panel).cast("int").alias("seat")
+    return benches.join(choices, "bench").select("user_id", panel.alias("panel"), seat)
+
+
+def _masks(fans: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
+    """Each book's ``mask`` on each ``panel``, and whether it ``proposes`` pairs there."""
+    words = (f"bit_or(if(seat DIV 64 = {n}, shiftleft(1L, seat), 0))" for n in range(_MASK_WORDS))
+    seated = lookup(fans, _seats(fans), "user_id").groupBy("isbn", "is_gem", "panel")
+    masks = materialize(seated.agg(F.array(*map(F.expr, words)).alias("mask")), "masks")
+
+    # Favorites with the same fans so far have the same sum of hashes.
+    step = F.xxhash64("panel", "mask").cast("decimal(38)")
+    favorites = running_total(masks.where("NOT is_gem"), "isbn", "panel", step, "so_far")
+    smallest = top_k_per_group(
+        lookup(favorites, sizes, "isbn"), ["panel", "so_far"], ["fans", "isbn"], k, "place"
     )
-    return materialize(books, "fan-counts")
+    marked = masks.join(smallest.select("isbn", "panel", "place"), ["isbn", "panel"], "left")
+    return materialize(marked.withColumn("proposes", F.isnotnull("place")), "masks")
 
 
-def _candidate_pairs(fans: DataFrame, books: DataFrame, k: int) -> DataFrame:
-    """The pairs that can be among a gem's best ``k``, with their ordinary shared fans."""
-    keenly_liked = (
-        books.where(~F.col("is_gem"))
-        .select("*", F.posexplode("keen_fans").alias("position", "user_id"))
-        .withColumn("as_keen", F.slice("keen_fans", 1, F.col("position") + 1))
-    )
-    shortlist = top_k_per_group(keenly_liked, ["as_keen"], ["fans", "isbn"], k, "place")
-    favorites = stack(
-        [
-            fans.where(~F.col("is_gem") & ~F.col("is_keen")).select("isbn", "user_id"),
-            shortlist.select("isbn", "user_id"),
-        ]
-    )
-    gems = fans.where("is_gem").select(F.col("isbn").alias("gem_isbn"), "user_id", "is_keen")
-    return (
-        tiled_join(gems, favorites.withColumnRenamed("isbn", "favorite_isbn"), ["user_id"])
-        .groupBy("gem_isbn", "favorite_isbn")
-        .agg(F.count_if(~F.col("is_keen")).alias("ordinary_fans"))
-    )
+def _shared_fans(masks: DataFrame) -> DataFrame:
+    """The pairs that can be among a gem's best, with their exact ``shared_fans``."""
+
+    def side(name: str, condition: str) -> DataFrame:
+        rows = masks.where(condition).select("panel", "isbn", "mask")
+        return rows.toDF("panel", f"{name}_isbn", f"{name}_mask")
+
+    gems, shared = side("gem", "is_gem"), F.expr(f"sum({_SHARED_FANS}) AS shared_fans")
+    proposed = tiled_join(gems, side("favorite", "proposes"), ["panel"]).groupBy(_PAIR).agg(shared)
+    proposed = materialize(proposed, "proposed-pairs")
+    silent = side("favorite", "NOT is_gem AND NOT proposes")
+    overlooked = lookup(lookup(proposed, silent, "favorite_isbn"), gems, ["gem_isbn", "panel"])
+    both = proposed.unionByName(overlooked.groupBy(_PAIR).agg(shared))
+    return both.groupBy(_PAIR).agg(F.sum("shared_fans").alias("shared_fans"))
 
 
 def companion_favorites(
-    master: DataFrame,
-    ratings: DataFrame,
-    k: int = 3,
-    min_shared: int = 2,
-    keen_pairs: int = KEEN_PAIRS,
+    master: DataFrame, ratings: DataFrame, k: int = 3, min_shared: int = 2
 ) -> DataFrame:
     """For each hidden gem, the ``k`` popular favorites whose fans overlap most with its own.
 
-    ``overlap`` is the fans of both over the fans of either. ``keen_pairs`` only affects speed.
+    ``overlap`` is the fans of both over the fans of either.
     """
-    fans = _fans(master, ratings, keen_pairs)
-    books = _fan_counts(fans)
-    pairs = _candidate_pairs(fans, books, k)
-    for side, is_gem in (("favorite", False), ("gem", True)):
-        details = books.where(F.col("is_gem") == is_gem).select("isbn", "fans", "keen_fans")
-        pairs = lookup(
-            pairs, details.toDF(f"{side}_isbn", f"{side}_fans", f"{side}_keen"), f"{side}_isbn"
+    with short_lived_tables(master.sparkSession) as keep:
+        fans = _fans(master, ratings)
+        sizes = materialize(fans.groupBy("isbn").agg(F.count("*").alias("fans")), "fan-counts")
+        pairs = _shared_fans(_masks(fans, sizes, k)).where(F.col("shared_fans") >= min_shared)
+        for side in ("favorite", "gem"):
+            pairs = lookup(pairs, sizes.toDF(f"{side}_isbn", f"{side}_fans"), f"{side}_isbn")
+
+        either = F.col("gem_fans") + F.col("favorite_fans") - F.col("shared_fans")
+        scored = pairs.withColumn("overlap", F.col("shared_fans") / either)
+        order = [F.desc("overlap"), "favorite_isbn"]
+        best = top_k_per_group(scored, ["gem_isbn"], order, k, "companion_rank").select(
+            "gem_isbn", "companion_rank", "favorite_isbn", "shared_fans", "overlap"
         )
-
-    shared = F.col("ordinary_fans") + F.size(F.array_intersect("gem_keen", "favorite_keen"))
-    either = F.col("gem_fans") + F.col("favorite_fans") - F.col("shared_fans")
-    scored = (
-        pairs.withColumn("shared_fans", shared)
-        .where(F.col("shared_fans") >= min_shared)
-        .withColumn("overlap", F.col("shared_fans") / either)
-    )
-    order = [F.desc("overlap"), "favorite_isbn"]
-    return top_k_per_group(scored, ["gem_isbn"], order, k, "companion_rank").select(
-        "gem_isbn", "companion_rank", "favorite_isbn", "shared_fans", "overlap"
-    )
+        return keep(best, "companions")

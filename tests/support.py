@@ -93,3 +93,15 @@ def final_plan(rows: DataFrame) -> str:
     """Run a query and return its ``executed_plan``."""
     rows.collect()
     return executed_plan(rows)
+
+
+def count_joined_rows(monkeypatch, module) -> list[int]:
+    """Record how many rows each ``tiled_join`` of a module forms from now on."""
+    join, counts = module.tiled_join, []
+
+    def counting(*arguments):
+        counts.append((pairs := join(*arguments)).count())
+        return pairs
+
+    monkeypatch.setattr(module, "tiled_join", counting)
+    return counts
