@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quietshelf.cleaning.community import clean_ratings
-from quietshelf.operators import components
+from quietshelf.operators import components, joins
 from quietshelf.operators.joins import left_join_all, lookup, salted_lookup, tiled_join
 from quietshelf.operators.ranking import dedup_first, running_total, top_k_per_group
 from quietshelf.plans import core
@@ -49,6 +49,11 @@ def test_salted_lookup_deals_out_copies_even_without_adaptive_execution(cluster_
     assert max(Counter(row[2] for row in rows).values()) < len(rows) / 4
 
 
+@pytest.mark.parametrize("key", [0, 1, 2, 3])
+def test_a_key_that_fills_the_whole_sample_is_found_hot(spark, key):
+    assert joins._hot_keys(spark.range(5000).select(F.lit(key).alias("key")), "key") == [key]
+
+
 def test_tiled_join_spreads_a_crowded_key_and_loses_no_pair(spark):
     left = spark.range(400).select(F.greatest("id", F.lit(299)), "id").toDF("key", "a")
     right = left.withColumnRenamed("a", "b").where("b <> 350")

@@ -1,11 +1,13 @@
 """Every query on sample, awkward and empty tables, against its SQL statement if it has one."""
 
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from quietshelf.cli import available_queries
 from quietshelf.plans import sql
+from quietshelf.storage import scratch
 from tests.support import assert_same_rows, executed_plan, expected, write_tables
 
 QUERIES = available_queries()
@@ -42,17 +44,28 @@ def folders(samples, awkward_dir, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, folders):
-    """Run the selected cases ahead, several at a time; on small tables Spark mostly waits."""
+    """Run the selected cases ahead, several at a time; on small tables Spark mostly waits.
+
+    The plans of all working tables are kept along with that of the result.
+    """
+    store, current = scratch._store, threading.local()
+
+    def recording(rows, *rest):
+        getattr(current, "plans", []).append(executed_plan(rows))
+        return store(rows, *rest)
 
     def run(tables, name):
+        current.plans = []
         result = QUERIES[name](spark.newSession(), folders[tables])
-        return result.columns, result.collect(), executed_plan(result)
+        return result.columns, result.collect(), "\n".join([*current.plans, executed_plan(result)])
 
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
     cases = [(params["tables"], params["name"]) for params in selected]
     pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(run, *case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(scratch, "_store", recording)
+        yield {case: pool.submit(run, *case) for case in cases}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
