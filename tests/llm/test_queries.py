@@ -4,6 +4,7 @@ import hashlib
 import struct
 import zlib
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -41,9 +42,17 @@ def labels_of(folder, column):
     return dict(stated(folder, f"SELECT doc_id, {column} FROM labels").fetchall())
 
 
+@pytest.fixture(scope="module")
+def on_empty_tables(spark, tmp_path_factory):
+    """Run all queries ahead, several at a time; on empty tables Spark mostly waits."""
+    folder = write_corpus(tmp_path_factory.mktemp("empty"))
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(query, spark.newSession(), folder) for query in QUERIES}
+
+
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_empty_tables_give_empty_results(spark, tmp_path, query):
-    assert query(spark, write_corpus(tmp_path)).collect() == []
+def test_empty_tables_give_empty_results(on_empty_tables, query):
+    assert on_empty_tables[query].result().collect() == []
 
 
 @pytest.mark.parametrize(
