@@ -105,10 +105,10 @@ def _starts(points: DataFrame, floors: Sequence[float]) -> DataFrame:
     medians = F.array(*(F.expr(f"median(round(point[{i}], 2))") for i in range(size)))
     whole = points.groupBy("cohort").agg(medians.alias("medians"), *_totals(_moments(size)))
     ball = ", ".join(f"{(i == j) / floors[i] ** 2}d" for i in range(size) for j in range(size))
+    classical = "struct(0 AS start, centre, precision)"
+    spherical = f"struct(1 AS start, medians AS centre, array({ball}) AS precision)"
     return whole.select("cohort", "medians", *_estimate(floors, 1.0)).selectExpr(
-        "cohort",
-        f"stack(2, 0, centre, precision, 1, medians, array({ball})) AS (start, centre, precision)",
-        "double('infinity') AS log_det",
+        "cohort", f"inline(array({classical}, {spherical}))", "double('infinity') AS log_det"
     )
 
 
