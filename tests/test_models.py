@@ -111,6 +111,24 @@ def test_a_reader_gets_their_own_circle_s_gem_before_the_more_popular_one(spark)
     assert [row.isbn for row in lists.collect()] == ["poetry gem", "crime gem", "unread gem"]
 
 
+def test_the_whole_of_a_very_long_shelf_counts(spark):
+    """Two readers share 4,997 books; only the last three on each shelf tell their tastes apart."""
+    tastes = {"poetry": range(100), "crime": range(100, 300)}
+    shelves = [
+        (reader, f"{taste} {book}", 9.0)
+        for taste, readers in tastes.items()
+        for reader in readers
+        for book in [*"abcde", "gem"]
+    ]
+    for reader, taste in zip((998, 999), tastes):
+        shelves += [(reader, f"atlas {n}", 7.0) for n in range(4997)]
+        shelves += [(reader, f"{taste} {book}", 9.0) for book in "abc"]
+    training = frame(spark, "user_id long, isbn string, actual_rating double", shelves)
+    gems = frame(spark, "isbn string", [("crime gem",), ("poetry gem",)])
+    firsts = recommend_gems(training, gems, k=1, circles=2).where("user_id > 900")
+    assert dict(tuples(firsts.select("user_id", "isbn"))) == {998: "poetry gem", 999: "crime gem"}
+
+
 def test_recommendations_beat_chance_and_popularity(spark, samples):
     lists, unread, training, held_out = checked_recommendations(spark, str(samples / "sf0.1"))
     fans = Counter(isbn for _, isbn, rating in training if rating >= 8)
