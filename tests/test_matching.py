@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from quietshelf.analysis import companions
 from quietshelf.matching.authors import resolve_authors
-from quietshelf.matching.proposals import Effort, propose_title_matches
+from quietshelf.matching.proposals import propose_title_matches
+from quietshelf.matching.publishers import publisher_spelling_clusters
+from quietshelf.matching.titles import fuzzy_match_books
+from quietshelf.operators import similarity as search
 from quietshelf.plans import matching
 from quietshelf.plans.datasets import Datasets
 from tests.brute_force import edit_distance, is_close, misspell
-from tests.support import assert_same_rows, expected, frame, tuples, write_tables
+from tests.support import assert_same_rows, count_joined_rows, expected, frame, tuples, write_tables
 
 
 def stem(title):
@@ -44,55 +47,88 @@ def test_a_prolific_author_is_matched_exactly(spark, prolific_dir, query):
     assert_same_rows(tuples(query(spark, prolific_dir)), wanted)
 
 
-@pytest.mark.parametrize(
-    "effort",
-    [
-        Effort(min_recall=1),
-        Effort(exhaustive_up_to=0),
-        Effort(min_recall=1, exhaustive_up_to=0, audit_size=5),
-    ],
-    ids=["exhaustive", "audit passes", "audit fails"],
-)
-def test_proposals_are_true_partners_and_reach_the_recall(spark, prolific_dir, effort):
+def test_every_book_with_a_close_title_gets_the_closest(spark, prolific_dir):
     data = Datasets(spark, prolific_dir)
     matched = {row[0] for row in expected(prolific_dir, "fuzzy_match_books").fetchall()}
     books = {b.book_key: stem(b.title) for b in data.books.collect() if b.book_key not in matched}
     listed = {row.source_order: stem(row.book_title) for row in data.community_books.collect()}
 
-    proposed = tuples(propose_title_matches(data.books, data.community_books, effort=effort))
+    proposed = tuples(propose_title_matches(data.books, data.community_books))
 
     assert len({key for key, *_ in proposed}) == len(proposed)
     for key, order, _, similarity in proposed:
         own, other = books[key], listed[order]
         assert is_close(own, other, 85)
         assert similarity == 1 - edit_distance(own, other) / max(len(own), len(other))
-        assert own == other or own not in listed.values()
+        rivals = (rival for rival in listed.values() if is_close(own, rival, 85))
+        assert similarity == max(1 - edit_distance(own, r) / max(len(own), len(r)) for r in rivals)
     findable = sum(
         any(own and is_close(own, other, 85) for other in listed.values()) for own in books.values()
     )
-    assert len(proposed) >= effort.min_recall * findable > 20
+    assert len(proposed) == findable > 20
 
 
-@pytest.mark.parametrize("keen_readers", [1, 5, 1000])
-def test_setting_keen_readers_apart_changes_no_companion(
-    spark, awkward_dir, monkeypatch, keen_readers
-):
-    monkeypatch.setattr(companions, "KEEN_READERS", keen_readers)
-    data = Datasets(spark, awkward_dir)
-    found = companions.companion_favorites(data.master, data.ratings, keen_pairs=1)
-    assert_same_rows(tuples(found), expected(awkward_dir, "gem_companion_favorites").fetchall())
+def test_titles_meet_few_others_without_an_author_or_all_under_one(spark, samples, monkeypatch):
+    """About 3,800 titles are sought among 19,000, which makes over 70 million pairs."""
+    data, meetings = Datasets(spark, str(samples / "sf0.1")), count_joined_rows(monkeypatch, search)
+    propose_title_matches(data.books, data.community_books)
+    author = F.lit("Ada Okoro")
+    fuzzy_match_books(
+        data.books.withColumn("authors", author),
+        data.community_books.withColumn("book_author", author),
+    )
+    assert len(meetings) >= 2 and max(meetings) < 700_000
 
 
-def test_fans_of_everything_do_not_pair_the_whole_catalog(spark):
-    """Pairing these 30,000 gems with 30,000 favorites would take 900 million rows per fan."""
-    is_gem = F.col("id") < 30_000
-    master = spark.range(60_000).select(
+def test_very_long_publisher_names_cluster_by_one_edit(spark):
+    name = "".join(random.Random(4).choices("ABC", k=100_000))
+    names = [name, f"{name[:70_000]}X{name[70_000:]}", f"XY{name}"]
+    clusters = publisher_spelling_clusters(frame(spark, "publisher string", zip(names)))
+    sizes = dict(tuples(clusters.select("publisher", "cluster_spellings")))
+    assert [sizes[name] for name in names] == [2, 2, 1]
+
+
+def gems_and_favorites(spark, each):
+    """A master dataset in which the first books are gems and as many more are favorites."""
+    is_gem = F.col("id") < each
+    return spark.range(2 * each).select(
         F.lpad("id", 10, "0").alias("isbn"),
         F.lit(5.0).alias("bc_rating"),
         F.lit(20).alias("bc_rating_count"),
         F.when(is_gem, 1).otherwise(1000).alias("goodreads_review_count"),
         F.when(is_gem, "Hidden Gem").otherwise("Popular Favorite").alias("book_category"),
     )
+
+
+@pytest.mark.parametrize(
+    "shelf_sizes, meetings_per_pair",
+    [([300] * 100, 1), ([600] * 3 + [150] * 300 + [30] * 40 + [4] * 900, 3)],
+    ids=["keen readers", "readers of all kinds"],
+)
+def test_companions_equal_brute_force_and_pairs_meet_rarely(
+    spark, monkeypatch, shelf_sizes, meetings_per_pair
+):
+    dice, fans = random.Random(5), {f"{book:010d}": set() for book in range(600)}
+    for reader, size in enumerate(shelf_sizes):
+        for book in dice.sample(list(fans), size):
+            fans[book].add(reader)
+    wanted = []
+    for gem, own in list(fans.items())[:300]:
+        shared = {book: len(own & fans[book]) for book in list(fans)[300:]}
+        ranked = sorted((-n / len(own | fans[key]), key, n) for key, n in shared.items() if n > 1)
+        wanted += [(gem, k, book, n, -score) for k, (score, book, n) in enumerate(ranked[:3], 1)]
+
+    likes = [(reader, book, 9) for book, readers in fans.items() for reader in readers]
+    ratings = frame(spark, "user_id long, isbn_clean string, book_rating int", likes)
+    meetings = count_joined_rows(monkeypatch, companions)
+    found = companions.companion_favorites(gems_and_favorites(spark, 300), ratings)
+    assert_same_rows(tuples(found), wanted)
+    assert sum(meetings) <= meetings_per_pair * 300 * 300
+
+
+def test_fans_of_everything_do_not_pair_the_whole_catalog(spark):
+    """Pairing these 30,000 gems with 30,000 favorites would take 900 million rows per fan."""
+    master = gems_and_favorites(spark, 30_000)
     ratings = master.select(
         F.explode(F.lit([1, 2, 3])).alias("user_id"),
         F.col("isbn").alias("isbn_clean"),
@@ -149,6 +185,29 @@ def test_author_spellings_merge_and_different_people_do_not(spark):
     )
 
 
+def test_titles_initials_scripts_and_joint_credits_are_read_with_care(spark):
+    # Made-up credits without ISBNs: (title, name).
+    apart = [("Poems", "Ann Lee"), ("Poems", "Ian Lee"), ("Ebb", "Mark Hill"), ("Ebb", "Mary Hall")]
+    apart += [("A", "J.R.R. Tolkien"), ("B", "J.R.R. Tolkien"), ("C", "Jane Tolkien")]
+    apart += [("D", "Ada Okoro"), ("E", "Ben Marsh")]
+    variants = {
+        "Murakami Haruki": "Haruki Murakami",
+        "Ольга Петрова": "Olga Petrova",
+        "Антон Чехов": "Anton Chekhov",
+        "Ελένη Παπαδοπούλου": "Eleni Papadopoulou",
+        "C. S. Lewin": "Clive Simon Lewin",
+        "Vega Ruiz, Ana María": "Ana María Vega Ruiz",
+    }
+    catalog = apart + [(None, name) for name in variants.values()] * 2
+    listed = [*variants, "Ada Okoro, Ben Marsh"]
+    identities = resolve_authors(
+        frame(spark, "catalog_books", [dict(title=title, authors=name) for title, name in catalog]),
+        frame(spark, "community_books", [{"book_author": name} for name in listed]),
+    )
+    wanted = variants | {name: name for _, name in catalog}
+    assert dict(tuples(identities.select("spelling", "author"))) == wanted
+
+
 def test_identities_agree_with_isbns_that_were_withheld(spark, samples):
     data = Datasets(spark, str(samples / "sf0.01"))
     catalog, listed = data.raw("catalog_books"), data.raw("community_books")
