@@ -151,6 +151,7 @@ def judge_quality(docs: DataFrame, rule: QualityRule = QualityRule()) -> DataFra
         F.struct("*").dropFields("text").alias("row"),
         F.xxhash64(F.isnull("lang"), "lang").alias("language"),
         F.xxhash64(F.isnull("lang"), "lang", F.isnull("source"), "source").alias("origin"),
+        F.xxhash64("text").alias("version"),
         F.inline(F.array(text_statistics(F.col("text")))),
     )
 
