@@ -7,6 +7,7 @@ chain, in a number of steps that is logarithmic in the ranges, and only that cha
 """
 
 import re
+import zlib
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 
@@ -30,6 +31,7 @@ _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _BLANK_LINE = b"\r\n\r\n"
 
 _MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
+_GZIP_MAGIC = re.compile(rb"\x1f\x8b\x08")
 _HEADER = re.compile(_MAGIC.pattern + rb"((?:(?:[\w-]+:|[ \t])[^\r\n]*+\r\n)++)\r\n")
 _FIELD = re.compile(rb"([\w-]+):((?:[^\r]++|\r\n[ \t])*+)\r\n")
 _LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d{1,18})[ \t]*\r$")
@@ -135,27 +137,65 @@ def _successor(header: re.Match | None) -> int | None:
     return header.end() + int(length[1]) + len(_BLANK_LINE) if length else None
 
 
-def _candidates(file: pa.NativeFile, start: int, end: int) -> Iterator[tuple[int, int]]:
-    """The offset and the successor of everything in a range that is shaped like a record."""
-    data, size = file.read_at(end - start + _LONGEST_HEADER, start), file.size()
-    for magic in _MAGIC.finditer(data):
-        if start + magic.start() >= end:
-            break
-        after = _successor(_HEADER.match(data, magic.start(), magic.start() + _LONGEST_HEADER))
-        if after is None or start + after > size:
-            continue
-        closing = after - len(_BLANK_LINE)
-        found = data[closing:after] if after <= len(data) else file.read_at(4, start + closing)
-        if found == _BLANK_LINE:
-            yield start + magic.start(), start + after
+class _Range:
+    """Some bytes of an archive that are held in memory, and the file for what lies beyond them."""
+
+    def __init__(self, file: pa.NativeFile, start: int, end: int):
+        self._file, self._start, self._end = file, start, end
+        self._data = file.read_at(end - start + _LONGEST_HEADER, start)
+        self._gzipped = bool(_GZIP_MAGIC.match(file.read_at(3, 0)))
+
+    def _read(self, offset: int, count: int) -> bytes:
+        held = self._data[offset - self._start : offset - self._start + count]
+        complete = len(held) == count or offset >= self._file.size()
+        return held if complete else self._file.read_at(count, offset)
+
+    def _member(self, offset: int) -> tuple[bytes, int | None]:
+        """What the gzip member at an offset holds and where it ends, if there is a sound one."""
+        inflater, parts = zlib.decompressobj(wbits=31), []
+        while not inflater.eof and (data := self._read(offset, 1 << 14)):
+            try:
+                parts.append(inflater.decompress(data))
+            except zlib.error:
+                break
+            offset += len(data)
+        return b"".join(parts), offset - len(inflater.unused_data) if inflater.eof else None
+
+    def _record_end(self, offset: int) -> int | None:
+        if self._gzipped:
+            record, end = self._member(offset)
+            return end if _successor(_HEADER.match(record)) == len(record) else None
+        place = offset - self._start
+        after = _successor(_HEADER.match(self._data, place, place + _LONGEST_HEADER))
+        closed = after and self._read(self._start + after - 4, 4) == _BLANK_LINE
+        return self._start + after if closed else None
+
+    def candidates(self) -> Iterator[tuple[int, int]]:
+        """The offset and the successor of everything here that is shaped like a record."""
+        for magic in (_GZIP_MAGIC if self._gzipped else _MAGIC).finditer(self._data):
+            offset = self._start + magic.start()
+            if offset < self._end and (successor := self._record_end(offset)):
+                yield offset, successor
+
+    def records(self) -> Iterator[tuple[int, bytes]]:
+        """The offset and the bytes of each record, if the range begins and ends with one."""
+        offset = self._start
+        while offset < self._end:
+            if self._gzipped:
+                record, end = self._member(offset)
+            else:
+                end = self._record_end(offset)
+                record = self._read(offset, end - offset)
+            yield offset, record
+            offset = end
 
 
 def _scan_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for uri, start, end in zip(*batch.to_pydict().values()):
             with _open(uri) as file:
-                found = np.array(list(_candidates(file, start, end)), np.int64).reshape(-1, 2)
-            offsets, exits = found.T.copy()
+                found = list(_Range(file, start, end).candidates())
+            offsets, exits = np.array(found, np.int64).reshape(-1, 2).T.copy()
             while (inside := np.isin(exits, offsets)).any():
                 exits[inside] = exits[np.searchsorted(offsets, exits[inside])]
             files = pa.repeat(uri, len(found))
@@ -186,41 +226,39 @@ def _true_chain(candidates: DataFrame, longest: int) -> DataFrame:
     return nodes.where("reached").select(*place, "exit")
 
 
-def _parse(uri: str, offset: int, data: bytes) -> Iterator[dict]:
-    """The records in some bytes that are known to begin and end with one."""
-    position = 0
-    while position < len(data):
-        header = _HEADER.match(data, position)
-        fields = {
-            name.decode().lower(): value.replace(b"\r\n", b"").strip().decode(errors="replace")
-            for name, value in _FIELD.findall(header[1])
-        }
-        after = _successor(header)
-        http_head, payload = None, data[header.end() : after - len(_BLANK_LINE)]
-        if fields.get("content-type", "").startswith("application/http"):
-            head, _, payload = payload.partition(_BLANK_LINE)
-            http_head = head.decode("latin-1")
-        yield dict(zip(_RECORDS.names, (uri, offset + position, fields, http_head, payload)))
-        position = after
+def _parse(record: bytes) -> tuple[dict[str, str], str | None, bytes]:
+    """The WARC fields, the HTTP head if there is one, and the payload."""
+    header = _HEADER.match(record)
+    fields = {
+        name.decode().lower(): value.replace(b"\r\n", b"").strip().decode(errors="replace")
+        for name, value in _FIELD.findall(header[1])
+    }
+    block = record[header.end() : -len(_BLANK_LINE)]
+    if not fields.get("content-type", "").startswith("application/http"):
+        return fields, None, block
+    http_head, _, payload = block.partition(_BLANK_LINE)
+    return fields, http_head.decode("latin-1"), payload
 
 
 def _read_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for uri, start, end in zip(*batch.to_pydict().values()):
             with _open(uri) as file:
-                records = list(_parse(uri, start, file.read_at(end - start, start)))
-            yield pa.RecordBatch.from_pylist(records, _RECORDS)
+                records = _Range(file, start, end).records()
+                rows = [(uri, offset, *_parse(record)) for offset, record in records]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_RECORDS)))
 
 
 def read_records(
     spark: SparkSession, path: str, range_bytes: int = 8 << 20, salvage: bool = False
 ) -> DataFrame:
-    """The records of the uncompressed archives at a path that both Spark and PyArrow can open.
+    """The records of the archives at a path that both Spark and PyArrow can open.
+
+    A file is either uncompressed or has one gzip member per record. The columns are ``file``,
+    ``offset``, ``headers`` (a map with lower-case names), ``http_head`` and ``payload``.
 
-    The columns are ``file``, ``offset``, ``headers`` (a map with lower-case names), ``http_head``
-    and ``payload``. A record may be longer than ``range_bytes``; its header may have 1 MiB. An
-    empty file has no records. A damaged file is an error, unless ``salvage`` asks for the records
-    before the damage.
+    A record may be longer than ``range_bytes``; its header may have 1 MiB. An empty file has no
+    records. A damaged file is an error, unless ``salvage`` asks for the records before the damage.
     """
     listing = spark.read.format("binaryFile").load(filesystem.literal(path))
     files = listing.select(F.col("_metadata.file_path").alias("file"), "length").where("length > 0")

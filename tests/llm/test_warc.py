@@ -1,6 +1,7 @@
 """Archives written and read back, with payloads that imitate records."""
 
 import base64
+import gzip
 import hashlib
 import random
 
@@ -31,6 +32,17 @@ def test_only_records_on_the_chain_from_the_start_are_read(spark, tmp_path, rang
     assert {row.headers["warc-type"] for row in found} == {"resource"}
 
 
+@pytest.mark.parametrize("range_bytes", [150, 1 << 20])
+def test_gzip_members_inside_a_gzipped_record_are_not_read(spark, tmp_path, range_bytes):
+    # Stored without compression, the made-up decoys stand in the file as sound members.
+    decoy = gzip.compress(record(b"never a record of its own", "decoy"))
+    blocks = [decoy * 5, b"", random.Random(1).randbytes(range_bytes * 3), b"last"]
+    members = (gzip.compress(record(block), level) for level, block in enumerate(blocks))
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(members))
+    found = warc.read_records(spark, str(tmp_path), range_bytes).orderBy("offset").collect()
+    assert [row.payload for row in found] == blocks
+
+
 def test_a_damaged_file_is_an_error_unless_it_is_salvaged(spark, tmp_path):
     # Deliberately cut short, for the test.
     (tmp_path / "cut.warc").write_bytes(record(b"whole") + record(b"torn")[:-6])
