@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -25,8 +26,10 @@ def concurrently(
 ) -> dict[Item, Result]:
     """Run one Spark action per item at the same time, so that small ones leave no cores idle."""
     with ThreadPoolExecutor() as pool:
+        # A copy of the context lets the caller's block release a thread's working tables too.
         running = {
-            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
         }
     return {item: future.result() for item, future in running.items()}
 
