@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quietshelf.llm import shingles
 from quietshelf.llm.frames import limit_batches, text_bytes, working_tables
 from quietshelf.operators.components import connected_components
-from quietshelf.operators.joins import lookup, tiled_join
+from quietshelf.operators.joins import broadcast_if_few, lookup, tiled_join
 from quietshelf.operators.ranking import dedup_first
 from quietshelf.storage.scratch import materialize
 
@@ -76,7 +76,7 @@ def _linkable_sets(texts: DataFrame, members: DataFrame, rule: Similarity) -> Da
         shingles.count_unshared(texts.select("doc_id", "text"), rule.words, total), "doc_id", "left"
     )
     linkable = counted.where(F.coalesce("unshared", F.lit(0)) <= rule.spare(F.col("n_shingles")))
-    wanted = materialize(linkable.select("doc_id", "version"), "linkable")
+    wanted = broadcast_if_few(materialize(linkable.select("doc_id", "version"), "linkable"))
     chosen = texts.join(wanted, ["doc_id", "version"], "semi").dropDuplicates(["doc_id", "version"])
     content = shingles.content(F.col("text"), rule.words).alias("content")
     sets = chosen.select(F.col("doc_id").alias("id"), content).select("id", "content.*")
@@ -269,7 +269,16 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
     """Keep one row of each group, that of the smallest id, and all rows without an id."""
-    firsts = near_duplicate_groups(docs, rule).where("doc_id = component_id").select("doc_id")
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id", "semi")
-    once = dedup_first(rows, ["doc_id"], [F.xxhash64(text_bytes("row.text"))]).select("row.*")
-    return once.unionByName(docs.where(F.col("doc_id").isNull()))
+    with working_tables(docs.sparkSession) as keep:
+        later = near_duplicate_groups(docs, rule).where("doc_id > component_id").select("doc_id")
+        later = broadcast_if_few(keep(later, "later-copies"))
+        counts = docs.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL")
+        repeated = broadcast_if_few(keep(counts.select("doc_id"), "repeated-ids"))
+
+    # Only the texts of repeated ids need to be brought together.
+    firsts = docs.select("doc_id", F.struct("*").alias("row")).join(later, "doc_id", "anti")
+    if not repeated.isEmpty():
+        version = F.xxhash64(text_bytes("row.text"))
+        once = dedup_first(lookup(firsts, repeated, "doc_id", "semi"), ["doc_id"], [version])
+        firsts = lookup(firsts, repeated, "doc_id", "anti").unionByName(once)
+    return firsts.select("row.*")
