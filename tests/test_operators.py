@@ -54,6 +54,12 @@ def test_a_key_that_fills_the_whole_sample_is_found_hot(spark, key):
     assert joins._hot_keys(spark.range(5000).select(F.lit(key).alias("key")), "key") == [key]
 
 
+def test_keys_are_broadcast_only_up_to_a_counted_size(cluster_like):
+    facts, keys = hot_facts(cluster_like), cluster_like.range(10).toDF("key")
+    plans = [final_plan(facts.join(joins.broadcast_if_few(keys, most), "key")) for most in (10, 9)]
+    assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
+
+
 def test_tiled_join_spreads_a_crowded_key_and_loses_no_pair(spark):
     left = spark.range(400).select(F.greatest("id", F.lit(299)), "id").toDF("key", "a")
     right = left.withColumnRenamed("a", "b").where("b <> 350")
