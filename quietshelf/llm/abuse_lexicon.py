@@ -3,10 +3,14 @@
 An entry is a whole word, or a stem followed by ``*``, which stands for any ending.
 """
 
-import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Container
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from quietshelf.llm.arrays import per_row
+from quietshelf.storage.scratch import materialize
 
 # Function words by role, in English, German, French and Spanish.
 ROLES = {
@@ -59,66 +63,66 @@ def entries_for(word: str) -> list[str]:
     return [word, *(f"{word[:length]}*" for length in _STEM_LENGTHS if length < len(word))]
 
 
-def _entry_counts(words: Counter, among: Container[str] | None = None) -> Counter:
-    counts: Counter = Counter()
-    for word, count in words.items():
-        for entry in entries_for(word):
-            if among is None or entry in among:
-                counts[entry] += count
-    return counts
+def _distinct_words(text: bytes) -> list[str]:
+    return sorted(set(TOKEN.findall(folded(text))) - {'"'})
 
 
-def _telling_entries(clean: Counter, toxic: Counter) -> dict[str, float]:
+def _telling_entries(entries: DataFrame, toxic_share: float) -> DataFrame:
     """The entries that are significantly more frequent in toxic texts, with their log ratios."""
-    in_toxic = _entry_counts(toxic)
-    in_clean = _entry_counts(clean, in_toxic)
-    share = toxic.total() / (toxic.total() + clean.total())
-    weights = {}
-    for entry, hits in in_toxic.items():
-        misses = in_clean[entry] + 0.5
-        lift, fall = hits / share / (hits + misses), misses / (1 - share) / (hits + misses)
-        significance = hits * math.log(lift) + misses * math.log(fall)
-        if lift >= _LEAST_RATIO * fall and significance >= _LEAST_SIGNIFICANCE:
-            weights[entry] = round(min(math.log(lift / fall), _HEAVIEST), 1)
-    return weights
-
-
-def learn_insults(clean_texts: list[bytes], toxic_texts: list[bytes]) -> dict[str, float]:
-    """``INSULTS`` reweighted by the examples, with the few entries that explain the rest.
-
-    Entries are added greedily and only for words of texts that are not yet explained, so that a
-    toxic text with many copies does not make all of its words abusive.
-    """
-    texts = [set(TOKEN.findall(folded(text))) - {'"'} for text in toxic_texts]
-    toxic = Counter(word for words in texts for word in words)
-    clean = Counter(word for text in clean_texts for word in set(TOKEN.findall(folded(text))))
-    if not toxic or not clean:
-        return dict(INSULTS)
-    weights = INSULTS | _telling_entries(clean, toxic)
+    hits, misses = F.sum("toxic"), F.sum("clean") + 0.5
+    lift, fall = hits / toxic_share / (hits + misses), misses / (1 - toxic_share) / (hits + misses)
+    significant = hits * F.log(lift) + misses * F.log(fall) >= _LEAST_SIGNIFICANCE
+    judged = entries.groupBy("entry").agg(
+        F.round(F.least(F.log(lift / fall), F.lit(_HEAVIEST)), 1).alias("weight"),
+        (significant & (lift >= _LEAST_RATIO * fall)).alias("telling"),
+    )
+    return judged.where("telling").drop("telling")
+
+
+def _cover(weights: dict[str, float], holders: dict[str, list[int]]) -> dict[str, float]:
+    """``INSULTS`` and a greedy choice of further entries, given the toxic texts of each word."""
+    words_of, known, found = defaultdict(set), set(), Counter()
+    for word in holders:
+        for entry in weights.keys() & entries_for(word):
+            words_of[entry].add(word)
+
+    def new_hits(entry: str) -> Counter:
+        return Counter(text for word in words_of[entry] - known for text in holders[word])
+
+    def gain(entry: str) -> float:
+        helps = (min(n, _WORDS_TO_EXPLAIN - found[text]) for text, n in new_hits(entry).items())
+        helps = [count for count in helps if count > 0]
+        return weights[entry] * sum(helps) if len(helps) > 1 else 0.0
+
+    def adopt(entry: str) -> float:
+        found.update(new_hits(entry))
+        known.update(words_of[entry])
+        return weights[entry]
+
+    lexicon, gains = {entry: adopt(entry) for entry in INSULTS}, weights
+    while gains := {entry: worth for entry in gains if (worth := gain(entry))}:
+        best = max(gains, key=lambda entry: (gains[entry], len(words_of[entry]), len(entry), entry))
+        lexicon[best] = adopt(best)
+    return lexicon
+
 
-    matches: dict[str, set[tuple[int, str]]] = defaultdict(set)
-    for number, words in enumerate(texts):
-        for word in words:
-            for entry in weights.keys() & entries_for(word):
-                matches[entry].add((number, word))
+def learn_insults(examples: DataFrame) -> dict[str, float]:
+    """``INSULTS`` reweighted by a bounded table of examples, and the entries that explain the rest.
 
-    lexicon, known = {}, set()
-    wanted = [_WORDS_TO_EXPLAIN] * len(texts)
+    Entries are added only for the words of texts that are not yet explained, so that a toxic text
+    with many near copies does not make all of its words abusive.
+    """
+    word = F.explode(per_row(_distinct_words, "array<string>")("text")).alias("word")
+    uses = materialize(examples.select("label", F.xxhash64("text").alias("example"), word), "uses")
+    counts = F.count_if(F.col("label") == 0).alias("clean"), F.sum("label").alias("toxic")
+    clean, toxic = uses.agg(*counts).first()
+    if not clean or not toxic:
+        return dict(INSULTS)
 
-    def adopt(entry: str) -> None:
-        lexicon[entry] = weights[entry]
-        for number, word in matches.pop(entry, set()) - known:
-            known.add((number, word))
-            wanted[number] -= 1
+    entry = F.explode(per_row(entries_for, "array<string>")("word"))
+    entries = uses.groupBy("word").agg(*counts).withColumn("entry", entry)
+    weights = INSULTS | dict(_telling_entries(entries, toxic / (toxic + clean)).collect())
 
-    def gain(entry: str) -> float:
-        helped = Counter(number for number, _ in matches[entry] - known if wanted[number] > 0)
-        explained = sum(min(count, wanted[number]) for number, count in helped.items())
-        return weights[entry] * explained if len(helped) > 1 else 0.0
-
-    for entry in INSULTS:
-        adopt(entry)
-    useful = list(matches)
-    while useful := [entry for entry in useful if entry in matches and gain(entry)]:
-        adopt(max(useful, key=lambda entry: (gain(entry), len(matches[entry]), len(entry), entry)))
-    return lexicon
+    is_suspect = per_row(lambda word: not weights.keys().isdisjoint(entries_for(word)), "boolean")
+    suspects = uses.where("label = 1").where(is_suspect("word"))
+    return _cover(weights, dict(suspects.groupBy("word").agg(F.collect_list("example")).collect()))

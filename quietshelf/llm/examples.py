@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quietshelf.llm.frames import text_bytes, working_tables
+from quietshelf.llm.frames import text_bytes
 from quietshelf.operators.ranking import dedup_first, top_k
 from quietshelf.storage.scratch import materialize
 
@@ -18,10 +18,8 @@ class SampleBound:
     size: int = 12 << 20
 
 
-def labelled_texts(
-    docs: DataFrame, labels: DataFrame, bound: SampleBound
-) -> tuple[list[bytes], list[bytes]]:
-    """Whole, distinct texts with label 0 and with label 1, chosen by a hash of their ids.
+def draw_examples(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> DataFrame:
+    """A working table of distinct pairs of ``label`` and whole ``text``, chosen by hashed ids.
 
     ``labels`` has ``doc_id`` and ``label``. Other labels than 0 and 1, null among them, are
     ignored, and so are null and empty texts, which say nothing about their label.
@@ -34,9 +32,8 @@ def labelled_texts(
     drawn = drawn.withColumn("size", F.octet_length("text"))
     drawn = drawn.where(F.col("size").between(1, bound.size))
 
-    with working_tables(docs.sparkSession):
-        drawn = materialize(dedup_first(drawn, ["doc_id", "label"], ["text"]), "examples")
-        so_far = F.sum("size").over(Window.partitionBy("label").orderBy(*order))
-        fitting = drawn.select("doc_id", "label", (so_far <= bound.size).alias("fits"))
-        rows = drawn.join(F.broadcast(fitting.where("fits")), ["doc_id", "label"]).collect()
-    return tuple(sorted({bytes(row.text) for row in rows if row.label == k}) for k in (0, 1))
+    drawn = materialize(dedup_first(drawn, ["doc_id", "label"], ["text"]), "drawn")
+    so_far = F.sum("size").over(Window.partitionBy("label").orderBy(*order))
+    fitting = drawn.select("doc_id", "label", (so_far <= bound.size).alias("fits"))
+    chosen = drawn.join(F.broadcast(fitting.where("fits")), ["doc_id", "label"])
+    return materialize(chosen.select("label", "text").distinct(), "examples")

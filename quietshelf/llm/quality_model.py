@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quietshelf.llm import arrays
-from quietshelf.llm.examples import SampleBound, labelled_texts
-from quietshelf.llm.frames import limit_batches, text_bytes
+from quietshelf.llm.examples import SampleBound, draw_examples
+from quietshelf.llm.frames import limit_batches, text_bytes, working_tables
 
 FILTERS = 16
 FILTER_BYTES = 5
@@ -154,7 +154,9 @@ def fit(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound())
     Both kinds weigh the same. Without examples of both, every text gets the smoothed share of good
     examples, which is 0.5 if there are none at all.
     """
-    return train(*labelled_texts(docs, labels, bound))
+    with working_tables(docs.sparkSession):
+        rows = draw_examples(docs, labels, bound).collect()
+    return train(*(sorted(bytes(row.text) for row in rows if row.label == k) for k in (0, 1)))
 
 
 def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:

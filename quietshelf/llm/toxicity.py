@@ -8,6 +8,7 @@ import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import lru_cache
+from operator import mul
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +17,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from quietshelf.functions.control import let
 from quietshelf.llm import abuse_grammar, abuse_lexicon
 from quietshelf.llm.abuse_grammar import Token
-from quietshelf.llm.examples import SampleBound, labelled_texts
-from quietshelf.llm.frames import limit_batches, text_bytes, with_fields
+from quietshelf.llm.examples import SampleBound, draw_examples
+from quietshelf.llm.frames import limit_batches, text_bytes, working_tables
 from quietshelf.llm.transducers import best_path
 
 THRESHOLD = 0.3
 
 _CLAUSE_END = re.compile(r"[.!?;]+")
 _MATCH = pa.struct({"clause": pa.string(), "patterns": pa.string(), "weight": pa.float64()})
-_RESULT = pa.struct({"toxicity": pa.float64(), "toxic_clauses": pa.list_(_MATCH)})
+_MATCHES = pa.list_(_MATCH)
 
 
 @dataclass(frozen=True)
@@ -46,7 +48,7 @@ class ClauseMatcher:
             word: role for role, words in abuse_lexicon.ROLES.items() for word in words.split()
         }
         self._grammar = abuse_grammar.grammar()
-        self._token = lru_cache(1 << 18)(self._look_up)
+        self._token = lru_cache(1 << 15)(self._look_up)
         # Every attack holds one of these, so the grammar gives 0 to a text or clause without any.
         triggers = "|".join(
             re.escape(entry[:-1]) if entry.endswith("*") else f"{re.escape(entry)}(?:[^a-z]|$)"
@@ -84,22 +86,32 @@ class ClauseMatcher:
         ]
 
 
-def _features(texts: pa.Array, matches: list[list[dict]]) -> np.ndarray:
+def _clauses(insults: Mapping[str, float], text: Column) -> Column:
+    @F.arrow_udf(from_arrow_type(_MATCHES))
+    def toxic_clauses(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        matcher = ClauseMatcher(insults)
+        for texts in batches:
+            yield pa.array(matcher.match(texts), _MATCHES)
+
+    return toxic_clauses(text)
+
+
+def _features(clauses: Column, text: Column) -> list[Column]:
     """A constant, the total weight of the clauses, and that weight per page, on a log scale."""
-    total = np.array([sum(match["weight"] for match in found) for found in matches], float)
-    pages = 1 + pc.binary_length(texts).to_numpy() / 1000
-    return np.column_stack([np.ones(len(total)), np.log1p(total), np.log1p(total / pages)])
+    total = F.aggregate(clauses["weight"], F.lit(0.0), lambda so_far, weight: so_far + weight)
+    return [F.lit(1.0), F.log1p(total), F.log1p(total / (1 + F.octet_length(text) / 1000))]
 
 
-def _probability(features: np.ndarray, coefficients: np.ndarray | tuple) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(features @ coefficients / 2)
+def _toxicity(clauses: Column, model: ToxicityModel) -> Column:
+    log_odds = sum(map(mul, model.coefficients, _features(clauses, text_bytes())))
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _calibrate(features: np.ndarray, labels: np.ndarray) -> tuple[float, ...]:
     """Logistic regression by damped Newton steps, drawn towards the default coefficients."""
     prior = coefficients = np.array(ToxicityModel().coefficients)
     for _ in range(100):
-        chance = _probability(features, coefficients)
+        chance = 1 / (1 + np.exp(-features @ coefficients))
         slope = features.T @ (chance - labels) + coefficients - prior
         curvature = features.T * (chance * (1 - chance)) @ features + np.eye(len(prior))
         step = np.linalg.solve(curvature, slope)
@@ -112,25 +124,16 @@ def fit(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound())
 
     Without examples of both kinds, the result is the default model.
     """
-    clean, toxic = labelled_texts(docs, labels, bound)
-    if not clean or not toxic:
+    limit_batches(docs.sparkSession)
+    with working_tables(docs.sparkSession):
+        examples, text = draw_examples(docs, labels, bound), F.col("text")
+        insults = abuse_lexicon.learn_insults(examples)
+        matched = examples.withColumn("clauses", _clauses(insults, text))
+        rows = sorted(matched.select("label", *_features(F.col("clauses"), text)).collect())
+    if len({row.label for row in rows}) < 2:
         return ToxicityModel()
-    insults = abuse_lexicon.learn_insults(clean, toxic)
-    texts = pa.array(clean + toxic, pa.large_binary())
-    features = _features(texts, ClauseMatcher(insults).match(texts))
-    return ToxicityModel(insults, _calibrate(features, np.repeat([0, 1], [len(clean), len(toxic)])))
-
-
-def _assessment(model: ToxicityModel) -> Column:
-    @F.arrow_udf(from_arrow_type(_RESULT))
-    def assess(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        matcher = ClauseMatcher(model.insults)
-        for texts in batches:
-            matches = matcher.match(texts)
-            scores = _probability(_features(texts, matches), model.coefficients)
-            yield pa.array(zip(scores.tolist(), matches), _RESULT)
-
-    return assess(text_bytes())
+    table = np.array(rows)
+    return ToxicityModel(insults, _calibrate(table[:, 1:], table[:, 0]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
@@ -140,7 +143,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
     the score of any harmless text. Only the text matters, so repeated rows score alike.
     """
     limit_batches(docs.sparkSession)
-    return with_fields(docs, _assessment(model))
+    matched = docs.withColumn("toxic_clauses", _clauses(model.insults, text_bytes()))
+    return matched.withColumn("toxicity", _toxicity(F.col("toxic_clauses"), model))
 
 
 def drop_toxic(
@@ -148,4 +152,5 @@ def drop_toxic(
 ) -> DataFrame:
     """The rows whose toxicity is below the threshold; one exactly at it goes."""
     limit_batches(docs.sparkSession)
-    return docs.where(_assessment(model)["toxicity"] < threshold)
+    toxicity = let(_clauses(model.insults, text_bytes()), lambda found: _toxicity(found, model))
+    return docs.where(toxicity < threshold)

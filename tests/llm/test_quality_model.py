@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from quietshelf.llm import quality_model
-from quietshelf.llm.examples import SampleBound, labelled_texts
+from quietshelf.llm.examples import SampleBound, draw_examples
 from quietshelf.llm.quality_model import CHUNK_STRIDE, FILTER_BYTES, ByteNetwork, Chunks
 from tests.llm.support import assert_clashes_survive, documents, prose, rows_of, with_clashes
 from tests.support import frame
@@ -68,8 +68,8 @@ def test_held_out_junk_is_told_from_prose(spark):
 def test_the_sample_respects_both_bounds(spark):
     docs = documents(spark, [f"{n:0{10 + 90 * (n % 2)}d}" for n in range(200)])
     labels = frame(spark, "doc_id long, label int", [(n, n % 2) for n in range(200)])
-    short, long = labelled_texts(docs, labels, SampleBound(rows=30, size=1000))
-    assert (len(short), len(long)) == (30, 10)
+    examples = draw_examples(docs, labels, SampleBound(rows=30, size=1000))
+    assert dict(examples.groupBy("label").count().collect()) == {0: 30, 1: 10}
 
 
 def test_without_both_kinds_of_examples_all_texts_score_alike():

@@ -86,11 +86,12 @@ def test_a_learned_stem_catches_held_out_texts_with_new_endings(spark):
     assert [row.doc_id for row in kept] == [n for n in range(400) if n % 5]
 
 
-def test_the_other_words_of_a_much_copied_toxic_text_are_not_learned():
+def test_the_other_words_of_a_much_copied_toxic_text_are_not_learned(spark):
     dice = random.Random(3)
     original = prose(dice, 80)
     toxic = [with_slurs(dice, original if n > 9 else prose(dice, 80)).encode() for n in range(60)]
-    learned = learn_insults([prose(dice, 80).encode() for _ in range(300)], toxic)
+    rows = [(0, prose(dice, 80).encode()) for _ in range(300)] + [(1, text) for text in toxic]
+    learned = learn_insults(frame(spark, "label int, text binary", rows))
     assert learned.keys() - INSULTS.keys() == {"grub*"}
 
 
