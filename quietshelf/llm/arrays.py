@@ -63,6 +63,11 @@ def text_blocks(texts: pa.Array, block_bytes: int) -> Iterator[slice]:
     return blocks(pc.binary_length(texts).to_numpy(), block_bytes)
 
 
+def release_memory() -> None:
+    """Return what Arrow has freed to the system; an idle worker would otherwise keep its peak."""
+    pa.default_memory_pool().release_unused()
+
+
 def per_row(function: Callable[..., object], returns: str) -> Callable[..., Column]:
     """A column function that applies ``function`` to the Python values of Arrow batches."""
     arrow_type = to_arrow_type(DataType.fromDDL(returns))

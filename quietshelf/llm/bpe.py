@@ -184,6 +184,7 @@ class Tokenizer:
             for texts in batches:
                 for block in arrays.text_blocks(texts, _BLOCK_BYTES):
                     yield encoder.encode(texts[block])
+            arrays.release_memory()
 
         return docs.withColumn("token_ids", token_ids(text_bytes()))
 
@@ -201,5 +202,6 @@ class Tokenizer:
                 counts = pc.list_value_length(lists).fill_null(0).to_numpy()
                 for block in arrays.blocks(counts, _BLOCK_BYTES // 8):
                     yield decode_ids(lists[block], vocabulary)
+            arrays.release_memory()
 
         return decoded(ids)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from quietshelf.llm.arrays import run_starts
+from quietshelf.llm.arrays import release_memory, run_starts
 
 _PARCELS = "stop long, parcel binary"
 _LOAD_BYTES = 16 << 20
@@ -77,7 +77,9 @@ class Exchange:
 
     def _relay(self, parcels: DataFrame, step: Step, stride: int) -> DataFrame:
         def repack(group: pa.Table) -> pa.Table:
-            return self._parcels(step(_unpacked(group)), stride, group["stop"][0].as_py())
+            onward = self._parcels(step(_unpacked(group)), stride, group["stop"][0].as_py())
+            release_memory()
+            return onward
 
         return parcels.groupBy("stop").applyInArrow(repack, _PARCELS)
 
@@ -95,6 +97,7 @@ class Exchange:
             stride, sender = self._strides()[0], TaskContext.get().partitionId()
             for load in _loads(items for batch in batches for items in items_of(batch)):
                 yield from self._parcels(load, stride, sender).to_batches()
+            release_memory()
 
         # In a fixed order, so that a task that is run again combines the same items.
         ordered = rows.sortWithinPartitions(*rows.columns)
@@ -109,6 +112,8 @@ def for_each_bucket(parcels: DataFrame, step: Step, schema: str) -> DataFrame:
     """The rows that ``step`` makes from the items of each bucket, one bucket at a time."""
 
     def unpack(group: pa.Table) -> pa.Table:
-        return step(_unpacked(group))
+        rows = step(_unpacked(group))
+        release_memory()
+        return rows
 
     return parcels.groupBy("stop").applyInArrow(unpack, schema)

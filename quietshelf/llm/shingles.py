@@ -14,7 +14,7 @@ from quietshelf.operators.joins import task_count
 SKETCH_WORDS = 16
 
 _BLOCK_BYTES = 1 << 20
-_BUCKET_SHINGLES = 2_000_000
+_BUCKET_SHINGLES = 1_000_000
 
 
 def shingle_set(text: bytes, size: int) -> np.ndarray:
