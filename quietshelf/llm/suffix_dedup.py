@@ -279,7 +279,7 @@ def remove_repeated_passages(
     with working_tables(spark) as keep:
         total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         buckets = max(task_count(spark), total // bucket_bytes)
-        hot = spark.sparkContext.broadcast(_hot_anchors(texts, min_bytes, bucket_bytes))
+        hot = spark.sparkContext.broadcast(_hot_anchors(texts, min_bytes, total // buckets))
         exchange = Exchange(buckets, partial(_thin_copies, buckets=buckets))
         parcels = exchange.send(texts, lambda batch: _pieces(batch, min_bytes, buckets, hot.value))
         spans = for_each_bucket(
