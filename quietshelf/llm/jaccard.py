@@ -27,8 +27,9 @@ from quietshelf.storage.scratch import materialize
 # The shingles that two prefixes must share, which is also the size of the enumerated subsets.
 _OVERLAP = 2
 
-# A subset is a shuffled row, and costs about as much as scanning this many entries of a list.
-_SUBSET_COST = 20
+# A subset is a row that is shuffled several times, at last with a sketch, whereas scanning an entry
+# of a list takes a few bit operations. This is the estimated ratio.
+_SUBSET_COST = 200
 
 
 @dataclass(frozen=True)
@@ -257,7 +258,9 @@ def near_duplicate_groups(
         stars = _verified(_hub_pairs(prefixes), sets, rule).select("one", "other")
         labelled = prefixes.join(stars.toDF("id", "hub"), "id", "left")
         labelled = materialize(labelled.withColumn("label", F.coalesce("hub", "id")), "labelled")
-        candidates = _candidates(labelled, boundary or size_boundary(prefixes), rule)
+        # A set that is tied to a hub seldom scans, but would enumerate its subsets all the same.
+        scanning = labelled.withColumn("scanned", F.nvl2("hub", F.lit(0), "scanned"))
+        candidates = _candidates(labelled, boundary or size_boundary(scanning), rule)
         links = stars.unionByName(_verified(candidates, sets, rule).select("one", "other"))
 
         leaders = connected_components(links).toDF("set_id", "leader")

@@ -81,7 +81,7 @@ def test_a_large_group_of_near_copies_is_not_compared_with_itself(spark, monkeyp
     assert sum(verified) < 2 * len(copies)
 
 
-@pytest.mark.parametrize("list_length, boundary", [(2, 1), (100, 4), (10_000, 64)])
+@pytest.mark.parametrize("list_length, boundary", [(20, 1), (1000, 4), (100_000, 64)])
 def test_longer_lists_move_the_boundary_up(spark, list_length, boundary):
     rows = [([0] * size, size * list_length) for size in (2, 4, 64)]
     assert size_boundary(frame(spark, "prefix array<long>, scanned long", rows)) == boundary
