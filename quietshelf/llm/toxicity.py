@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from quietshelf.functions.control import let
-from quietshelf.llm import abuse_grammar, abuse_lexicon
+from quietshelf.llm import abuse_grammar
 from quietshelf.llm.abuse_grammar import Token
+from quietshelf.llm.abuse_lexicon import INSULTS, ROLES, TOKEN, entries_for, folded, learn_insults
 from quietshelf.llm.examples import SampleBound, draw_examples
 from quietshelf.llm.frames import limit_batches, text_bytes, working_tables
 from quietshelf.llm.transducers import best_path
@@ -35,7 +36,7 @@ _MATCHES = pa.list_(_MATCH)
 class ToxicityModel:
     """Weights of abusive words, and the logistic coefficients of ``_features``."""
 
-    insults: Mapping[str, float] = field(default_factory=lambda: dict(abuse_lexicon.INSULTS))
+    insults: Mapping[str, float] = field(default_factory=lambda: dict(INSULTS))
     coefficients: tuple[float, float, float] = (-4.0, 2.0, 0.5)
 
 
@@ -45,28 +46,28 @@ class ClauseMatcher:
     def __init__(self, insults: Mapping[str, float]):
         self._insults = insults
         self._roles = {
-            word: role for role, words in abuse_lexicon.ROLES.items() for word in words.split()
+            word: role for role, words in ROLES.items() for word in words.split()
         }
         self._grammar = abuse_grammar.grammar()
         self._token = lru_cache(1 << 15)(self._look_up)
         # Every attack holds one of these, so the grammar gives 0 to a text or clause without any.
         triggers = "|".join(
             re.escape(entry[:-1]) if entry.endswith("*") else f"{re.escape(entry)}(?:[^a-z]|$)"
-            for entry in [*insults, *abuse_lexicon.ROLES["harm"].split()]
+            for entry in [*insults, *ROLES["harm"].split()]
         )
         self._trigger = f"(?:^|[^a-z])(?:{triggers})"
 
     def _look_up(self, word: str) -> Token:
         if role := "quote" if word == '"' else self._roles.get(word):
             return Token(role)
-        strength = max(self._insults.get(entry, 0.0) for entry in abuse_lexicon.entries_for(word))
+        strength = max(self._insults.get(entry, 0.0) for entry in entries_for(word))
         return Token("abusive", strength) if strength else Token("word")
 
     def _matches(self, text: bytes) -> Iterator[dict]:
-        for line in abuse_lexicon.folded(text).splitlines():
+        for line in folded(text).splitlines():
             quotes = 0
             for clause in _CLAUSE_END.split(line):
-                words = ['"'] * (quotes % 2) + abuse_lexicon.TOKEN.findall(clause)
+                words = ['"'] * (quotes % 2) + TOKEN.findall(clause)
                 quotes += clause.count('"')
                 tokens = list(map(self._token, words))
                 if not any(token.role in ("abusive", "harm") for token in tokens):
@@ -127,7 +128,7 @@ def fit(docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound())
     limit_batches(docs.sparkSession)
     with working_tables(docs.sparkSession):
         examples, text = draw_examples(docs, labels, bound), F.col("text")
-        insults = abuse_lexicon.learn_insults(examples)
+        insults = learn_insults(examples)
         matched = examples.withColumn("clauses", _clauses(insults, text))
         rows = sorted(matched.select("label", *_features(F.col("clauses"), text)).collect())
     if len({row.label for row in rows}) < 2:
