@@ -60,6 +60,11 @@ class Exchange:
     combine: Step
     fan_out: int = 2048
 
+    @property
+    def hops(self) -> int:
+        """How many times each item is shuffled."""
+        return len(self._strides())
+
     def _strides(self) -> list[int]:
         """How many neighbouring buckets share a parcel at each hop."""
         strides = [-(-self.buckets // self.fan_out)]

@@ -9,11 +9,12 @@ every removal rests on a comparison of bytes.
 """
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -243,6 +244,36 @@ def _hot_anchors(texts: DataFrame, window: int, bucket_bytes: int) -> np.ndarray
     return np.sort(hottest["anchor"].to_numpy().view(np.uint64))
 
 
+def _exchange(buckets: int) -> Exchange:
+    return Exchange(buckets, partial(_thin_copies, buckets=buckets))
+
+
+def _spans_of_pass(
+    texts: DataFrame, window: int, hot: Broadcast, buckets: int, share: range
+) -> DataFrame:
+    """The ``removed_spans`` of each ``doc_id`` that a share of all the buckets accounts for."""
+
+    def own_pieces(batch: pa.RecordBatch) -> Iterator[pa.Table]:
+        for pieces in _pieces(batch, window, buckets, hot.value):
+            bucket = pieces["bucket"].to_numpy() - share.start
+            own = (bucket >= 0) & (bucket < len(share))
+            if own.any():
+                pieces = pieces.set_column(0, "bucket", [bucket])
+                yield pieces if own.all() else pieces.filter(own)
+
+    parcels = _exchange(len(share)).send(texts, own_pieces)
+    spans = for_each_bucket(
+        parcels, partial(_repeated_spans, window=window), "doc_id long, start int, end int"
+    )
+    found = F.collect_list(F.struct("start", "end"))
+    return spans.groupBy("doc_id").agg(found.alias("removed_spans"))
+
+
+def _pooled_spans(some: DataFrame, more: DataFrame) -> DataFrame:
+    pooled = F.flatten(F.collect_list("removed_spans"))
+    return some.union(more).groupBy("doc_id").agg(pooled.alias("removed_spans"))
+
+
 def _cut_out(text: bytes, starts: list[int] | None, ends: list[int] | None) -> dict:
     spans: list[dict[str, int]] = []
     for start, end in sorted(zip(starts or (), ends or ())):
@@ -257,7 +288,7 @@ def _cut_out(text: bytes, starts: list[int] | None, ends: list[int] | None) -> d
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = 8 << 20
+    docs: DataFrame, min_bytes: int = 50, bucket_bytes: int = 8 << 20, passes: int | None = None
 ) -> DataFrame:
     """Cut out every string of ``min_bytes`` that a document with a smaller id also holds.
 
@@ -266,12 +297,18 @@ def remove_repeated_passages(
     never run from one document into the next. ``bucket_bytes`` is how much of the corpus a task
     holds at a time; very long texts are spread over all buckets like any others.
 
+    The buckets are worked off in ``passes``. Each reads the corpus, shuffles its share of the
+    pieces and frees those files, so more passes need less disk and give the same result. By default
+    there are as many as keep one copy of the pieces on disk at a time, whatever the corpus's size.
+
     A null text is empty. Repeats within one document stay. Rows that share a ``doc_id`` are one
     document: they take nothing from each other and lose the same ranges. A row without an id
     neither loses bytes nor makes others lose them.
     """
     if not ANCHOR_BYTES <= min_bytes <= _SLICE_BYTES:
         raise ValueError(f"min_bytes must lie between {ANCHOR_BYTES} and {_SLICE_BYTES}")
+    if passes is not None and passes < 1:
+        raise ValueError("at least one pass is needed")
     spark = docs.sparkSession
     limit_batches(spark)
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).dropna()
@@ -279,14 +316,12 @@ def remove_repeated_passages(
     with working_tables(spark) as keep:
         total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         buckets = max(task_count(spark), total // bucket_bytes)
+        passes = passes or _exchange(buckets).hops
+        each = -(-buckets // passes)
         hot = spark.sparkContext.broadcast(_hot_anchors(texts, min_bytes, total // buckets))
-        exchange = Exchange(buckets, partial(_thin_copies, buckets=buckets))
-        parcels = exchange.send(texts, lambda batch: _pieces(batch, min_bytes, buckets, hot.value))
-        spans = for_each_bucket(
-            parcels, partial(_repeated_spans, window=min_bytes), "doc_id long, start int, end int"
-        )
-        found = F.collect_list(F.struct("start", "end")).alias("removed_spans")
-        spans = keep(spans.groupBy("doc_id").agg(found), "repeated-spans")
+        shares = (range(number * each, (number + 1) * each) for number in range(passes))
+        found = (_spans_of_pass(texts, min_bytes, hot, passes * each, share) for share in shares)
+        spans = reduce(_pooled_spans, [keep(spans, "repeated-spans") for spans in found])
 
     cut_out = arrays.per_row(
         _cut_out, "removed_spans array<struct<start: int, end: int>>, kept_bytes binary"

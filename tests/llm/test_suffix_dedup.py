@@ -50,8 +50,11 @@ def test_suffixes_with_long_ties_are_sorted_lexicographically(runs, step):
     assert positions[order].tolist() == sorted(positions.tolist(), key=lambda start: text[start:])
 
 
-@pytest.mark.parametrize("length, bucket_bytes", [(50, 10**7), (50, 1500), (16, 4000), (33, 4000)])
-def test_removal_equals_the_definition(spark, length, bucket_bytes):
+@pytest.mark.parametrize(
+    "length, bucket_bytes, passes",
+    [(50, 10**7, None), (50, 1500, None), (16, 4000, None), (33, 4000, None), (50, 1500, 3)],
+)
+def test_removal_equals_the_definition(spark, length, bucket_bytes, passes):
     dice = random.Random(length)
     line = prose(dice, 14)
     texts = [prose(dice, 60), "a" * 300, "b" + "a" * 70, "ab" * 90, "x" + "ba" * 40, "\0" * 80]
@@ -64,7 +67,8 @@ def test_removal_equals_the_definition(spark, length, bucket_bytes):
         texts.append(dice.choice(["".join(parts), "".join(parts), passage, source]))
     texts = dict(zip(dice.sample(range(-500, 500), len(texts)), texts))
 
-    cut = remove_repeated_passages(documents(spark, texts).repartition(3), length, bucket_bytes)
+    docs = documents(spark, texts).repartition(3)
+    cut = remove_repeated_passages(docs, length, bucket_bytes, passes)
     assert {row.doc_id: outcome(row) for row in cut.collect()} == by_definition(texts, length)
 
 
