@@ -1,90 +1,132 @@
 """Find benchmark material in documents with one Aho-Corasick automaton.
 
-Both sides are normalised alike: A to Z are lower-cased, and every run of other ASCII characters
-than letters and digits becomes one space. The automaton holds all windows of all items, with a
-space at both ends so that only whole words match. A document is scanned once, where it lies, and
-the matches are mapped back to its original characters.
+Both sides are normalised alike: A to Z are lower-cased, and other ASCII characters than letters and
+digits only separate words. The automaton's symbols are the benchmark's words, and its patterns all
+windows of all items. A document is scanned once, where it lies, and the matches are mapped back to
+its original characters.
 """
 
-import re
-from collections import defaultdict
-from collections.abc import Iterable, Sequence
+import string
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, pairwise
+from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from quietshelf.llm.arrays import per_row
+from quietshelf.llm import arrays
+from quietshelf.llm.automaton import UNKNOWN, Automaton, build
 from quietshelf.llm.frames import limit_batches, text_bytes, with_fields
 from quietshelf.storage.scratch import materialize
 
-_WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
-_FOLDED = bytes(byte if _WORD.match(chr(byte)) else 32 for byte in range(256)).lower()
-
-_SPANS = "array<struct<start: int, end: int, first_word: int, end_word: int>>"
-_FINDINGS = f"n_words long, n_hit long, hit_spans {_SPANS}, item_ids array<string>"
-
-
-def _words(text: bytes) -> list[bytes]:
-    return text.translate(_FOLDED).split()
-
-
-def _spaced(words: list[bytes]) -> str:
-    """Latin-1 makes one character of each byte, so that no text fails to decode."""
-    return b" ".join([b"", *words, b""]).decode("latin-1")
-
-
-def build_automaton(
-    items: Iterable[tuple[str | None, bytes]], window: int
-) -> ahocorasick.Automaton:
-    """Map every window of the items' texts to its number of words and the ids that hold it."""
-    holders = defaultdict(set)
-    for item_id, text in items:
-        words = _words(text)
-        for start in range(max(len(words) - window + 1, bool(words))):
-            holders[_spaced(words[start : start + window])].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for pattern, item_ids in holders.items():
-        automaton.add_word(pattern, (pattern.count(" ") - 1, frozenset(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
-
-
-def _in_original(text: bytes, word_ranges: list[tuple[int, int]]) -> list[tuple[int, ...]]:
-    """Merge ranges of words, and put their range of characters in the original before each."""
-    merged: list[list[int]] = []
-    for first, end in sorted(word_ranges):
-        if merged and first <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([first, end])
-    words = list(_WORD.finditer(text.decode(errors="replace"))) if merged else []
-    return [(words[first].start(), words[end - 1].end(), first, end) for first, end in merged]
-
-
-def _scan(
-    automaton: ahocorasick.Automaton, text: bytes, known_spans: list[dict], known_ids: list[str]
-) -> tuple:
-    words = _words(text)
-    normalised = _spaced(words)
-    word_ranges = [(span["first_word"], span["end_word"]) for span in known_spans]
-    holders = {frozenset(known_ids)}
-    if matches := list(automaton.iter(normalised) if len(automaton) else ()):
-        spaces = np.flatnonzero(np.frombuffer(normalised.encode("latin-1"), np.uint8) == 32)
-        end_words = np.searchsorted(spaces, [last for last, _ in matches]).tolist()
-        for end_word, (_, (length, item_ids)) in zip(end_words, matches):
-            word_ranges.append((end_word - length, end_word))
-            holders.add(item_ids)
-    spans = _in_original(text, word_ranges)
-    hit = sum(end_word - first_word for _, _, first_word, end_word in spans)
-    return len(words), hit, spans, sorted(frozenset().union(*holders))
+_BLOCK_BYTES = 1 << 20
+
+# What each byte is normalised to; those that separate words become 0.
+_WORD_BYTES = (string.digits + string.ascii_letters).encode() + bytes(range(128, 256))
+_FOLDED = np.frombuffer(bytes(b if b in _WORD_BYTES else 0 for b in range(256)).lower(), np.uint8)
+
+_SPANS = pa.list_(pa.struct(dict.fromkeys(["start", "end", "first_word", "end_word"], pa.int32())))
+_IDS = pa.list_(pa.string())
+_FINDINGS = pa.struct(
+    {"n_words": pa.int64(), "n_hit": pa.int64(), "hit_spans": _SPANS, "item_ids": _IDS}
+)
+
+
+class _Words:
+    """The normalised words of some texts in one row; those of text k begin at ``firsts[k]``."""
+
+    def __init__(self, texts: pa.Array):
+        self._data, self._bounds = arrays.flat_bytes(texts)
+        folded = _FOLDED[self._data]
+        inside, joined = folded > 0, np.zeros(len(folded) + 1, bool)
+        joined[1:-1] = inside[1:] & inside[:-1]
+        joined[self._bounds] = False
+        self._starts = np.flatnonzero(inside & ~joined[:-1])
+        self._ends = np.flatnonzero(inside & ~joined[1:]) + 1
+        self.firsts = np.searchsorted(self._starts, self._bounds)
+        self.words = arrays.binary_array(folded[inside], arrays.offsets(self._ends - self._starts))
+
+    def spans(self, row: int, word_ranges: np.ndarray) -> list[tuple[int, ...]]:
+        """Merge ranges of a text's words, and put before each its characters in the original."""
+        begins, ends = np.sort(word_ranges, axis=0).T
+        apart = np.r_[True, begins[1:] > ends[:-1], True]
+        begins, ends = begins[apart[:-1]], ends[apart[1:]]
+        first = self.firsts[row]
+        cuts = np.column_stack([self._starts[first + begins], self._ends[first + ends - 1]])
+        parts = (self._data[start:end] for start, end in pairwise([self._bounds[row], *cuts.flat]))
+        places = list(accumulate(len(part.tobytes().decode(errors="replace")) for part in parts))
+        return list(zip(places[::2], places[1::2], begins.tolist(), ends.tolist()))
+
+
+class _Items(NamedTuple):
+    """What the symbols and states of an automaton stand for."""
+
+    vocabulary: pa.Array
+    item_ids: pa.Array
+    holdings: np.ndarray
+    """In order, the state of each window and below that the number of an item that has it."""
+
+    def holding(self, states: np.ndarray) -> set[str]:
+        """The ids of the items that have any of these windows."""
+        states = np.unique(states).astype(np.int64)
+        first, end = np.searchsorted(self.holdings, [states << 32, (states + 1) << 32])
+        numbers = np.unique(self.holdings[arrays.ranges(first, end - first)] & 0xFFFFFFFF)
+        return set(self.item_ids.take(numbers).drop_null().to_pylist())
+
+
+def _index(items: pa.Table, window: int) -> tuple[Automaton, _Items]:
+    found = _Words(items["text"].combine_chunks())
+    symbols, sizes = found.words.dictionary_encode(), np.diff(found.firsts)
+    counts = np.maximum(sizes - window + 1, sizes > 0)
+    starts, owners = arrays.ranges(found.firsts[:-1], counts), np.arange(len(items)).repeat(counts)
+    automaton, states = build(symbols.indices.to_numpy(), starts, np.minimum(sizes, window)[owners])
+    holdings = np.unique(states << 32 | owners)
+    return automaton, _Items(symbols.dictionary, items["item_id"].combine_chunks(), holdings)
+
+
+def _scan(automaton: Automaton, items: _Items, rows: pa.RecordBatch) -> Iterator[tuple]:
+    """The findings in each ``text``, together with the ``hit_spans`` and ``item_ids`` it has."""
+    found = _Words(rows["text"])
+    symbols = pc.index_in(found.words, items.vocabulary).fill_null(UNKNOWN).to_numpy()
+    ends, states = automaton.matches(symbols)
+    owners = np.searchsorted(found.firsts, ends) - 1
+    matched = np.column_stack([ends - automaton.depths[states], ends]) - found.firsts[owners, None]
+    within_text = matched[:, 0] >= 0
+    matched, states = matched[within_text], states[within_text]
+    bounds = np.searchsorted(owners[within_text], np.arange(len(rows) + 1)).tolist()
+
+    known_spans, known_ids = rows["hit_spans"].to_pylist(), rows["item_ids"].to_pylist()
+    for row, n_words in enumerate(np.diff(found.firsts).tolist()):
+        own = slice(bounds[row], bounds[row + 1])
+        known = [(span["first_word"], span["end_word"]) for span in known_spans[row]]
+        if own.start == own.stop and not known:
+            yield n_words, 0, [], []
+            continue
+        spans = found.spans(row, np.vstack([matched[own], *known]))
+        hit = sum(end_word - first_word for _, _, first_word, end_word in spans)
+        yield n_words, hit, spans, sorted(items.holding(states[own]).union(known_ids[row]))
 
 
 def _findings(items: DataFrame, window: int) -> Column:
-    automaton = items.sparkSession.sparkContext.broadcast(build_automaton(items.collect(), window))
-    scan = per_row(lambda *row: _scan(automaton.value, *row), _FINDINGS)
-    return scan(text_bytes(), "hit_spans", "item_ids")
+    # As plain tuples of arrays, which executors can read without having this package.
+    shared = items.sparkSession.sparkContext.broadcast(
+        [tuple(part) for part in _index(items.toArrow(), window)]
+    )
+
+    @F.arrow_udf(from_arrow_type(_FINDINGS))
+    def findings(texts: pa.Array, spans: pa.Array, item_ids: pa.Array) -> pa.Array:
+        index = Automaton(*shared.value[0]), _Items(*shared.value[1])
+        rows = pa.record_batch({"text": texts, "hit_spans": spans, "item_ids": item_ids})
+        blocks = arrays.text_blocks(texts, _BLOCK_BYTES)
+        found = [finding for block in blocks for finding in _scan(*index, rows[block])]
+        arrays.release_memory()
+        return pa.array(found, _FINDINGS)
+
+    return findings(text_bytes(), "hit_spans", "item_ids")
 
 
 def find_contamination(
@@ -93,7 +135,7 @@ def find_contamination(
     fields: Sequence[str] = ("text",),
     window: int = 13,
     min_percent: int = 5,
-    automaton_bytes: int = 1 << 19,
+    automaton_bytes: int = 8 << 20,
 ) -> DataFrame:
     """Mark the words of each document that lie in a window of a benchmark item.
 
@@ -106,7 +148,7 @@ def find_contamination(
     - ``item_ids``: the items that were found, as sorted strings;
     - ``contaminated``: some words are hit, and at least ``min_percent`` of them.
 
-    An automaton takes about 600 bytes of memory per byte of benchmark. One of more than
+    An automaton takes about 30 bytes of memory per byte of benchmark. One of more than
     ``automaton_bytes`` is therefore split, at the cost of one more pass over the corpus per part.
 
     Null and empty texts have no words, on either side, and long ones are scanned to the end. An
@@ -119,8 +161,8 @@ def find_contamination(
     size = items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     parts = -(-size // automaton_bytes)
 
-    nothing = {"hit_spans": F.array().cast(_SPANS), "item_ids": F.array().cast("array<string>")}
-    scanned = docs.withColumns(nothing)
+    no_spans, no_ids = (F.array().cast(from_arrow_type(kind)) for kind in (_SPANS, _IDS))
+    scanned = docs.withColumns({"hit_spans": no_spans, "item_ids": no_ids})
     for part in range(parts):
         if part:
             scanned = materialize(scanned, "scanned")

@@ -56,6 +56,13 @@ def test_spans_point_at_the_original_characters_of_questions_and_answers(spark):
     assert spans == ["Où  EST\tla-gare", "TWO streets, north"]
 
 
+def test_no_word_or_window_runs_from_one_text_into_the_next(spark):
+    benchmark = frame(spark, tables.SCHEMAS["benchmark"], [(1, "red fox"), (2, "fox")])
+    docs = documents(spark, ["a red", "fox", "fo", "x", "red", "", "fox"]).coalesce(1)
+    found = find_contamination(docs, benchmark).where("n_hit > 0")
+    assert sorted(tuples(found.select("doc_id", "item_ids"))) == [(1, ["2"]), (6, ["2"])]
+
+
 def test_odd_rows_have_defined_results(spark):
     items = [(1, "needle"), (1, "needle"), (None, "orphan"), (2, None), (3, "")]
     benchmark = with_clashes(frame(spark, tables.SCHEMAS["benchmark"], items))
