@@ -103,6 +103,7 @@ def _prefixes(sets: DataFrame, rule: Similarity) -> DataFrame:
     described = cut.select(
         "id",
         "size",
+        "unshared",
         F.col("prefix.shingle").alias("prefix"),
         F.aggregate(holders, F.lit(0).cast("long"), lambda sum, n: sum + n).alias("scanned"),
         F.aggregate(holders, F.col("unshared") / 1, lambda sum, n: sum + 1 / n).alias("rarity"),
@@ -128,19 +129,47 @@ def _list_entries(prefixes: DataFrame, boundary: int) -> DataFrame:
 
     ``evidence`` is what a meeting in that list proves: a subset all of the overlap, a shingle that
     a heavy set scans one part of it. Light sets are in the shingle lists only to be found.
+    ``place`` is where the entry's last shingle stands in the prefix.
     """
     prefix, light = F.col("prefix"), F.size("prefix") <= boundary
 
-    def filed(keys: Column, evidence: Column) -> Column:
-        return F.transform(keys, lambda key: F.struct(key.alias("key"), evidence.alias("evidence")))
+    def entry(key: Column, place: Column, evidence: Column) -> Column:
+        return F.struct(key.alias("key"), place.alias("place"), evidence.alias("evidence"))
 
     def with_later(shingle: Column, place: Column) -> Column:
-        later = F.slice(prefix, place + 2, F.size(prefix))
-        return F.transform(later, lambda other: F.xxhash64(shingle, other))
+        return F.transform(
+            F.slice(prefix, place + 2, F.size(prefix)),
+            lambda other, gap: entry(F.xxhash64(shingle, other), place + gap + 1, F.lit(_OVERLAP)),
+        )
+
+    singles = F.transform(prefix, lambda key, place: entry(key, place, (~light).cast("int")))
+    subsets = F.flatten(F.transform(prefix, with_later))
+    entries = F.when(light, F.concat(singles, subsets)).otherwise(singles)
+    return prefixes.select("*", F.inline(entries)).drop("prefix")
+
+
+def open_lists(prefixes: DataFrame, boundary: int, rule: Similarity) -> DataFrame:
+    """The list entries through which sets with different ``label`` could link.
 
-    subsets = filed(F.flatten(F.transform(prefix, with_later)), F.lit(_OVERLAP))
-    entries = F.when(light, F.concat(filed(prefix, F.lit(0)), subsets))
-    return prefixes.select("*", F.inline(entries.otherwise(filed(prefix, F.lit(1))))).drop("prefix")
+    The entries that matter are those of a pair's first two common shingles. The later one stands
+    in its set, the less of the set is left to overlap, and the smaller a partner has to be. An
+    entry is left out if its list has no set so small, which is what becomes of the distant members
+    of a large group. ``outside`` marks the sets without the label of the list's most typical one.
+    """
+    entries = _list_entries(prefixes.drop("sketch"), boundary)
+    lists = entries.groupBy("key").agg(
+        F.min_by("label", "rarity").alias("usual"),
+        F.min("size").alias("smallest"),
+        ((F.min("label") < F.max("label")) & (F.max("evidence") > 0)).alias("open"),
+    )
+    overlap = F.col("size") - F.col("unshared") - F.col("place") + _OVERLAP - 1
+    largest = F.floor(overlap * (100 + rule.percent) / rule.percent) - F.col("size")
+    entries = entries.select("key", "id", "label", "evidence", largest.alias("largest_partner"))
+    return (
+        lookup(entries, lists.where("open"), "key")
+        .where("largest_partner >= smallest")
+        .select("key", "id", "evidence", (F.col("label") != F.col("usual")).alias("outside"))
+    )
 
 
 def _may_link(one: Column, other: Column, rule: Similarity) -> Column:
@@ -162,15 +191,8 @@ def _candidates(prefixes: DataFrame, boundary: int, rule: Similarity) -> DataFra
     In each list, only the sets outside the label of its most typical member look for partners, so
     a large group that is known to be connected is never compared with itself.
     """
-    entries = _list_entries(prefixes.select("id", "label", "rarity", "prefix"), boundary)
-    lists = entries.groupBy("key").agg(
-        F.min_by("label", "rarity").alias("usual"),
-        ((F.min("label") < F.max("label")) & (F.max("evidence") > 0)).alias("open"),
-    )
-    entries = lookup(entries.drop("rarity"), lists.where("open"), "key").select(
-        "key", "id", "evidence", (F.col("label") != F.col("usual")).alias("outside")
-    )
-    entries = materialize(entries, "lists").join(prefixes.drop("prefix"), "id")
+    entries = materialize(open_lists(prefixes, boundary, rule), "lists")
+    entries = entries.join(prefixes.drop("prefix"), "id")
     entry = F.struct("id", "label", "outside", "evidence", "size", "sketch")
     met = tiled_join(
         entries.where("outside").select("key", entry.alias("one")),

@@ -81,6 +81,26 @@ def test_a_large_group_of_near_copies_is_not_compared_with_itself(spark, monkeyp
     assert sum(verified) < 2 * len(copies)
 
 
+def test_distant_members_of_a_large_group_do_not_scan_it(spark, monkeypatch):
+    words = [f"word{n}" for n in range(200)]
+
+    def edited(number, edits):
+        places = {5 + number % 20 + 30 * edit for edit in range(edits)}
+        return " ".join(f"edit{number}" if k in places else word for k, word in enumerate(words))
+
+    texts = [edited(n, 1) for n in range(100)] + [edited(n, 6) for n in range(100, 400)]
+    join, scanning = jaccard.tiled_join, []
+
+    def counting(outside, *rest):
+        scanning.append(outside.where("one.id >= 100").count())
+        return join(outside, *rest)
+
+    monkeypatch.setattr(jaccard, "tiled_join", counting)
+    groups = near_duplicate_groups(documents(spark, texts)).orderBy("doc_id")
+    assert [row.component_id for row in groups.collect()] == [0] * 100 + list(range(100, 400))
+    assert scanning == [0]
+
+
 @pytest.mark.parametrize("list_length, boundary", [(20, 1), (1000, 4), (100_000, 64)])
 def test_longer_lists_move_the_boundary_up(spark, list_length, boundary):
     rows = [([0] * size, size * list_length) for size in (2, 4, 64)]
