@@ -3,11 +3,13 @@
 A text is split into pieces by a pattern. Within a piece, the neighbouring tokens that form the
 token of lowest rank are merged, leftmost first, until none form one. A segment tree over the
 piece's byte positions holds that pair at its root, and a merge updates three leaves, so a piece of
-n bytes takes O(n log n). The trees of all distinct pieces in a block of text advance together.
+n bytes takes O(n log n). The trees of all distinct pieces in a block of text advance together,
+and the last few, which are the longest, finish one by one.
 """
 
 import base64
 import os
+from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
@@ -27,11 +29,14 @@ from quietshelf.llm.frames import limit_batches, text_bytes
 RANK_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
 _LEAVES_AT_ONCE = 1 << 17
 _NO_MERGE = (1 << 31) - 1
 _POSITION_BITS = 32
 
+# For so few pieces, a step in NumPy costs more than a step for each in plain Python.
+_FEW_PIECES = 16
+
 
 def read_ranks(path: str | None = None) -> list[bytes]:
     """The tokens of a ``.tiktoken`` file in order of rank; by default those of ``RANK_FILE``."""
@@ -42,6 +47,18 @@ def read_ranks(path: str | None = None) -> list[bytes]:
     return [base64.b64decode(tokens.get(rank, b"")) for rank in range(max(tokens) + 1)]
 
 
+def merge_table(tokens: list[bytes]) -> np.ndarray:
+    """Two rows: the sorted pairs of ids that form a token, each as one number, and those tokens."""
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    merges = sorted(
+        (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
+        for token, rank in ranks.items()
+        for cut in range(1, len(token))
+        if token[:cut] in ranks and token[cut:] in ranks
+    )
+    return np.array([*merges, ((1 << 63) - 1, _NO_MERGE)]).T.copy()
+
+
 class _PairTrees:
     """One minimum segment tree for each of several pieces.
 
@@ -76,20 +93,15 @@ class _PairTrees:
 
 
 class Encoder:
-    """Turns blocks of texts into token ids within a task."""
+    """Turns blocks of texts into token ids within a task, which is handed the ``merge_table``."""
 
-    def __init__(self, tokens: list[bytes], pattern: str = SPLIT_PATTERN):
-        ranks = {token: rank for rank, token in enumerate(tokens)}
+    def __init__(
+        self, tokens: list[bytes], pattern: str = SPLIT_PATTERN, merges: np.ndarray | None = None
+    ):
         self.tokens = pa.array(tokens, pa.large_binary())
         self.split = regex.compile(pattern).findall
-        self.byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
-        merges = sorted(
-            (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        )
-        self.pairs, self.merged = np.array([*merges, ((1 << 63) - 1, _NO_MERGE)]).T.copy()
+        self.byte_ids = np.array([tokens.index(bytes([byte])) for byte in range(256)])
+        self.pairs, self.merged = merge_table(tokens) if merges is None else merges
 
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token that two tokens form; -1 stands for no token and forms none."""
@@ -104,7 +116,7 @@ class Encoder:
         ids, pieces = grid.ravel(), np.arange(count)
         following = np.tile(np.roll(np.arange(width), -1), count)
         preceding = np.tile(np.roll(np.arange(width), 1), count)
-        while len(pieces):
+        while len(pieces) > _FEW_PIECES:
             rank, here = trees.best(pieces)
             merging = rank < _NO_MERGE
             pieces, rank, here = pieces[merging], rank[merging], here[merging]
@@ -116,6 +128,33 @@ class Encoder:
             trees.update(pieces, absorbed, _NO_MERGE)
             trees.update(pieces, here, self._rank(rank, ids[row + after]))
             trees.update(pieces, before, self._rank(ids[row + before], rank))
+        tables = [table.reshape(count, -1) for table in (trees.nodes, ids, following, preceding)]
+        for piece in pieces:
+            self._finish(*(memoryview(table[piece]) for table in tables))
+
+    def _finish(
+        self, nodes: memoryview, ids: memoryview, following: memoryview, preceding: memoryview
+    ) -> None:
+        """Make the remaining merges of one piece, on its own part of the tables of ``_merge``."""
+        width, pairs, merged = len(ids), memoryview(self.pairs), memoryview(self.merged)
+
+        def update(position: int, pair: int) -> None:
+            place = bisect_left(pairs, pair) if pair >= 0 else 0
+            rank = merged[place] if pairs[place] == pair else _NO_MERGE
+            node, least = width + position, rank << _POSITION_BITS | position
+            while node and nodes[node] != least:
+                nodes[node] = least
+                node, least = node >> 1, min(least, nodes[node ^ 1])
+
+        while nodes[1] >> _POSITION_BITS < _NO_MERGE:
+            rank, here = divmod(nodes[1], 1 << _POSITION_BITS)
+            before, absorbed = preceding[here], following[here]
+            after = following[absorbed]
+            ids[here], ids[absorbed] = rank, -1
+            following[here], preceding[after] = after, here
+            update(absorbed, -1)
+            update(before, ids[before] << 32 | rank)
+            update(here, rank << 32 | ids[after])
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.LargeListArray:
         data, bounds = arrays.flat_bytes(pieces)
@@ -168,6 +207,7 @@ class Tokenizer:
             raise ValueError("a byte-level vocabulary must hold all 256 single bytes")
         limit_batches(spark)
         self._tokens = spark.sparkContext.broadcast(tokens)
+        self._merges = spark.sparkContext.broadcast(merge_table(tokens))
         self._pattern = pattern
 
     def encode(self, docs: DataFrame) -> DataFrame:
@@ -176,11 +216,11 @@ class Tokenizer:
         Null and empty texts have no ids. The names of special tokens are ordinary text, and bytes
         that are not UTF-8 count as U+FFFD. Each row is encoded on its own, repeated or not.
         """
-        tokens, pattern = self._tokens, self._pattern
+        tokens, pattern, merges = self._tokens, self._pattern, self._merges
 
         @F.arrow_udf("array<int>")
         def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = Encoder(tokens.value, pattern)
+            encoder = Encoder(tokens.value, pattern, merges.value)
             for texts in batches:
                 for block in arrays.text_blocks(texts, _BLOCK_BYTES):
                     yield encoder.encode(texts[block])

@@ -72,3 +72,11 @@ def test_broken_utf8_null_ids_and_unknown_ids(spark):
         ids.select(tokenizer.decode(F.lit([256]))).collect()
     with pytest.raises(ValueError, match="256 single bytes"):
         bpe.Tokenizer(spark, BYTES[1:])
+
+
+def test_long_pieces_without_a_split_point(encoders):
+    dice = random.Random(3)
+    # Enough of one width that they start together, and of such lengths that they finish apart.
+    many = ["".join(dice.choices("etaoinsh", k=300 + 5 * n)) for n in range(40)]
+    texts = ["".join(dice.choices("abcdeé中", k=30_000)), "=" * 30_000, *many]
+    assert encoded(encoders[0], texts) == list(map(encoders[1], texts))
