@@ -1,5 +1,8 @@
 """The business reports on the master dataset."""
 
+from collections.abc import Iterable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -114,34 +117,51 @@ def executive_summary(master: DataFrame, rule: GemRule = GEM_RULE) -> DataFrame:
     return metric_rows(master, metrics, "double")
 
 
-def _short_list(
-    name: str,
-    rows: DataFrame,
-    score: str,
-    length: int = 10,
-    item: tuple[str, str] = ("book_key", "title"),
-    lowest_first: bool = False,
-) -> DataFrame:
-    entries = rows.select(*item, score).toDF("item_key", "item_name", "score")
-    merit = -F.col("score") if lowest_first else F.col("score")
-    best = top_k(entries.withColumn("merit", merit), [F.desc("merit"), "item_key"], length)
-    return best.withColumn("list_name", F.lit(name))
+class ShortList(NamedTuple):
+    """The best few of some candidates by a score. ``item`` names their key and label columns."""
+
+    name: str
+    candidates: DataFrame
+    score: str
+    length: int = 10
+    item: tuple[str, str] = ("book_key", "title")
+    lowest_first: bool = False
+
+    def leaders(self) -> DataFrame:
+        """The listed candidates in order of their ``merit``; ties go to the lower key."""
+        merit = -F.col(self.score) if self.lowest_first else F.col(self.score)
+        order = [F.desc("merit"), self.item[0]]
+        return top_k(self.candidates.withColumn("merit", merit), order, self.length)
+
+
+def opportunity_lists(master: DataFrame, rule: GemRule = GEM_RULE) -> list[ShortList]:
+    """The widest rating gaps in either direction, and the best hidden gems."""
+    gap = "rating_difference"
+    return [
+        ShortList("community_favorites", community_favorites(master), gap),
+        ShortList("catalog_favorites", catalog_favorites(master), gap, lowest_first=True),
+        ShortList("hidden_gems", hidden_gems(master, rule), "bc_rating", length=15),
+    ]
+
+
+def ranked_entries(lists: Iterable[ShortList]) -> DataFrame:
+    """The entries of several short lists in one table, each list ranked from 1."""
+    entries = stack(
+        one.leaders()
+        .select(F.lit(one.name), *one.item, one.score, "merit")
+        .toDF("list_name", "item_key", "item_name", "score", "merit")
+        for one in lists
+    )
+    rank = F.row_number().over(Window.partitionBy("list_name").orderBy(F.desc("merit"), "item_key"))
+    return entries.select("list_name", rank.alias("list_rank"), "item_key", "item_name", "score")
 
 
 def top_lists(master: DataFrame) -> DataFrame:
     """The reports' five short lists of leading books and publishers, in one ranked table."""
     master = materialize(master.drop("isbn", "authors", "page_count", "bc_rating_stddev"), "master")
     publishers = uk_publisher_performance(master)
-    lists = [
-        _short_list("engagement", master, "engagement_score"),
-        _short_list("uk_publishers", publishers, "avg_engagement", item=("publisher", "publisher")),
-        _short_list("community_favorites", community_favorites(master), "rating_difference"),
-        _short_list(
-            "catalog_favorites", catalog_favorites(master), "rating_difference", lowest_first=True
-        ),
-        _short_list("hidden_gems", hidden_gems(master), "bc_rating", length=15),
+    most_engaging = [
+        ShortList("engagement", master, "engagement_score"),
+        ShortList("uk_publishers", publishers, "avg_engagement", item=("publisher", "publisher")),
     ]
-    rank = F.row_number().over(Window.partitionBy("list_name").orderBy(F.desc("merit"), "item_key"))
-    return stack(lists).select(
-        "list_name", rank.alias("list_rank"), "item_key", "item_name", "score"
-    )
+    return ranked_entries(most_engaging + opportunity_lists(master))

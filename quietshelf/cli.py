@@ -6,7 +6,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,12 +40,14 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _gem_rule(args: argparse.Namespace) -> GemRule:
-    return GemRule(**{field.name: getattr(args, field.name) for field in fields(GemRule)})
+def _chosen_thresholds(args: argparse.Namespace) -> dict[str, float]:
+    values = {field.name: getattr(args, field.name) for field in fields(GemRule)}
+    return {name: value for name, value in values.items() if value is not None}
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    options = {"only": args.stage, "resume": args.resume, "stages": stages_for(_gem_rule(args))}
+    stages = stages_for(replace(GEM_RULE, **_chosen_thresholds(args)))
+    options = {"only": args.stage, "resume": args.resume, "stages": stages}
     return run_stages(spark, args.input, args.output, **options)
 
 
@@ -56,10 +58,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         if "output_dir" not in accepted:
             raise QuietshelfError(f"'{args.name}' stores nothing itself; use --save for its result")
         options["output_dir"] = args.output
-    if (rule := _gem_rule(args)) != GEM_RULE:
+    if thresholds := _chosen_thresholds(args):
         if "rule" not in accepted:
             raise QuietshelfError(f"'{args.name}' takes no thresholds for hidden gems")
-        options["rule"] = rule
+        options["rule"] = replace(accepted["rule"].default, **thresholds)
     return query(spark, args.input, **options)
 
 
@@ -102,9 +104,7 @@ def _parser() -> argparse.ArgumentParser:
         thresholds = command.add_argument_group("thresholds for hidden gems")
         for field in fields(GemRule):
             flag = f"--{field.name.replace('_', '-')}"
-            thresholds.add_argument(
-                flag, type=field.type, default=field.default, help="default: %(default)s"
-            )
+            thresholds.add_argument(flag, type=field.type, help=f"standard: {field.default}")
 
     sql = commands.add_parser("sql", parents=[shared], help="query the tables of a finished run")
     sql.add_argument("output", help="output folder of the run")

@@ -47,6 +47,11 @@ def publication_year(date_text: Column) -> Column:
     return F.year(F.when(date_text.rlike(_MONTH_DAY_YEAR), iso_date).try_cast("date"))
 
 
+def listed_year(year_text: Column) -> Column:
+    """A year of exactly four digits; null for anything else and for the placeholder 0000."""
+    return F.when(year_text.rlike(r"\A(?!0000)\d{4}\z"), year_text).cast("int")
+
+
 def author_names(authors: Column) -> Column:
     """The distinct, trimmed, non-empty names between slashes, in their order of credit."""
     return F.array_distinct(F.array_remove(F.transform(F.split(authors, "/"), strip), ""))

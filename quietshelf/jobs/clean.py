@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quietshelf import schemas
+from quietshelf.analysis.findings import statistic_findings
 from quietshelf.analysis.ratings import demographic_ratings, summarize_votes, vote_counts
 from quietshelf.cleaning import community
 from quietshelf.cleaning.catalog import clean_books
@@ -86,4 +87,6 @@ def save_clean_community(inputs: Inputs, workspace: Workspace) -> dict[str, int]
         book_statistics=describe_numeric({"community_ratings": per_book}),
         age_groups=value_frequencies({"age_group": readers}),
     )
+    findings = statistic_findings("book_statistics", workspace.finding("book_statistics"))
+    workspace.save({outputs.BOOK_STATISTICS: findings.withColumn("stage", F.lit(3))})
     return saved

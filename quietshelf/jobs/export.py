@@ -1,8 +1,10 @@
 """Stages 5 and 6: reports and the dashboard export, from the saved master dataset."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quietshelf.analysis import dashboard, reports
+from quietshelf.analysis.findings import list_findings
 from quietshelf.jobs import outputs
 from quietshelf.jobs.workspace import Workspace, concurrently, markdown_table
 from quietshelf.rules import GEM_RULE, GemRule
@@ -17,8 +19,20 @@ def _write_briefing(workspace: Workspace, sections: dict[str, DataFrame]) -> Non
     filesystem.write_text(spark, workspace.path(outputs.BRIEFING_FILE), f"# Briefing\n\n{page}")
 
 
+def _keep_short_lists(workspace: Workspace, lists: list[reports.ShortList]) -> None:
+    """Save the lists among the findings, and report them with titles and candidate counts."""
+    workspace.save({outputs.LEADING_BOOKS: list_findings(lists).withColumn("stage", F.lit(5))})
+    counts = workspace.load(outputs.LEADING_BOOKS).where(F.col("measure") == "book_count")
+    gap = F.col("rating_gap").alias("rating_difference")
+    shown = ("title", "authors", "goodreads_rating", "bc_rating", gap)
+    workspace.report(
+        list_candidates=counts.select("finding", F.col("value").cast("long").alias("book_count")),
+        **{one.name: one.leaders().select(*shown) for one in lists},
+    )
+
+
 def write_reports(workspace: Workspace, rule: GemRule = GEM_RULE) -> dict[str, int]:
-    """Write the five CSV reports and a one-page briefing, and report the widest rating gaps.
+    """Write the five CSV reports and a one-page briefing, and keep the leading gaps and gems.
 
     Without the demographic table, the age group report is written empty.
     """
@@ -41,11 +55,7 @@ def write_reports(workspace: Workspace, rule: GemRule = GEM_RULE) -> dict[str, i
         workspace,
         {"Summary": summary, "Leading UK publishers": publishers, "Leading gems": leading_gems},
     )
-    shown = ("title", "authors", "goodreads_rating", "bc_rating", "rating_difference")
-    workspace.report(
-        community_favorites=reports.community_favorites(master).limit(10).select(*shown),
-        catalog_favorites=reports.catalog_favorites(master).limit(10).select(*shown),
-    )
+    _keep_short_lists(workspace, reports.opportunity_lists(master, rule))
     return saved
 
 

@@ -51,6 +51,15 @@ EXTRACT = Output("dashboard_export", "dashboard/extract")
 EXTRACT_SUMMARY = Output("extract_summary", "dashboard/summary")
 EXTRACT_PUBLISHERS = Output("publisher_performance", "dashboard/publisher_performance")
 
+BOOK_STATISTICS = Output("book_statistics", "findings/book_statistics", schemas.FINDINGS)
+LEADING_BOOKS = Output("leading_books", "findings/leading_books", schemas.FINDINGS)
+FINDINGS = (BOOK_STATISTICS, LEADING_BOOKS)
+
+EDITIONS = Output("unified_book_list", "cleaned/editions", schemas.EDITIONS)
+RECORDS_WITHOUT_EDITION = Output(
+    "records_without_edition", "quarantine/records_without_edition", schemas.RECORDS_WITHOUT_EDITION
+)
+
 SKIPPED_LINES = Output(
     "skipped_lines",
     "quarantine/lines",

@@ -14,7 +14,6 @@ from quietshelf.jobs.outputs import Output
 from quietshelf.jobs.workspace import Workspace
 from quietshelf.operators.shaping import conform_columns, stack
 from quietshelf.quality.profiling import coverage_counts, value_frequencies
-from quietshelf.rules import GEM_RULE, GemRule
 
 # The columns that should identify a row of each table.
 _KEYS = {
@@ -53,15 +52,13 @@ def run_sql(workspace: Workspace, sql: str) -> DataFrame:
     return workspace.spark.sql(sql)
 
 
-def save_master(
-    workspace: Workspace, books: DataFrame, community: DataFrame, rule: GemRule = GEM_RULE
-) -> dict[str, int]:
+def save_master(workspace: Workspace, books: DataFrame, community: DataFrame) -> dict[str, int]:
     """Build the master dataset and save it, most engaging books first."""
-    master = master_dataset(books, community, rule=rule)
+    master = master_dataset(books, community)
     return workspace.save({outputs.MASTER: by_engagement(master)})
 
 
-def publish_and_score(workspace: Workspace, rule: GemRule = GEM_RULE) -> dict[str, int]:
+def publish_and_score(workspace: Workspace) -> dict[str, int]:
     """Publish the saved cleaning results, then save and report the master dataset.
 
     The cleaned catalog is required. Any other result that is missing is published empty.
@@ -73,7 +70,7 @@ def publish_and_score(workspace: Workspace, rule: GemRule = GEM_RULE) -> dict[st
     publish_tables(workspace, cleaned)
     books = workspace.load(outputs.TABLES["books"])
     community = workspace.load(outputs.TABLES["community_ratings"])
-    saved = save_master(workspace, books, community, rule)
+    saved = save_master(workspace, books, community)
 
     master = workspace.load(outputs.MASTER)
     master.createOrReplaceTempView("master")

@@ -35,7 +35,7 @@ class Stage:
 
 
 def stages_for(rule: GemRule) -> tuple[Stage, ...]:
-    """The six stages, with these thresholds for hidden gems."""
+    """The six stages, listing and counting hidden gems by these thresholds; categories stay."""
     return (
         Stage(1, "explore", explore.explore_sources, (outputs.SOURCE_PROFILE,)),
         Stage(2, "catalog", clean.save_clean_catalog, (outputs.BOOKS,)),
@@ -48,14 +48,14 @@ def stages_for(rule: GemRule) -> tuple[Stage, ...]:
                 outputs.READERS,
                 outputs.DEMOGRAPHIC_RATINGS,
                 outputs.ENRICHED_RATINGS,
+                outputs.BOOK_STATISTICS,
             ),
         ),
         Stage(
             4,
             "publish",
-            lambda _, workspace: publish.publish_and_score(workspace, rule),
+            lambda _, workspace: publish.publish_and_score(workspace),
             (*outputs.TABLES.values(), outputs.MASTER),
-            repr(rule),
         ),
         Stage(
             5,
@@ -67,7 +67,9 @@ def stages_for(rule: GemRule) -> tuple[Stage, ...]:
                 outputs.GEM_REPORT,
                 outputs.AGE_GROUP_REPORT,
                 outputs.EXECUTIVE_SUMMARY,
+                outputs.LEADING_BOOKS,
             ),
+            repr(rule),
         ),
         Stage(
             6,

@@ -24,7 +24,7 @@ def rating_gap_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hidden_gems(spark: SparkSession, data_dir: str, rule: GemRule = GEM_RULE) -> DataFrame:
     """Books that the community rates highly, on enough votes, and few catalog users know."""
-    return reports.hidden_gems(Datasets(spark, data_dir, rule).master, rule)
+    return reports.hidden_gems(Datasets(spark, data_dir).master, rule)
 
 
 def age_group_preferences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from quietshelf.analysis.dashboard import bi_extract
 from quietshelf.analysis.reports import executive_summary
 from quietshelf.jobs import clean, explore, export, outputs, publish
-from quietshelf.jobs.stages import run_stages
+from quietshelf.jobs.stages import run_stages, stages_for
 from quietshelf.jobs.workspace import Workspace
+from quietshelf.operators.shaping import stack
 from quietshelf.plans.datasets import Datasets
+from quietshelf.rules import TOP_RATED_GEM_RULE, GemRule
 
 RATINGS_BY_LANGUAGE_AND_AGE = """
     SELECT language, age_group,
@@ -106,3 +108,15 @@ def dashboard_export(
 def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run all six stages into one folder; return each output with its stage and size."""
     return run_stages(spark, data_dir, output_dir).drop("written_by_run")
+
+
+def run_with_findings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rule: GemRule = TOP_RATED_GEM_RULE,
+) -> DataFrame:
+    """Run all six stages under chosen gem thresholds; return the findings that they saved."""
+    workspace = Workspace(spark, output_dir)
+    run_stages(spark, data_dir, workspace.root, stages=stages_for(rule))
+    return stack(map(workspace.load, outputs.FINDINGS))

@@ -73,8 +73,8 @@ NO_CATEGORY = "No Category"
 class GemRule:
     """What makes a hidden gem: rated highly, on enough votes, yet little known.
 
-    The *category* ``Hidden Gem`` uses the first two limits only. The *list* of hidden gems
-    that goes to sales also asks for ``min_votes``.
+    The *category* ``Hidden Gem`` always uses the defaults of the first two limits. The *list* of
+    hidden gems that goes to sales also asks for ``min_votes``, and its limits can be chosen.
     """
 
     min_rating: float = 4.0
@@ -83,3 +83,6 @@ class GemRule:
 
 
 GEM_RULE = GemRule()
+
+# Asks for a higher rating, but admits better-known books and fewer votes.
+TOP_RATED_GEM_RULE = GemRule(min_rating=4.25, max_reviews=1000, min_votes=15)

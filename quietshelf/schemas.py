@@ -113,6 +113,16 @@ MASTER = declare(
     engagement_score=DOUBLE,
 )
 
+_EDITION_DETAILS = declare(title=TEXT, authors=TEXT, publisher=TEXT, publication_year=INT)
+EDITIONS = declare(
+    declare(edition_key=TEXT), _EDITION_DETAILS, catalog_rows=LONG, community_rows=LONG
+)
+RECORDS_WITHOUT_EDITION = declare(
+    declare(source_name=TEXT, source_order=LONG, isbn=TEXT, isbn13=TEXT), _EDITION_DETAILS
+)
+
+FINDINGS = declare(finding=TEXT, item=TEXT, measure=TEXT, stage=INT, value=DOUBLE)
+
 # The published tables as a warehouse declares them: whole page counts, no free-text location,
 # a surrogate id where there is no single key column, and the time of the load.
 DECLARED = {

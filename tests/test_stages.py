@@ -13,9 +13,11 @@ from quietshelf.jobs.stages import STAGES, run_stages
 from quietshelf.jobs.workspace import Workspace
 from quietshelf.plans import stages
 from quietshelf.plans.datasets import Datasets
+from quietshelf.rules import GemRule
 from tests.support import assert_same_rows, expected, read_csv, tuples, write_source, write_tables
 
-RESULTS = [o for stage in STAGES for o in stage.outputs if o not in outputs.TABLES.values()]
+TESTED_APART = (*outputs.TABLES.values(), *outputs.FINDINGS)
+RESULTS = [output for stage in STAGES for output in stage.outputs if output not in TESTED_APART]
 
 
 @pytest.fixture(scope="module")
@@ -151,14 +153,38 @@ def test_other_gem_thresholds_redo_the_stages_that_use_them(spark, awkward_dir,
     summary = str(run_copy / "summary")
     command = ["run", awkward_dir, str(run_copy), "--resume", "--save", summary]
     assert cli.main(command + thresholds) == 0
-    assert runs_by_stage(spark.read.parquet(summary)) == {1: 1, 2: 1, 3: 1, 4: 2, 5: 2, 6: 2}
+    assert runs_by_stage(spark.read.parquet(summary)) == {1: 1, 2: 1, 3: 1, 4: 1, 5: 2, 6: 2}
 
     gems = read_csv(run_copy / outputs.GEM_REPORT.folder)
     master = expected(awkward_dir, "master_dataset").df()
     wanted = set(master.query("bc_rating >= 3 and goodreads_review_count < 5000").book_key)
     assert {gem["book_key"] for gem in gems} == wanted
-    assert {gem["book_category"] for gem in gems} == {"Hidden Gem"}
     assert len(wanted) > len(expected(awkward_dir, "hidden_gems"))
+    categories = {gem["book_key"]: gem["book_category"] for gem in gems}
+    assert categories.items() <= set(zip(master.book_key, master.book_category))
+    assert set(categories.values()) > {"Hidden Gem"}
+
+    figures = {r["metric"]: r["value"] for r in read_csv(run_copy / outputs.EXECUTIVE_SUMMARY.folder)}
+    assert float(figures["Hidden Gems Identified"]) == len(wanted)
+    findings = Workspace(spark, str(run_copy)).load(outputs.LEADING_BOOKS)
+    counted = findings.where("finding = 'hidden_gems' AND item = 'all'").select("value")
+    assert tuples(counted) == [(len(wanted),)]
+
+
+@pytest.mark.parametrize(
+    "flags, rule",
+    [
+        ("", GemRule(4.25, 1000, 15)),
+        ("--min-votes 0", GemRule(4.25, 1000, 0)),
+        ("--min-rating 4 --max-reviews 500 --min-votes 20", GemRule()),
+    ],
+)
+def test_given_thresholds_replace_a_query_s_own(spark, finished_run, monkeypatch, flags, rule):
+    planned = []
+    monkeypatch.setattr(stages, "run_stages", lambda *_, stages: planned.extend(stages))
+    command = ["query", "run_with_findings", "unread", str(finished_run), *flags.split()]
+    assert cli.main(command) == 0
+    assert [stage.settings for stage in planned if stage.settings] == [repr(rule)]
 
 
 def test_a_run_on_text_files_loses_no_sound_line_and_quarantines_the_rest(spark, tmp_path, caplog):
