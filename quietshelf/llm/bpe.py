@@ -20,10 +20,11 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quietshelf.errors import MissingDataError
 from quietshelf.llm import arrays
-from quietshelf.llm.frames import limit_batches, text_bytes
+from quietshelf.llm.frames import limit_batches, other_columns, text_bytes
 
 # The default ranks in the folder TOKENIZER_DIR, and the split pattern that they were made with.
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -245,3 +246,29 @@ class Tokenizer:
             arrays.release_memory()
 
         return decoded(ids)
+
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Replace ``text`` by its ``token_ids``, their ``decoded`` bytes, and ``lossless``.
+
+        That says whether the bytes are the text's again. Rows are treated as in ``encode``, but one
+        Python worker serves both directions, where ``encode`` and ``decode`` take one each. All
+        other columns pass through that worker, so select the wanted ones first.
+        """
+        tokens, pattern, merges = self._tokens, self._pattern, self._merges
+        added = StructType.fromDDL("token_ids array<int>, decoded binary, lossless boolean")
+        carried = other_columns(docs, "text", *added.names)
+        rows = docs.select(carried.alias("row"), text_bytes().alias("text"))
+        schema = StructType([rows.schema["row"], *added])
+
+        def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            encoder = Encoder(tokens.value, pattern, merges.value)
+            for batch in batches:
+                for block in arrays.text_blocks(batch["text"], _BLOCK_BYTES):
+                    row, texts = batch[block].columns
+                    ids = encoder.encode(texts)
+                    decoded = decode_ids(ids, encoder.tokens)
+                    columns = [row, ids, decoded, pc.equal(decoded, texts)]
+                    yield pa.record_batch(columns, schema.names)
+            arrays.release_memory()
+
+        return rows.mapInArrow(both_ways, schema).select("row.*", *added.names)

@@ -26,11 +26,15 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit("")).cast("binary")
 
 
+def other_columns(rows: DataFrame, *names: str) -> Column:
+    """All columns but the named ones as one struct, in which their names can clash with nothing."""
+    return F.struct(*(rows[f"`{name.replace('`', '``')}`"] for name in rows.drop(*names).columns))
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have their names."""
     names = rows.select(result.alias("result")).schema["result"].dataType.names
-    others = [rows[f"`{name.replace('`', '``')}`"] for name in rows.drop(*names).columns]
-    both = rows.select(F.struct(*others).alias("row"), result.alias("result"))
+    both = rows.select(other_columns(rows, *names).alias("row"), result.alias("result"))
     return both.select("row.*", "result.*")
 
 

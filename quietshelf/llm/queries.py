@@ -59,11 +59,12 @@ def _id_digests(ids: pa.Array) -> pa.Array:
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each text's number of tokens, with digests of its ids and of what they decode to."""
     tokenizer = bpe.Tokenizer(spark, bpe.read_ranks())
-    return tokenizer.encode(tables.read(spark, sf_dir, "documents")).select(
+    docs = tables.read(spark, sf_dir, "documents").select("doc_id", "text")
+    return tokenizer.round_trip(docs).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.arrow_udf(_id_digests, "string")("token_ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

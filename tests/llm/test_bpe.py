@@ -60,11 +60,26 @@ def test_odd_rows_make_the_round_trip(spark, tokens, encoders):
     assert_clashes_survive(docs)
 
 
+def test_one_worker_does_both_directions(spark, tokens, encoders):
+    long = prose(random.Random(4), 2000) * 200
+    texts = [None, long, "", "<|endoftext|>", "twice", "twice", "é中😀"]
+    tokenizer = bpe.Tokenizer(spark, tokens)
+    docs = with_clashes(rows_of(spark, enumerate(texts)), "token_ids", "decoded", "lossless")
+    both = tokenizer.round_trip(docs.coalesce(1))
+    assert tuples(both.select("doc_id", "token_ids", "decoded", "lossless")) == [
+        (doc_id, encoders[1](text or ""), (text or "").encode(), True)
+        for doc_id, text in enumerate(texts)
+    ]
+    assert_clashes_survive(both)
+    assert tokenizer.round_trip(rows_of(spark, [])).isEmpty()
+
+
 def test_broken_utf8_null_ids_and_unknown_ids(spark):
     tokenizer = bpe.Tokenizer(spark, BYTES)
     # Deliberately corrupted text, made up for the test.
     broken = tokenizer.encode(spark.range(1).select(F.lit(b"a\xff").cast("string").alias("text")))
     assert broken.select("token_ids").first()[0] == list("a�".encode())
+    assert tuples(tokenizer.round_trip(broken).select("lossless")) == [(False,)]
 
     ids = frame(spark, "ids array<int>", [(None,), ([104, None, 195],)])
     assert tuples(ids.select(tokenizer.decode("ids"))) == [(b"",), (b"h\xc3",)]
