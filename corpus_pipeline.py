@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quietshelf.llm import bpe, decontamination, jaccard, pii, tables, toxicity
-from quietshelf.llm.frames import text_bytes, working_tables
+from quietshelf.llm.frames import working_tables
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,13 +39,13 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token ids; ``lossless`` says that they decode to it again."""
     tokenizer = bpe.Tokenizer(spark, bpe.read_ranks())
-    return tokenizer.encode(docs).select(
+    return tokenizer.round_trip(docs.select("doc_id", "lang", "source", "text")).select(
         "doc_id",
         "lang",
         "source",
         "token_ids",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        (tokenizer.decode("token_ids") == text_bytes()).alias("lossless"),
+        "lossless",
     )
 
 
