@@ -164,7 +164,8 @@ def test_other_gem_thresholds_redo_the_stages_that_use_them(spark, awkward_dir,
     assert categories.items() <= set(zip(master.book_key, master.book_category))
     assert set(categories.values()) > {"Hidden Gem"}
 
-    figures = {r["metric"]: r["value"] for r in read_csv(run_copy / outputs.EXECUTIVE_SUMMARY.folder)}
+    headlines = read_csv(run_copy / outputs.EXECUTIVE_SUMMARY.folder)
+    figures = {line["metric"]: line["value"] for line in headlines}
     assert float(figures["Hidden Gems Identified"]) == len(wanted)
     findings = Workspace(spark, str(run_copy)).load(outputs.LEADING_BOOKS)
     counted = findings.where("finding = 'hidden_gems' AND item = 'all'").select("value")
