@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from quietshelf import schemas
 from quietshelf.plans import sql
+from quietshelf.storage import scratch
 
 
 def _arrow(schema: StructType, rows: Iterable) -> pa.Table:
@@ -95,6 +96,18 @@ def final_plan(rows: DataFrame) -> str:
     return executed_plan(rows)
 
 
+def record_stored_plans(monkeypatch) -> list[tuple[str, str]]:
+    """Record the label and the final plan of each working table that is stored from now on."""
+    store, plans = scratch._store, []
+
+    def recording(rows, label, *rest):
+        plans.append((label, final_plan(rows)))
+        return store(rows, label, *rest)
+
+    monkeypatch.setattr(scratch, "_store", recording)
+    return plans
+
+
 def count_joined_rows(monkeypatch, module) -> list[int]:
     """Record how many rows each ``tiled_join`` of a module forms from now on."""
     join, counts = module.tiled_join, []
