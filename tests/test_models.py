@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from quietshelf.models import holdout
 from quietshelf.models.books import predict_community_rating
 from quietshelf.models.holdout import predict_reader_ratings
 from quietshelf.models.linear import fit_linear
@@ -15,8 +16,9 @@ from quietshelf.models.recommendations import recommend_gems
 from quietshelf.models.segments import segment_readers
 from quietshelf.plans import models
 from quietshelf.plans.datasets import Datasets
+from quietshelf.storage.scratch import materialize
 from tests.brute_force import fit_effects
-from tests.support import assert_same_rows, expected, frame, tuples, write_tables
+from tests.support import assert_same_rows, expected, frame, shuffled_bytes, tuples, write_tables
 
 
 @pytest.fixture(params=["sample", "awkward"])
@@ -75,6 +77,25 @@ def test_held_out_ratings_are_predicted_from_training_pairs_alone(spark, folder)
     )
 
 
+def test_a_reader_too_heavy_for_one_task_has_the_same_books_held_out(spark, monkeypatch):
+    monkeypatch.setattr(holdout, "_TASK_RATINGS", 20)
+    sizes = {1: 90, 2: 20, 3: 4}
+    rows = [(reader, str(n % 60), 1 + n % 11) for reader in sizes for n in range(sizes[reader])]
+    ratings = frame(spark, "user_id long, isbn_clean string, book_rating int", rows)
+    for found, wanted in zip(holdout.split_ratings(ratings), split_pairs(rows)):
+        assert_same_rows(tuples(found), wanted)
+
+
+def scattered_pairs(spark):
+    """Made-up ratings by 3,000 readers of about twenty books each, in no order."""
+    rows = spark.range(60_000).select(
+        (F.col("id") % 3000).alias("user_id"),
+        F.pmod(F.xxhash64("id"), F.lit(3000)).cast("string").alias("isbn"),
+    )
+    rating = F.pmod(F.xxhash64("user_id", "isbn"), F.lit(10)) + 1.0
+    return materialize(rows.distinct().withColumn("actual_rating", rating), "pairs")
+
+
 def checked_recommendations(spark, folder):
     training, held_out = split_pairs(known_ratings(folder))
     gems = set(expected(folder, "hidden_gems").df().isbn)
@@ -129,6 +150,13 @@ def test_the_whole_of_a_very_long_shelf_counts(spark):
     assert dict(tuples(firsts.select("user_id", "isbn"))) == {998: "poetry gem", 999: "crime gem"}
 
 
+def test_recommendations_do_not_shuffle_a_vector_per_rating(cluster_like):
+    pairs = scattered_pairs(cluster_like)
+    gems = frame(cluster_like, "isbn string", [(str(book),) for book in range(100)])
+    moved = shuffled_bytes(cluster_like, lambda: recommend_gems(pairs, gems))
+    assert 0 < moved / pairs.count() < 250
+
+
 def test_recommendations_beat_chance_and_popularity(spark, samples):
     lists, unread, training, held_out = checked_recommendations(spark, str(samples / "sf0.1"))
     fans = Counter(isbn for _, isbn, rating in training if rating >= 8)
