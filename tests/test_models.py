@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quietshelf.models import holdout
+from quietshelf.models.biases import fit_biases
 from quietshelf.models.books import predict_community_rating
 from quietshelf.models.holdout import predict_reader_ratings
 from quietshelf.models.linear import fit_linear
@@ -96,6 +97,13 @@ def scattered_pairs(spark):
     return materialize(rows.distinct().withColumn("actual_rating", rating), "pairs")
 
 
+def test_sweeps_do_not_shuffle_a_row_per_rating(cluster_like):
+    once_each = {"rating_count": F.lit(1), "rating_sum": F.col("actual_rating")}
+    pairs = scattered_pairs(cluster_like).withColumns(once_each)
+    moved = shuffled_bytes(cluster_like, lambda: fit_biases(pairs).readers.collect())
+    assert 0 < moved / pairs.count() < 100
+
+
 def checked_recommendations(spark, folder):
     training, held_out = split_pairs(known_ratings(folder))
     gems = set(expected(folder, "hidden_gems").df().isbn)
