@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quietshelf.functions.spelling import one_edit_patterns
 from quietshelf.functions.text import squeeze
 from quietshelf.operators.components import cluster_by_keys
-from quietshelf.operators.joins import lookup
+from quietshelf.operators.joins import shuffled_lookup
 
 # In a shorter name, one different letter is more likely another publisher than a typo.
 MIN_TYPO_LENGTH = 8
@@ -29,4 +29,4 @@ def publisher_spelling_clusters(books: DataFrame) -> DataFrame:
         F.count("*").alias("cluster_spellings"),
         F.sum("book_count").alias("cluster_books"),
     )
-    return lookup(clustered, clusters, "cluster").drop("cluster", "form")
+    return shuffled_lookup(clustered, clusters, "cluster").drop("cluster", "form")

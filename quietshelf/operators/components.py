@@ -9,7 +9,7 @@ logarithmic number of steps, and finished groups drop out of the work.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quietshelf.operators.joins import lookup
+from quietshelf.operators.joins import shuffled_lookup
 from quietshelf.storage.scratch import materialize, short_lived_tables
 
 # Under an unchanged order the leader of a large group keeps winning, which ends stars quickly.
@@ -32,7 +32,7 @@ def _star_edges(members: DataFrame) -> DataFrame:
         .agg(F.min_by("node", _priority("node", 0)).alias("hub"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    return lookup(members, hubs, "key").select("node", "hub")
+    return shuffled_lookup(members, hubs, "key").select("node", "hub")
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
@@ -48,13 +48,14 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("low", "high"):
-        edges = lookup(edges, leaders.toDF(end, f"{end}_leader"), end)
+        edges = shuffled_lookup(edges, leaders.toDF(end, f"{end}_leader"), end)
     return _edges(edges, "low_leader", "high_leader")
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their leaders, where they have one."""
-    followed = lookup(rows, leaders.select("node", "leader").toDF(column, "_next"), column, "left")
+    moves = leaders.select("node", "leader").toDF(column, "_next")
+    followed = shuffled_lookup(rows, moves, column, "left")
     return followed.withColumn(column, F.coalesce("_next", column)).select(rows.columns)
 
 

@@ -15,7 +15,16 @@ from quietshelf.operators import similarity as search
 from quietshelf.plans import matching
 from quietshelf.plans.datasets import Datasets
 from tests.brute_force import edit_distance, is_close, misspell
-from tests.support import assert_same_rows, count_joined_rows, expected, frame, tuples, write_tables
+from tests.support import (
+    assert_same_rows,
+    count_joined_rows,
+    expected,
+    final_plan,
+    frame,
+    record_stored_plans,
+    tuples,
+    write_tables,
+)
 
 
 def stem(title):
@@ -88,6 +97,16 @@ def test_very_long_publisher_names_cluster_by_one_edit(spark):
     assert [sizes[name] for name in names] == [2, 2, 1]
 
 
+def test_publishers_are_clustered_without_any_broadcast(spark, monkeypatch):
+    names = ["Lantern Press", "LANTERN PRESS", "Lantern Pres", "Lantern Pre", "Quarry Books"]
+    plans = record_stored_plans(monkeypatch)
+    clusters = publisher_spelling_clusters(frame(spark, "publisher string", zip(names)))
+    plans.append(("result", final_plan(clusters)))
+    sizes = dict(tuples(clusters.select("publisher", "cluster_spellings")))
+    assert [sizes[name] for name in names] == [4, 4, 4, 4, 1]
+    assert not [label for label, plan in plans if "BroadcastHashJoin" in plan]
+
+
 def gems_and_favorites(spark, each):
     """A master dataset in which the first books are gems and as many more are favorites."""
     is_gem = F.col("id") < each
